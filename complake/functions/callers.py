@@ -16,3 +16,10 @@ def normalized_caller(col: Column) -> Column:
         (F.length(digits) == 11) & digits.startswith("1"), F.substring(digits, 2, 10)
     ).otherwise(digits)
     return F.when(F.length(national) == 10, national)
+
+
+def normalized_caller_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`normalized_caller`."""
+    digits = f"regexp_replace({expr}, '[^0-9]', '', 'g')"
+    national = f"(CASE WHEN length({digits}) = 11 AND starts_with({digits}, '1') THEN substr({digits}, 2, 10) ELSE {digits} END)"
+    return f"(CASE WHEN length({national}) = 10 THEN {national} END)"

@@ -17,3 +17,14 @@ def hash_key(*cols: Column | str) -> Column:
 def yyyymmdd(day: Column) -> Column:
     """A date as the integer yyyyMMdd (NULL stays NULL)."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
+
+
+def hash_key_sql(*exprs: str) -> str:
+    """DuckDB expression equal to :func:`hash_key`."""
+    parts = ", ".join(f"coalesce({e}, '')" for e in exprs)
+    return f"md5(concat_ws('|', {parts}))"
+
+
+def yyyymmdd_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`yyyymmdd`."""
+    return f"CAST(year({expr}) * 10000 + month({expr}) * 100 + day({expr}) AS INTEGER)"

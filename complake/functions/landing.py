@@ -25,3 +25,13 @@ def page_offset(file_name: Column) -> Column:
     """The feed offset after 'offset_' in a landing file name, or NULL."""
     raw = F.regexp_extract(file_name, r"offset_([0-9]+)", 1)
     return F.when(raw != "", raw.try_cast("bigint"))
+
+
+def landing_time_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`landing_time`."""
+    return f"try_strptime(nullif(regexp_extract({expr}, '[0-9]{{8}}_[0-9]{{6}}'), ''), '%Y%m%d_%H%M%S')"
+
+
+def page_offset_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`page_offset`."""
+    return f"try_cast(nullif(regexp_extract({expr}, 'offset_([0-9]+)', 1), '') AS BIGINT)"

@@ -29,3 +29,18 @@ def is_blank(col: Column) -> Column:
 def parse_decimal(col: Column) -> Column:
     """Read a decimal number as a double; anything else (x, None, '') is NULL."""
     return F.when(col.rlike(_DECIMAL), col.try_cast("double"))
+
+
+def nullify_sql(expr: str, sentinel: str = SENTINEL) -> str:
+    """DuckDB expression equal to :func:`nullify`."""
+    return f"nullif({expr}, '{sentinel}')"
+
+
+def clean_text_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`clean_text` (DuckDB upper-cases ß to ẞ, not SS)."""
+    return f"replace(upper(trim({expr}, ' ')), 'ẞ', 'SS')"
+
+
+def parse_decimal_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`parse_decimal`."""
+    return f"(CASE WHEN regexp_matches({expr}, '{_DECIMAL}') THEN try_cast({expr} AS DOUBLE) END)"

@@ -35,3 +35,21 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(
         F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
     )
+
+
+def parse_iso_timestamp_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`parse_iso_timestamp` (a naive UTC TIMESTAMP)."""
+    zoned = (
+        f"CASE WHEN regexp_matches({expr}, '{_HAS_TIME}') AND regexp_matches({expr}, '{_HAS_ZONE}') "
+        f"THEN {expr} WHEN regexp_matches({expr}, '{_HAS_TIME}') THEN {expr} || 'Z' "
+        f"ELSE {expr} || 'T00:00:00Z' END"
+    )
+    return (
+        f"(CASE WHEN regexp_matches({expr}, '{_ISO}') "
+        f"THEN timezone('UTC', try_cast({zoned} AS TIMESTAMPTZ)) END)"
+    )
+
+
+def utc_date_sql(expr: str) -> str:
+    """DuckDB expression for the calendar day of a naive UTC TIMESTAMP."""
+    return f"CAST({expr} AS DATE)"

@@ -18,6 +18,8 @@ from complake.functions import (
     utc_date,
 )
 from complake.functions.ordering import column_sort_keys
+from complake.functions.text import clean_text_sql, nullify_sql, parse_decimal_sql
+from complake.functions.timestamps import parse_iso_timestamp_sql
 from complake.schemas import (
     COMPLAINT_DESCRIPTIVE_COLUMNS,
     COMPLAINT_FEED_COLUMNS,
@@ -164,3 +166,127 @@ def flatten_search_items(pages: DataFrame) -> DataFrame:
         item.getField("snippet").getField("channelTitle").alias("channel"),
         "search_term",
     )
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+# Each constant states a job's result over the landed tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+def _feed_order_sql(first: str) -> str:
+    """ORDER BY text: ``first`` then the other landed columns ascending, NULL last."""
+    others = [c for c in COMPLAINT_FEED_COLUMNS if c not in ("id",)]
+    parts = [first]
+    for c in others:
+        if c == "location_1":
+            parts += [
+                "location_1 IS NULL",
+                "location_1.latitude ASC NULLS LAST",
+                "location_1.longitude ASC NULLS LAST",
+            ]
+        else:
+            parts.append(f"{c} ASC NULLS LAST")
+    return ", ".join(parts)
+
+
+_SURVIVOR_ORDER_SQL = _feed_order_sql(f"{parse_iso_timestamp_sql('ticket_created')} DESC NULLS LAST")
+_FEED_COLS_SQL = ", ".join(COMPLAINT_FEED_COLUMNS)
+
+FILTER_REQUIRED_SQL = (
+    "SELECT * FROM complaint_feed WHERE id IS NOT NULL AND issue_type IS NOT NULL AND state IS NOT NULL"
+)
+
+QUARANTINE_REJECTS_SQL = f"""
+SELECT {_FEED_COLS_SQL},
+  CASE WHEN id IS NULL THEN 'id' WHEN issue_type IS NULL THEN 'issue_type' ELSE 'state' END AS reason
+FROM complaint_feed WHERE id IS NULL OR issue_type IS NULL OR state IS NULL
+"""
+
+NULLIFY_SENTINEL_SQL = "SELECT " + ", ".join(
+    f"{nullify_sql(c)} AS {c}" if c in COMPLAINT_TEXT_COLUMNS else c for c in COMPLAINT_FEED_COLUMNS
+) + " FROM complaint_feed"
+
+NORMALIZE_TEXT_SQL = (
+    "SELECT id, "
+    + ", ".join(f"{clean_text_sql(c)} AS {c}" for c in ["issue_type", "issue", "method", "city", "state"])
+    + ", zip, batch_file FROM complaint_feed"
+)
+
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT id, batch_file, ticket_created,
+  {parse_iso_timestamp_sql('ticket_created')} AS created_ts,
+  {parse_iso_timestamp_sql('date_created')} AS issue_date
+FROM complaint_feed
+"""
+
+EXTRACT_COORDINATES_SQL = f"""
+SELECT id, batch_file,
+  {parse_decimal_sql('location_1.latitude')} AS latitude,
+  {parse_decimal_sql('location_1.longitude')} AS longitude
+FROM complaint_feed
+"""
+
+DEDUP_BY_KEY_SQL = f"""
+SELECT {_FEED_COLS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_SURVIVOR_ORDER_SQL}) AS rn FROM complaint_feed
+) WHERE rn = 1
+"""
+
+# The cleaned complaints, as a query other reference SQL builds on.
+SILVER_COMPLAINTS_SQL = f"""
+SELECT
+  {nullify_sql('id')} AS complaint_id,
+  {parse_iso_timestamp_sql(nullify_sql('ticket_created'))} AS created_ts,
+  {parse_iso_timestamp_sql(nullify_sql('date_created'))} AS issue_date,
+  {clean_text_sql(nullify_sql('issue_type'))} AS issue_type,
+  {clean_text_sql(nullify_sql('issue'))} AS issue,
+  {clean_text_sql(nullify_sql('method'))} AS method,
+  {clean_text_sql(nullify_sql('city'))} AS city,
+  nullif({clean_text_sql(nullify_sql('state'))}, '') AS state,
+  {nullify_sql('zip')} AS zip,
+  {parse_decimal_sql('location_1.latitude')} AS latitude,
+  {parse_decimal_sql('location_1.longitude')} AS longitude
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_SURVIVOR_ORDER_SQL}) AS rn
+  FROM ({FILTER_REQUIRED_SQL})
+) WHERE rn = 1
+"""
+
+SILVER_COMPLAINTS_BY_MONTH_SQL = f"""
+SELECT *, CAST(year(created_ts) AS INTEGER) AS year, CAST(month(created_ts) AS INTEGER) AS month
+FROM ({SILVER_COMPLAINTS_SQL})
+"""
+
+# The cleaned videos, as a query other reference SQL builds on.
+SILVER_VIDEOS_SQL = f"""
+WITH best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY video_id ORDER BY {clean_text_sql('search_term')} ASC NULLS LAST,
+        title ASC NULLS LAST, description ASC NULLS LAST, published_time ASC NULLS LAST,
+        channel ASC NULLS LAST, search_term ASC NULLS LAST, run_file ASC NULLS LAST) AS rn
+    FROM video_hits WHERE video_id IS NOT NULL
+  ) WHERE rn = 1
+), typed AS (
+  SELECT video_id, trim(title, ' ') AS title, trim(description, ' ') AS description,
+    {parse_iso_timestamp_sql('published_time')} AS published_at,
+    trim(channel, ' ') AS channel_title, {clean_text_sql('search_term')} AS query
+  FROM best
+)
+SELECT *, CAST(year(published_at) AS INTEGER) AS year, CAST(month(published_at) AS INTEGER) AS month
+FROM typed
+"""
+
+# Landed video records from the successful search response pages.
+LAND_VIDEO_SEARCH_SQL = """
+WITH ok AS (
+  SELECT fetch_id, search_term,
+    from_json(json_extract(body, '$.items'),
+      '[{"id": {"videoId": "VARCHAR"}, "snippet": {"title": "VARCHAR", "description": "VARCHAR",
+         "publishedAt": "VARCHAR", "channelTitle": "VARCHAR"}}]') AS items
+  FROM search_pages WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.items') = 'ARRAY'
+)
+SELECT fetch_id, it.id.videoId AS video_id, it.snippet.title AS title,
+  it.snippet.description AS description, it.snippet.publishedAt AS published_time,
+  it.snippet.channelTitle AS channel, search_term
+FROM ok, unnest(items) AS t(it)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from complake.functions import utc_date
+from complake.operators.cleaning import SILVER_COMPLAINTS_SQL, SILVER_VIDEOS_SQL
 
 COUNT = "total_complaints"
 
@@ -188,3 +189,81 @@ def complaints_vs_videos_monthly(silver: DataFrame, videos: DataFrame) -> DataFr
     return complaints.unionByName(vids).groupBy("year", "month").agg(
         F.sum("c").cast("bigint").alias("complaints"), F.sum("v").cast("bigint").alias("videos")
     )
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+_SILVER = f"WITH silver AS ({SILVER_COMPLAINTS_SQL})"
+_VIDEOS = f"WITH videos AS ({SILVER_VIDEOS_SQL})"
+CLEANED_TABLES_CTES = f"WITH silver AS ({SILVER_COMPLAINTS_SQL}), videos AS ({SILVER_VIDEOS_SQL})"
+
+
+def _count_sql(keys: str, order: str = "") -> str:
+    return f"{_SILVER} SELECT {keys}, count(*) AS total_complaints FROM silver GROUP BY ALL {order}"
+
+
+STATE_KPI_SQL = _count_sql("state", "ORDER BY total_complaints DESC, state ASC NULLS LAST")
+ISSUE_KPI_SQL = _count_sql("issue_type", "ORDER BY total_complaints DESC, issue_type ASC NULLS LAST")
+SERVICE_DISTRIBUTION_SQL = _count_sql("issue_type")
+CITY_KPI_SQL = _count_sql("city", "ORDER BY total_complaints DESC, city ASC NULLS LAST")
+COMPLAINTS_BY_REGION_SQL = _count_sql("state, city")
+SERVICE_ISSUE_TRENDS_SQL = _count_sql(
+    "issue, CAST(year(created_ts) AS INTEGER) AS year, CAST(month(created_ts) AS INTEGER) AS month"
+)
+TREND_KPI_SQL = f"""{_SILVER}
+SELECT CAST(created_ts AS DATE) AS date, count(*) AS daily_complaints FROM silver
+GROUP BY ALL ORDER BY date ASC NULLS FIRST
+"""
+STATE_TREND_SQL = f"""{_SILVER}
+SELECT state, CAST(created_ts AS DATE) AS date, count(*) AS daily_complaints FROM silver GROUP BY ALL
+"""
+FILTER_BY_STATE_SQL = f"""{_SILVER}
+SELECT state, city, count(*) AS total_complaints FROM silver WHERE state IN ('CA', 'TX') GROUP BY ALL
+"""
+TOTAL_COMPLAINTS_SQL = f"{_SILVER} SELECT count(*) AS total_complaints FROM silver"
+DISTINCT_STATES_SQL = f"{_SILVER} SELECT count(DISTINCT state) AS states FROM silver"
+ISSUE_SHARE_SQL = f"""{_SILVER}
+SELECT issue_type, count(*) AS total_complaints,
+  CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM silver) AS share
+FROM silver GROUP BY ALL
+"""
+TOP_ISSUE_SQL = f"""{_SILVER}
+SELECT issue_type, count(*) AS total_complaints FROM silver GROUP BY ALL
+ORDER BY total_complaints DESC, issue_type ASC NULLS LAST LIMIT 1
+"""
+DASHBOARD_SUMMARY_SQL = f"""{_SILVER}
+SELECT (SELECT count(*) FROM silver) AS total_complaints,
+  (SELECT count(DISTINCT state) FROM silver) AS states,
+  (SELECT issue_type FROM silver GROUP BY issue_type
+   ORDER BY count(*) DESC, issue_type ASC NULLS LAST LIMIT 1) AS top_issue
+"""
+TOP_STATES_SQL = f"""{_SILVER}
+SELECT CAST(row_number() OVER (ORDER BY total_complaints DESC, state ASC NULLS LAST) AS INTEGER) AS rank,
+  state, total_complaints
+FROM (SELECT state, count(*) AS total_complaints FROM silver GROUP BY ALL)
+ORDER BY rank LIMIT 10
+"""
+TOP_CITIES_SQL = f"""{_SILVER}
+SELECT CAST(row_number() OVER (ORDER BY total_complaints DESC, city ASC NULLS LAST) AS INTEGER) AS rank,
+  city, total_complaints
+FROM (SELECT city, count(*) AS total_complaints FROM silver GROUP BY ALL)
+ORDER BY rank LIMIT 10
+"""
+PREVIEW_ROWS_SQL = f"{_SILVER} SELECT * FROM silver ORDER BY complaint_id ASC NULLS LAST LIMIT 10"
+
+VIDEO_TRENDS_SQL = f"{_VIDEOS} SELECT query, year, month, count(*) AS video_count FROM videos GROUP BY ALL"
+VIDEO_TOP_CHANNELS_SQL = f"""{_VIDEOS}
+SELECT channel_title, count(*) AS video_count FROM videos GROUP BY ALL
+ORDER BY video_count DESC, channel_title ASC NULLS LAST
+"""
+RECENT_VIDEOS_SQL = f"""{_VIDEOS}
+SELECT video_id, title, channel_title, query, published_at FROM videos
+ORDER BY published_at DESC NULLS LAST, video_id ASC LIMIT 50
+"""
+COMPLAINTS_VS_VIDEOS_MONTHLY_SQL = f"""{CLEANED_TABLES_CTES},
+c AS (SELECT CAST(year(created_ts) AS INTEGER) AS year, CAST(month(created_ts) AS INTEGER) AS month,
+        count(*) AS complaints FROM silver WHERE created_ts IS NOT NULL GROUP BY ALL),
+v AS (SELECT year, month, count(*) AS videos FROM videos WHERE published_at IS NOT NULL GROUP BY ALL)
+SELECT coalesce(c.year, v.year) AS year, coalesce(c.month, v.month) AS month,
+  coalesce(complaints, 0) AS complaints, coalesce(videos, 0) AS videos
+FROM c FULL OUTER JOIN v ON c.year = v.year AND c.month = v.month
+"""

@@ -11,6 +11,9 @@ from complake.functions import (
     parse_decimal,
     parse_iso_timestamp,
 )
+from complake.functions.landing import landing_time_sql, page_offset_sql
+from complake.functions.text import parse_decimal_sql
+from complake.functions.timestamps import parse_iso_timestamp_sql
 from complake.schemas import COMPLAINT_RECORD_FIELDS
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -129,3 +132,49 @@ def kpi_reconciliation(silver: DataFrame, tables: dict[str, tuple[DataFrame, str
     return totals.select(
         "name", "total", silver_rows.alias("silver_rows"), (F.col("total") == silver_rows).alias("ok")
     )
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+
+def _field_sql(name: str) -> str:
+    if name in _TIME_FIELDS:
+        bad = f"{name} IS NOT NULL AND {parse_iso_timestamp_sql(name)} IS NULL"
+    elif name in _NUMBER_FIELDS:
+        bad = f"{name} IS NOT NULL AND {parse_decimal_sql(name)} IS NULL"
+    else:
+        bad = "false"
+    return f"""SELECT '{name}' AS field, count(*) AS row_count,
+  count(*) FILTER (WHERE {name} IS NULL) AS null_count,
+  count(*) FILTER (WHERE {name} = 'None') AS sentinel_count,
+  count(*) FILTER (WHERE trim({name}, ' ') = '') AS blank_count,
+  count(*) FILTER (WHERE {bad}) AS unparsable_count
+FROM complaint_feed"""
+
+
+BRONZE_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_field_sql(f) for f in QUALITY_FIELDS)
+
+LANDING_BATCHES_SQL = f"""
+SELECT batch_file, {landing_time_sql('batch_file')} AS landed_at, {page_offset_sql('batch_file')} AS page_offset,
+  count(*) AS row_count, count(DISTINCT id) AS distinct_ids, count(*) FILTER (WHERE id IS NULL) AS null_ids,
+  max({parse_iso_timestamp_sql('ticket_created')}) AS max_ticket_created
+FROM complaint_feed GROUP BY batch_file
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT id, count(*) AS deliveries, count(DISTINCT batch_file) AS files,
+  count(DISTINCT (ticket_created, date_created, issue_type, issue, method, city, state, zip,
+                  caller_id_number, location_1)) AS versions,
+  min({page_offset_sql('batch_file')}) AS first_offset, max({page_offset_sql('batch_file')}) AS last_offset
+FROM complaint_feed WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT id, created_ts, first_landed_at,
+  CAST(floor((epoch_us(first_landed_at) - epoch_us(created_ts)) / 86400000000) AS INTEGER) AS delay_days
+FROM (
+  SELECT id, max({parse_iso_timestamp_sql('ticket_created')}) AS created_ts,
+    min({landing_time_sql('batch_file')}) AS first_landed_at
+  FROM complaint_feed WHERE id IS NOT NULL GROUP BY id
+) WHERE created_ts IS NOT NULL AND epoch_us(first_landed_at) - epoch_us(created_ts) > 7 * 86400000000
+"""

@@ -83,3 +83,32 @@ def keyword_report(feed: DataFrame, keywords: list[str] = DEFAULT_KEYWORDS, n: i
         "id",
         *with_defaults(["issue", "issue_type", "caller_id_number", "city", "state"]),
     )
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+_MATCH_SQL = " OR ".join(f"contains(lower({c}), k.keyword)" for c in SEARCH_COLUMNS)
+_KEYWORDS_SQL = "(VALUES " + ", ".join(f"('{k}')" for k in DEFAULT_KEYWORDS) + ") AS k(keyword)"
+
+KEYWORD_SEARCH_SQL = f"""
+SELECT k.keyword, f.* FROM complaint_feed f, {_KEYWORDS_SQL} WHERE {_MATCH_SQL}
+"""
+
+KEYWORD_REPORT_SQL = f"""
+SELECT keyword, CAST(rank AS INTEGER) AS rank, id,
+  coalesce(issue, 'N/A') AS issue, coalesce(issue_type, 'N/A') AS issue_type,
+  coalesce(caller_id_number, 'N/A') AS caller_id_number, coalesce(city, 'N/A') AS city,
+  coalesce(state, 'N/A') AS state
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY id ASC NULLS LAST,
+    ticket_created ASC NULLS LAST, date_created ASC NULLS LAST, issue_type ASC NULLS LAST,
+    issue ASC NULLS LAST, method ASC NULLS LAST, city ASC NULLS LAST, state ASC NULLS LAST,
+    zip ASC NULLS LAST, caller_id_number ASC NULLS LAST, location_1.latitude ASC NULLS LAST,
+    location_1.longitude ASC NULLS LAST, batch_file ASC NULLS LAST) AS rank
+  FROM ({KEYWORD_SEARCH_SQL})
+) WHERE rank <= 5
+"""
+
+PROJECT_WITH_DEFAULTS_SQL = (
+    "SELECT id, " + ", ".join(f"coalesce({c}, 'N/A') AS {c}" for c in REVIEW_COLUMNS) + " FROM complaint_feed"
+)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complake.functions import clean_text, utc_date
+from complake.functions.text import clean_text_sql
 from complake.schemas import SEARCH_RESPONSE
 
 
@@ -60,3 +61,38 @@ def search_fetch_stats(pages: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(ok, F.size("items"))), F.lit(0)).cast("bigint").alias("items"),
         F.coalesce(F.sum(F.when(ok, videos)), F.lit(0)).cast("bigint").alias("video_items"),
     )
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+VIDEO_TERM_OVERLAP_SQL = f"""
+SELECT video_id, count(DISTINCT term) AS terms, count(DISTINCT run_file) AS runs, count(*) AS hits,
+  min(term) AS credited_query
+FROM (SELECT video_id, run_file, {clean_text_sql('search_term')} AS term FROM video_hits
+      WHERE video_id IS NOT NULL)
+GROUP BY video_id HAVING count(DISTINCT term) >= 2
+"""
+
+TERM_COVERAGE_SQL = """
+SELECT t.term_id, t.term, t.active, coalesce(h.runs, 0) AS runs, coalesce(h.hits, 0) AS hits,
+  coalesce(h.videos, 0) AS videos, h.first_run, h.last_run
+FROM search_terms t LEFT JOIN (
+  SELECT search_term, count(DISTINCT run_file) AS runs, count(*) AS hits, count(DISTINCT video_id) AS videos,
+    min(run_file) AS first_run, max(run_file) AS last_run
+  FROM video_hits GROUP BY search_term
+) h ON h.search_term = t.term
+"""
+
+SEARCH_FETCH_STATS_SQL = """
+WITH p AS (
+  SELECT search_term, CAST(timezone('UTC', fetched_at) AS DATE) AS day, http_status,
+    CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body, '$.items') = 'ARRAY'
+         THEN from_json(json_extract(body, '$.items'), '[{"id": {"videoId": "VARCHAR"}}]') END AS items
+  FROM search_pages
+)
+SELECT search_term, day, count(*) AS attempts, count(*) FILTER (WHERE http_status <> 200) AS failed_attempts,
+  count(*) FILTER (WHERE items IS NOT NULL) AS ok_pages,
+  coalesce(sum(len(items)), 0) AS items,
+  coalesce(sum(len(list_filter(items, lambda x: x.id.videoId IS NOT NULL))), 0) AS video_items
+FROM p GROUP BY ALL
+"""

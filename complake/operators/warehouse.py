@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from complake.functions import first_by_key_order, hash_key, sort_key, utc_date, yyyymmdd
+from complake.functions.keys import hash_key_sql, yyyymmdd_sql
+from complake.operators.cleaning import SILVER_COMPLAINTS_SQL, SILVER_VIDEOS_SQL
 
 FACT_COMPLAINTS = T.StructType(
     [
@@ -237,3 +239,107 @@ def monthly_state_star(fact: DataFrame, unique: DataFrame, dim_t: DataFrame) ->
     j = per_key.join(loc, per_key["location_id"].eqNullSafe(loc["_loc"]), "left")
     j = j.join(tm, j["date_id"].eqNullSafe(tm["_date_id"]), "left")
     return j.groupBy("state", "year", "month").agg(F.sum("n").cast("bigint").alias("total_complaints"))
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+_LOC_KEY = hash_key_sql("state", "city", "zip")
+_SVC_KEY = hash_key_sql("issue_type", "method")
+_CHAN_KEY = hash_key_sql("channel_title")
+_CAL = (
+    f"{yyyymmdd_sql('date')} AS date_id, date, CAST(year(date) AS INTEGER) AS year, "
+    "CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day"
+)
+
+# Shared building blocks: the cleaned tables and every warehouse table.
+STAR_SCHEMA_CTES = f"""WITH silver AS ({SILVER_COMPLAINTS_SQL}),
+videos AS ({SILVER_VIDEOS_SQL}),
+dim_location AS (SELECT {_LOC_KEY} AS location_id, state, city, zip
+                 FROM (SELECT DISTINCT state, city, zip FROM silver)),
+dim_service AS (SELECT {_SVC_KEY} AS service_id, issue_type, method
+                FROM (SELECT DISTINCT issue_type, method FROM silver)),
+dim_time AS (SELECT {_CAL} FROM (SELECT DISTINCT CAST(created_ts AS DATE) AS date FROM silver)),
+fact_complaints AS (SELECT complaint_id, {_LOC_KEY} AS location_id, {_SVC_KEY} AS service_id,
+                    {yyyymmdd_sql('CAST(created_ts AS DATE)')} AS date_id, created_ts FROM silver),
+dim_channel AS (SELECT {_CHAN_KEY} AS channel_id, channel_title
+                FROM (SELECT DISTINCT channel_title FROM videos)),
+fact_videos AS (SELECT video_id, {_CHAN_KEY} AS channel_id,
+                {yyyymmdd_sql('CAST(published_at AS DATE)')} AS date_id, published_at FROM videos),
+dim_time_shared AS (SELECT {_CAL} FROM (
+    SELECT CAST(created_ts AS DATE) AS date FROM silver
+    UNION SELECT CAST(published_at AS DATE) FROM videos)),
+unique_dimensions AS (
+  SELECT 'dim_location' AS dimension, location_id AS key_value, state AS a1, city AS a2, zip AS a3 FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id
+      ORDER BY state ASC NULLS LAST, city ASC NULLS LAST, zip ASC NULLS LAST) AS rn FROM dim_location)
+  WHERE rn = 1
+  UNION ALL
+  SELECT 'dim_service', service_id, issue_type, method, CAST(NULL AS VARCHAR) FROM (
+    SELECT *, row_number() OVER (PARTITION BY service_id
+      ORDER BY issue_type ASC NULLS LAST, method ASC NULLS LAST) AS rn FROM dim_service)
+  WHERE rn = 1)
+"""
+
+DIM_LOCATION_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM dim_location"
+DIM_SERVICE_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM dim_service"
+DIM_TIME_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM dim_time"
+FACT_COMPLAINTS_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM fact_complaints"
+DIM_CHANNEL_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM dim_channel"
+FACT_VIDEOS_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM fact_videos"
+DIM_TIME_SHARED_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM dim_time_shared"
+UNIQUE_DIMENSIONS_SQL = f"{STAR_SCHEMA_CTES} SELECT * FROM unique_dimensions"
+
+DIM_KEY_COLLISIONS_SQL = f"""{STAR_SCHEMA_CTES},
+owners AS (
+  SELECT 'dim_location' AS dimension, location_id AS key_value, count(*) AS row_count
+  FROM dim_location GROUP BY ALL HAVING count(*) >= 2
+  UNION ALL SELECT 'dim_service', service_id, count(*) FROM dim_service GROUP BY ALL HAVING count(*) >= 2
+  UNION ALL SELECT 'dim_channel', channel_id, count(*) FROM dim_channel GROUP BY ALL HAVING count(*) >= 2),
+facts AS (
+  SELECT 'dim_location' AS dimension, location_id AS key_value, count(*) AS facts FROM fact_complaints GROUP BY ALL
+  UNION ALL SELECT 'dim_service', service_id, count(*) FROM fact_complaints GROUP BY ALL
+  UNION ALL SELECT 'dim_channel', channel_id, count(*) FROM fact_videos GROUP BY ALL)
+SELECT o.dimension, o.key_value, o.row_count, coalesce(f.facts, 0) AS facts
+FROM owners o LEFT JOIN facts f ON o.dimension = f.dimension AND o.key_value IS NOT DISTINCT FROM f.key_value
+"""
+
+FACT_KEY_INTEGRITY_SQL = f"""{STAR_SCHEMA_CTES},
+uloc AS (SELECT key_value, a1 AS state FROM unique_dimensions WHERE dimension = 'dim_location'),
+usvc AS (SELECT key_value FROM unique_dimensions WHERE dimension = 'dim_service')
+SELECT
+  (SELECT count(*) FROM fact_complaints) AS fact_rows,
+  (SELECT count(*) FROM fact_complaints f WHERE NOT EXISTS (
+     SELECT 1 FROM dim_location d WHERE d.location_id IS NOT DISTINCT FROM f.location_id)) AS missing_location,
+  (SELECT count(*) FROM fact_complaints f WHERE NOT EXISTS (
+     SELECT 1 FROM dim_service d WHERE d.service_id IS NOT DISTINCT FROM f.service_id)) AS missing_service,
+  (SELECT count(*) FROM fact_complaints f WHERE NOT EXISTS (
+     SELECT 1 FROM dim_time d WHERE d.date_id IS NOT DISTINCT FROM f.date_id)) AS missing_date,
+  (SELECT count(*) FROM fact_complaints f
+     JOIN dim_location l ON l.location_id IS NOT DISTINCT FROM f.location_id
+     JOIN dim_service s ON s.service_id IS NOT DISTINCT FROM f.service_id
+     JOIN dim_time t ON t.date_id IS NOT DISTINCT FROM f.date_id) AS joined_rows,
+  (SELECT count(*) FROM fact_complaints f
+     JOIN uloc l ON l.key_value IS NOT DISTINCT FROM f.location_id
+     JOIN usvc s ON s.key_value IS NOT DISTINCT FROM f.service_id
+     JOIN dim_time t ON t.date_id IS NOT DISTINCT FROM f.date_id) AS unique_joined_rows
+"""
+
+FACT_WITH_DIMENSIONS_SQL = f"""{STAR_SCHEMA_CTES}
+SELECT f.complaint_id, l.a1 AS state, l.a2 AS city, l.a3 AS zip, s.a1 AS issue_type, s.a2 AS method,
+  t.date, f.created_ts
+FROM fact_complaints f
+LEFT JOIN (SELECT * FROM unique_dimensions WHERE dimension = 'dim_location') l
+  ON l.key_value IS NOT DISTINCT FROM f.location_id
+LEFT JOIN (SELECT * FROM unique_dimensions WHERE dimension = 'dim_service') s
+  ON s.key_value IS NOT DISTINCT FROM f.service_id
+LEFT JOIN dim_time t ON t.date_id IS NOT DISTINCT FROM f.date_id
+"""
+
+MONTHLY_STATE_STAR_SQL = f"""{STAR_SCHEMA_CTES}
+SELECT l.a1 AS state, t.year, t.month, count(*) AS total_complaints
+FROM fact_complaints f
+LEFT JOIN (SELECT * FROM unique_dimensions WHERE dimension = 'dim_location') l
+  ON l.key_value IS NOT DISTINCT FROM f.location_id
+LEFT JOIN dim_time t ON t.date_id IS NOT DISTINCT FROM f.date_id
+GROUP BY ALL
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from complake.functions import utc_date
+from complake.operators.metrics import CLEANED_TABLES_CTES
+from complake.operators.warehouse import STAR_SCHEMA_CTES
 from complake.operators import cleaning, metrics, warehouse
 from complake.schemas import (
     SILVER_COMPLAINTS,
@@ -173,3 +175,64 @@ def refresh_lake(spark: SparkSession, feed: DataFrame, hits: DataFrame | None, r
         video_star_schema(spark, videos, silver, f"{root}/warehouse"),
     ]
     return reduce(DataFrame.unionByName, sizes)
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+GOLD_COMPLAINT_KPIS_SQL = f"""{CLEANED_TABLES_CTES}
+SELECT 'state_kpi' AS table_name, count(*) AS row_count FROM (SELECT DISTINCT state FROM silver)
+UNION ALL SELECT 'issue_kpi', count(*) FROM (SELECT DISTINCT issue_type FROM silver)
+UNION ALL SELECT 'city_kpi', count(*) FROM (SELECT DISTINCT city FROM silver)
+UNION ALL SELECT 'trend_kpi', count(*) FROM (SELECT DISTINCT CAST(created_ts AS DATE) FROM silver)
+"""
+
+COMPLAINT_STAR_SCHEMA_SQL = f"""{STAR_SCHEMA_CTES}
+SELECT 'dim_location' AS table_name, count(*) AS row_count FROM dim_location
+UNION ALL SELECT 'dim_service', count(*) FROM dim_service
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'fact_complaints', count(*) FROM fact_complaints
+"""
+
+GOLD_VIDEO_KPIS_SQL = f"""{CLEANED_TABLES_CTES}
+SELECT 'video_trends' AS table_name, count(*) AS row_count FROM (SELECT DISTINCT query, year, month FROM videos)
+UNION ALL SELECT 'video_top_channels', count(*) FROM (SELECT DISTINCT channel_title FROM videos)
+UNION ALL SELECT 'recent_videos', least(50, count(*)) FROM videos
+"""
+
+VIDEO_STAR_SCHEMA_SQL = f"""{STAR_SCHEMA_CTES}
+SELECT 'dim_channel' AS table_name, count(*) AS row_count FROM dim_channel
+UNION ALL SELECT 'fact_videos', count(*) FROM fact_videos
+UNION ALL SELECT 'dim_time_shared', count(*) FROM dim_time_shared
+"""
+
+REFRESH_LAKE_SQL = f"""{STAR_SCHEMA_CTES}
+SELECT 'silver_complaints' AS table_name, count(*) AS row_count FROM silver
+UNION ALL SELECT 'state_kpi', count(*) FROM (SELECT DISTINCT state FROM silver)
+UNION ALL SELECT 'issue_kpi', count(*) FROM (SELECT DISTINCT issue_type FROM silver)
+UNION ALL SELECT 'city_kpi', count(*) FROM (SELECT DISTINCT city FROM silver)
+UNION ALL SELECT 'trend_kpi', count(*) FROM (SELECT DISTINCT CAST(created_ts AS DATE) FROM silver)
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'dim_service', count(*) FROM dim_service
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'fact_complaints', count(*) FROM fact_complaints
+UNION ALL SELECT 'silver_videos', count(*) FROM videos
+UNION ALL SELECT 'video_trends', count(*) FROM (SELECT DISTINCT query, year, month FROM videos)
+UNION ALL SELECT 'video_top_channels', count(*) FROM (SELECT DISTINCT channel_title FROM videos)
+UNION ALL SELECT 'recent_videos', least(50, count(*)) FROM videos
+UNION ALL SELECT 'dim_channel', count(*) FROM dim_channel
+UNION ALL SELECT 'fact_videos', count(*) FROM fact_videos
+UNION ALL SELECT 'dim_time_shared', count(*) FROM dim_time_shared
+"""
+
+KPI_RECONCILIATION_SQL = f"""{STAR_SCHEMA_CTES},
+n AS (SELECT count(*) AS silver_rows FROM silver),
+t AS (
+  SELECT 'state_kpi' AS name, count(*) AS total FROM silver
+  UNION ALL SELECT 'issue_kpi', count(*) FROM silver
+  UNION ALL SELECT 'city_kpi', count(*) FROM silver
+  UNION ALL SELECT 'trend_kpi', count(*) FROM silver
+  UNION ALL SELECT 'complaints_by_region', count(*) FROM silver
+  UNION ALL SELECT 'service_issue_trends', count(*) FROM silver
+  UNION ALL SELECT 'fact_complaints', count(*) FROM fact_complaints)
+SELECT name, total, silver_rows, total = silver_rows AS ok FROM t, n
+"""
