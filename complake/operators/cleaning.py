@@ -76,17 +76,31 @@ def extract_coordinates(df: DataFrame, struct_col: str = "location_1") -> DataFr
     )
 
 
+_CREATED_US = "_created_us"
+
+
+def with_survivor_time(df: DataFrame) -> DataFrame:
+    """Landed rows plus the parsed ticket time in microseconds, computed once per row."""
+    return df.select(
+        *COMPLAINT_FEED_COLUMNS,
+        F.unix_micros(parse_iso_timestamp(F.col("ticket_created"))).alias(_CREATED_US),
+    )
+
+
 def complaint_survivor_order(df: DataFrame) -> list[Column]:
-    """Latest parsed ticket_created first (unparsable last), then the other columns ascending."""
-    created = F.unix_micros(parse_iso_timestamp(F.col("ticket_created")))
+    """Latest parsed ticket_created first (unparsable last), then the other columns ascending.
+
+    ``df`` must come from :func:`with_survivor_time`.
+    """
     others = [c for c in COMPLAINT_FEED_COLUMNS if c != "id"]
-    return sort_key(created, descending=True) + column_sort_keys(df, others)
+    return sort_key(F.col(_CREATED_US), descending=True) + column_sort_keys(df, others)
 
 
 def dedup_by_key(df: DataFrame) -> DataFrame:
     """One landed row per raw id (exact text; all NULL ids form one group), survivor unchanged."""
-    df = df.select(*COMPLAINT_FEED_COLUMNS)
-    return first_by_key_order(df, ["id"], complaint_survivor_order(df)).select(
+    timed = with_survivor_time(df)
+    payload = [c for c in COMPLAINT_FEED_COLUMNS if c != "id"]
+    return first_by_key_order(timed, ["id"], complaint_survivor_order(timed), payload).select(
         *COMPLAINT_FEED_COLUMNS
     )
 
