@@ -27,6 +27,7 @@ from complake.schemas import (
     SEARCH_RESPONSE,
     SILVER_COMPLAINTS_COLUMNS,
     SILVER_VIDEOS_COLUMNS,
+    VIDEO_HITS_COLUMNS,
 )
 
 REQUIRED_COMPLAINT_FIELDS = ("id", "issue_type", "state")
@@ -142,11 +143,20 @@ def video_survivor_order(df: DataFrame) -> list[Column]:
     return sort_key(clean_text(F.col("search_term"))) + column_sort_keys(df, others)
 
 
+def dedup_videos(hits: DataFrame) -> DataFrame:
+    """One landed hit per non-NULL video id: the one crediting the smallest normalized query."""
+    hits = hits.select(*VIDEO_HITS_COLUMNS)
+    kept = hits.where(F.col("video_id").isNotNull())
+    return first_by_key_order(kept, ["video_id"], video_survivor_order(kept)).select(*VIDEO_HITS_COLUMNS)
+
+
 def silver_videos(hits: DataFrame) -> DataFrame:
     """One typed row per video id, credited to its smallest normalized search query."""
-    hits = hits.select("video_id", "title", "description", "published_time", "channel", "search_term", "run_file")
-    kept = hits.where(F.col("video_id").isNotNull())
-    best = first_by_key_order(kept, ["video_id"], video_survivor_order(kept))
+    return type_videos(dedup_videos(hits))
+
+
+def type_videos(best: DataFrame) -> DataFrame:
+    """Trim, parse and project surviving hits to the cleaned video layout."""
     published = parse_iso_timestamp(F.col("published_time"))
     day = utc_date(published)
     return best.select(

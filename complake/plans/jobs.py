@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complake.operators import approx, cleaning, metrics, quality, search, video, warehouse
-from complake.plans import lake
+from complake.plans import incremental, lake
 from complake.session import run_folder
 from complake.sources import read_table
 
@@ -437,3 +437,27 @@ def video_star_schema(spark: SparkSession, tables: str) -> DataFrame:
 def refresh_lake(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild every cleaned, summary and warehouse table in one run."""
     return lake.refresh_lake(spark, _feed(spark, tables), _hits(spark, tables), run_folder(spark, "refresh_lake"))
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def complaint_upsert(spark: SparkSession, tables: str, cut: int | None = None) -> DataFrame:
+    """Build silver from the earlier landed files, then merge the later ones into it."""
+    first, later = incremental.split_by_offset(_feed(spark, tables), cut)
+    store = incremental.ComplaintStore(run_folder(spark, "complaint_upsert"))
+    incremental.build_store(spark, first, store)
+    incremental.merge_rows(spark, later, store)
+    return incremental.read_silver(spark, store)
+
+
+def warehouse_incremental(spark: SparkSession, tables: str, cut: int | None = None) -> DataFrame:
+    """Build the star schema from the earlier files, then apply the later ones to it."""
+    first, later = incremental.split_by_offset(_feed(spark, tables), cut)
+    root = run_folder(spark, "warehouse_incremental")
+    store = incremental.ComplaintStore(f"{root}/store")
+    star = incremental.StarStore(f"{root}/warehouse")
+    incremental.build_star(spark, incremental.build_store(spark, first, store), star)
+    changes = incremental.merge_rows(spark, later, store)
+    incremental.apply_to_star(spark, changes, star, incremental.read_silver(spark, store))
+    return incremental.star_sizes(spark, star)

@@ -19,6 +19,7 @@ ORACLE_SQL: dict[str, str] = {
     "dedup_by_key": cleaning.DEDUP_BY_KEY_SQL,
     "quarantine_rejects": cleaning.QUARANTINE_REJECTS_SQL,
     "silver_complaints": cleaning.SILVER_COMPLAINTS_SQL,
+    "complaint_upsert": cleaning.SILVER_COMPLAINTS_SQL,
     "silver_complaints_by_month": cleaning.SILVER_COMPLAINTS_BY_MONTH_SQL,
     "silver_videos": cleaning.SILVER_VIDEOS_SQL,
     "project_with_defaults": search.PROJECT_WITH_DEFAULTS_SQL,
