@@ -461,3 +461,12 @@ def warehouse_incremental(spark: SparkSession, tables: str, cut: int | None = No
     changes = incremental.merge_rows(spark, later, store)
     incremental.apply_to_star(spark, changes, star, incremental.read_silver(spark, store))
     return incremental.star_sizes(spark, star)
+
+
+# ---------------------------------------------------------------- landing
+
+
+def land_video_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed video records from the raw search responses, appended as JSON Lines for this run."""
+    bronze = f"{run_folder(spark, 'land_video_search')}/bronze"
+    return lake.land_search_items(spark, read_table(spark, tables, "search_pages"), bronze)

@@ -6,6 +6,7 @@ on disk.  Downstream steps read the written silver table back (pruned
 Parquet) instead of recomputing the cleaning plan.
 """
 
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ from complake.schemas import (
     SILVER_VIDEOS,
     SILVER_VIDEOS_COLUMNS,
     VIDEO_HITS,
+    LANDED_VIDEOS,
 )
 from complake.sinks import write_by_date_id, write_by_month, write_by_state, write_single_file, write_table
 from complake.sources.tables import read_optional
@@ -88,6 +90,19 @@ def write_silver_videos(spark: SparkSession, hits: DataFrame, path: str) -> Data
     return read_silver_videos(spark, path)
 
 
+def land_search_items(spark: SparkSession, pages: DataFrame, bronze: str, run_id: str | None = None) -> DataFrame:
+    """Append the video records of successful search responses as JSON Lines under ``run_id``.
+
+    Returns the records landed by this run, read back.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    records = cleaning.flatten_search_items(pages).withColumn("run_id", F.lit(run_id))
+    records.write.mode("append").partitionBy("run_id").json(bronze)
+    schema = T.StructType(LANDED_VIDEOS.fields + [T.StructField("run_id", T.StringType())])
+    landed = spark.read.schema(schema).json(bronze).where(F.col("run_id") == run_id)
+    return landed.select(*LANDED_VIDEOS.fieldNames())
+
+
 def write_quarantine(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
     """Write landed rows failing the required-field check beside silver, with the reason."""
     write_table(cleaning.quarantine_rejects(feed), path)

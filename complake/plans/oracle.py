@@ -22,6 +22,7 @@ ORACLE_SQL: dict[str, str] = {
     "complaint_upsert": cleaning.SILVER_COMPLAINTS_SQL,
     "silver_complaints_by_month": cleaning.SILVER_COMPLAINTS_BY_MONTH_SQL,
     "silver_videos": cleaning.SILVER_VIDEOS_SQL,
+    "land_video_search": cleaning.LAND_VIDEO_SEARCH_SQL,
     "project_with_defaults": search.PROJECT_WITH_DEFAULTS_SQL,
     "keyword_search": search.KEYWORD_SEARCH_SQL,
     "keyword_report": search.KEYWORD_REPORT_SQL,
