@@ -4,7 +4,7 @@ from built-in expressions, so it stays inside whole-stage code generation."""
 from complake.functions.callers import normalized_caller
 from complake.functions.keys import hash_key, yyyymmdd
 from complake.functions.landing import landing_time, page_offset
-from complake.functions.ordering import first_by_key_order, sort_key
+from complake.functions.ordering import first_by_columns, sort_key
 from complake.functions.text import (
     SENTINEL,
     clean_text,
@@ -17,7 +17,7 @@ from complake.functions.timestamps import parse_iso_timestamp, utc_date
 __all__ = [
     "SENTINEL",
     "clean_text",
-    "first_by_key_order",
+    "first_by_columns",
     "hash_key",
     "is_blank",
     "landing_time",

@@ -25,32 +25,29 @@ def _negate(col: Column) -> Column:
     return -col
 
 
-def column_sort_keys(df: DataFrame, columns: list[str]) -> list[Column]:
-    """Ascending, nulls-last keys for columns; structs are ordered field by field."""
-    keys: list[Column] = []
-    for name in columns:
-        dtype = df.schema[name].dataType
-        if isinstance(dtype, T.StructType):
-            keys.append(F.col(name).isNull())
-            for field in dtype.fields:
-                keys.extend(sort_key(F.col(name).getField(field.name)))
-        else:
-            keys.extend(sort_key(F.col(name)))
-    return keys
-
-
-def first_by_key_order(
-    df: DataFrame, keys: list[str], order: list[Column], payload: list[str] | None = None
+def first_by_columns(
+    df: DataFrame, keys: list[str], leading: list[Column], columns: list[str]
 ) -> DataFrame:
-    """One row per ``keys``: the row smallest under ``order`` (a list of sort fields).
+    """One row per ``keys``: smallest under ``leading`` fields, then ``columns`` ascending, NULL last.
 
-    ``order`` comes from :func:`sort_key` / :func:`column_sort_keys`.  Exact
-    ties keep an arbitrary but identical-valued row.
+    The columns are compared and carried by the same struct fields (a NULL
+    flag and the value; struct columns field by field), so each shuffled
+    row holds every value once.
     """
-    payload = payload or [c for c in df.columns if c not in keys]
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(c) for c in payload]
-    best = F.min(F.struct(*fields)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, *[F.col("_best").getField(c).alias(c) for c in payload]
-    )
+    fields: list[Column] = [o.alias(f"_l{i}") for i, o in enumerate(leading)]
+    rebuild: list[Column] = []
+    best = F.col("_best")
+    for i, name in enumerate(columns):
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, T.StructType):
+            fields.append(F.col(name).isNull().alias(f"_n{i}"))
+            parts = []
+            for j, field in enumerate(dtype.fields):
+                value = F.col(name).getField(field.name)
+                fields += [value.isNull().alias(f"_n{i}_{j}"), value.alias(f"_v{i}_{j}")]
+                parts.append(best.getField(f"_v{i}_{j}").alias(field.name))
+            rebuild.append(F.when(best.getField(f"_n{i}"), F.lit(None)).otherwise(F.struct(*parts)).cast(dtype).alias(name))
+        else:
+            fields += [F.col(name).isNull().alias(f"_n{i}"), F.col(name).alias(f"_v{i}")]
+            rebuild.append(best.getField(f"_v{i}").alias(name))
+    return df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best")).select(*keys, *rebuild)

@@ -5,19 +5,18 @@ check runs on raw values, deduplication uses the raw (untrimmed) id, and only
 then does the placeholder text ``None`` become NULL and text get normalized.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from complake.functions import (
     clean_text,
-    first_by_key_order,
     nullify,
     parse_decimal,
     parse_iso_timestamp,
     sort_key,
     utc_date,
 )
-from complake.functions.ordering import column_sort_keys
+from complake.functions.ordering import first_by_columns
 from complake.functions.text import clean_text_sql, nullify_sql, parse_decimal_sql
 from complake.functions.timestamps import parse_iso_timestamp_sql
 from complake.schemas import (
@@ -88,22 +87,16 @@ def with_survivor_time(df: DataFrame) -> DataFrame:
     )
 
 
-def complaint_survivor_order(df: DataFrame) -> list[Column]:
-    """Latest parsed ticket_created first (unparsable last), then the other columns ascending.
+def dedup_by_key(df: DataFrame) -> DataFrame:
+    """One landed row per raw id (exact text; all NULL ids form one group), survivor unchanged.
 
-    ``df`` must come from :func:`with_survivor_time`.
+    The survivor has the latest parsed ticket_created (unparsable last), then
+    is smallest in the other columns in table order, NULL last.
     """
-    others = [c for c in COMPLAINT_FEED_COLUMNS if c != "id"]
-    return sort_key(F.col(_CREATED_US), descending=True) + column_sort_keys(df, others)
-
-
-def dedup_by_key(df: DataFrame) -> DataFrame:
-    """One landed row per raw id (exact text; all NULL ids form one group), survivor unchanged."""
     timed = with_survivor_time(df)
-    payload = [c for c in COMPLAINT_FEED_COLUMNS if c != "id"]
-    return first_by_key_order(timed, ["id"], complaint_survivor_order(timed), payload).select(
-        *COMPLAINT_FEED_COLUMNS
-    )
+    others = [c for c in COMPLAINT_FEED_COLUMNS if c != "id"]
+    leading = sort_key(F.col(_CREATED_US), descending=True)
+    return first_by_columns(timed, ["id"], leading, others).select(*COMPLAINT_FEED_COLUMNS)
 
 
 def type_complaints(df: DataFrame) -> DataFrame:
@@ -137,17 +130,15 @@ def silver_complaints(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- videos
 
 
-def video_survivor_order(df: DataFrame) -> list[Column]:
-    """Smallest normalized query first, then the other landed columns ascending."""
-    others = [c for c in df.columns if c != "video_id"]
-    return sort_key(clean_text(F.col("search_term"))) + column_sort_keys(df, others)
-
-
 def dedup_videos(hits: DataFrame) -> DataFrame:
-    """One landed hit per non-NULL video id: the one crediting the smallest normalized query."""
-    hits = hits.select(*VIDEO_HITS_COLUMNS)
-    kept = hits.where(F.col("video_id").isNotNull())
-    return first_by_key_order(kept, ["video_id"], video_survivor_order(kept)).select(*VIDEO_HITS_COLUMNS)
+    """One landed hit per non-NULL video id: the one crediting the smallest normalized query.
+
+    Ties on the query go to the hit smallest in the other columns, NULL last.
+    """
+    kept = hits.select(*VIDEO_HITS_COLUMNS).where(F.col("video_id").isNotNull())
+    others = [c for c in VIDEO_HITS_COLUMNS if c != "video_id"]
+    leading = sort_key(clean_text(F.col("search_term")))
+    return first_by_columns(kept, ["video_id"], leading, others).select(*VIDEO_HITS_COLUMNS)
 
 
 def silver_videos(hits: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from complake.functions import first_by_key_order, hash_key, sort_key, utc_date, yyyymmdd
+from complake.functions import first_by_columns, hash_key, utc_date, yyyymmdd
 from complake.functions.keys import hash_key_sql, yyyymmdd_sql
 from complake.operators.cleaning import SILVER_COMPLAINTS_SQL, SILVER_VIDEOS_SQL
 
@@ -108,8 +108,7 @@ def fact_videos(videos: DataFrame) -> DataFrame:
 
 def unique_key(dim: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """One row per key: the row smallest in its attributes (in order, NULL last)."""
-    order = [part for a in attributes for part in sort_key(F.col(a))]
-    return first_by_key_order(dim, [key], order, attributes)
+    return first_by_columns(dim, [key], [], attributes)
 
 
 def unique_dimensions(dim_loc: DataFrame, dim_svc: DataFrame) -> DataFrame:

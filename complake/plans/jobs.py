@@ -12,7 +12,6 @@ pruned Parquet instead of repeating the deduplication shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from complake.operators import approx, cleaning, metrics, quality, search, video, warehouse
 from complake.plans import incremental, lake
