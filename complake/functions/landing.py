@@ -7,18 +7,19 @@ runs as ``search_run_yyyyMMdd_HHmmss.json``; the time is UTC.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from complake.functions.timestamps import parse_iso_timestamp
-
-_STAMP = r"([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})"
+# The landing time as written in a file name: yyyyMMdd_HHmmss.
+_STAMP = r"[0-9]{8}_[0-9]{6}"
 
 
 def landing_time(file_name: Column) -> Column:
-    """The UTC landing time written in a file name, or NULL."""
-    iso = F.when(
-        file_name.rlike(_STAMP),
-        F.regexp_replace(F.regexp_extract(file_name, _STAMP, 0), _STAMP, "$1-$2-$3T$4:$5:$6Z"),
-    )
-    return parse_iso_timestamp(iso)
+    """The UTC landing time written in a file name, or NULL.
+
+    One regex pulls the first ``yyyyMMdd_HHmmss`` out of the name, and the
+    appended ``Z`` makes the parse explicit UTC, so the session time zone does
+    not matter.  Impossible dates or times (month 13, second 60) give NULL.
+    """
+    stamp = F.regexp_extract(file_name, _STAMP, 0)
+    return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
 
 
 def page_offset(file_name: Column) -> Column:
