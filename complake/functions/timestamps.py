@@ -21,12 +21,10 @@ def parse_iso_timestamp(col: Column) -> Column:
     alone means midnight UTC.  The result is the same instant whatever the
     session time zone is, because a zone is always made explicit.
     """
-    with_time = F.when(col.rlike(_HAS_TIME), col).otherwise(
-        F.concat(col, F.lit("T00:00:00"))
-    )
-    zoned = F.when(col.rlike(_HAS_ZONE) & col.rlike(_HAS_TIME), with_time).otherwise(
-        F.concat(with_time, F.lit("Z"))
-    )
+    zoned = F.when(
+        col.rlike(_HAS_TIME),
+        F.when(col.rlike(_HAS_ZONE), col).otherwise(F.concat(col, F.lit("Z"))),
+    ).otherwise(F.concat(col, F.lit("T00:00:00Z")))
     return F.when(col.rlike(_ISO), F.try_to_timestamp(zoned))
 
 

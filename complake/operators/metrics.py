@@ -104,17 +104,21 @@ def issue_share(silver: DataFrame) -> DataFrame:
 
 
 def dashboard_summary(silver: DataFrame) -> DataFrame:
-    """One row: total complaints, number of states and the top issue type.
+    """One row: total complaints, number of states and the top issue type."""
+    return dashboard_numbers(count_by(silver, ["state"]), count_by(silver, ["issue_type"]))
 
-    Both group counts are stacked and reduced by one global aggregate, so the
-    three numbers come from a single pass with no join.
+
+def dashboard_numbers(state_counts: DataFrame, issue_counts: DataFrame) -> DataFrame:
+    """The three headline numbers from per-state and per-issue-type counts.
+
+    Takes the summary tables (``state_kpi``, ``issue_kpi``) or the same counts
+    computed on the fly.  Both are stacked and reduced by one global
+    aggregate, so the three numbers come from a single pass with no join.
+    The total includes the NULL state; the state count does not; the top
+    issue breaks ties by name, NULL last, and is NULL when there are none.
     """
-    by_state = count_by(silver, ["state"]).select(
-        F.lit(True).alias("is_state"), F.col("state").alias("key"), COUNT
-    )
-    by_issue = count_by(silver, ["issue_type"]).select(
-        F.lit(False).alias("is_state"), F.col("issue_type").alias("key"), COUNT
-    )
+    by_state = state_counts.select(F.lit(True).alias("is_state"), F.col("state").alias("key"), COUNT)
+    by_issue = issue_counts.select(F.lit(False).alias("is_state"), F.col("issue_type").alias("key"), COUNT)
     stacked = by_state.unionByName(by_issue)
     issue_rank = F.when(
         ~F.col("is_state"), F.struct(-F.col(COUNT), F.col("key").isNull(), F.col("key"))

@@ -65,6 +65,22 @@ SILVER_COMPLAINTS = T.StructType(
 )
 SILVER_COMPLAINTS_COLUMNS = [f.name for f in SILVER_COMPLAINTS.fields]
 
+# The complaint summary tables, as written by the gold job.
+GOLD_COMPLAINT_TABLES = {
+    "state_kpi": T.StructType(
+        [T.StructField("state", T.StringType()), T.StructField("total_complaints", T.LongType())]
+    ),
+    "issue_kpi": T.StructType(
+        [T.StructField("issue_type", T.StringType()), T.StructField("total_complaints", T.LongType())]
+    ),
+    "city_kpi": T.StructType(
+        [T.StructField("city", T.StringType()), T.StructField("total_complaints", T.LongType())]
+    ),
+    "trend_kpi": T.StructType(
+        [T.StructField("date", T.DateType()), T.StructField("daily_complaints", T.LongType())]
+    ),
+}
+
 VIDEO_HITS = T.StructType(
     [
         T.StructField("video_id", T.StringType()),

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from complake.schemas import TABLE_SCHEMAS
+from complake.schemas import GOLD_COMPLAINT_TABLES, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -50,3 +50,28 @@ def read_bronze_json(
     elif layout != "lines":
         raise ValueError(f"unknown JSON layout {layout!r}")
     return reader.json(path)
+
+
+class MissingTableError(RuntimeError):
+    """A table a reader needs could not be read."""
+
+
+def read_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four complaint summary tables written under ``root``, by name.
+
+    Every table must be readable: a missing or unreadable table stops the
+    caller with an error naming it, instead of serving partial numbers.
+    Each table is small (one row per group), so checking that its files
+    open costs a metadata read per file.
+    """
+    tables = {}
+    for name, schema in GOLD_COMPLAINT_TABLES.items():
+        path = f"{root.rstrip('/')}/{name}"
+        try:
+            df = spark.read.schema(schema).parquet(path)
+            # Opening the footers proves the files are Parquet with these columns.
+            spark.read.parquet(path).select(*schema.fieldNames()).schema
+        except AnalysisException as err:
+            raise MissingTableError(f"summary table {name} at {path} cannot be read: {err}") from err
+        tables[name] = df.select(*schema.fieldNames())
+    return tables

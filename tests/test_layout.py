@@ -2,12 +2,15 @@
 
 import glob
 import os
+import shutil
+
+import pytest
 
 from pyspark.sql import functions as F
 
-from complake.operators import cleaning
+from complake.operators import cleaning, metrics
 from complake.plans import lake
-from complake.sources import read_table
+from complake.sources import MissingTableError, read_gold, read_table
 from tests import fixtures
 
 
@@ -60,3 +63,27 @@ def test_gold_tables_are_single_sorted_files(spark, scratch):
         assert len(glob.glob(f"{scratch}/gold/{name}/*.parquet")) == 1
     states = [r["state"] for r in spark.read.parquet(f"{scratch}/gold/state_kpi").collect()]
     assert states == ["CA", "TX", None, "IL", "MA"]
+
+
+def test_gold_round_trip_and_dashboard_from_summaries(spark, data_dir, scratch):
+    feed = read_table(spark, f"{data_dir}/sf0.001", "complaint_feed")
+    silver = cleaning.silver_complaints(feed)
+    lake.gold_complaint_kpis(spark, silver, f"{scratch}/gold").collect()
+    gold = read_gold(spark, f"{scratch}/gold")
+    assert set(gold) == {"state_kpi", "issue_kpi", "city_kpi", "trend_kpi"}
+    for name, fresh in {
+        "state_kpi": metrics.state_kpi(silver), "issue_kpi": metrics.issue_kpi(silver),
+        "city_kpi": metrics.city_kpi(silver), "trend_kpi": metrics.trend_kpi(silver),
+    }.items():
+        assert gold[name].columns == fresh.columns
+        assert sorted(gold[name].collect(), key=str) == sorted(fresh.collect(), key=str)
+    from_gold = metrics.dashboard_numbers(gold["state_kpi"], gold["issue_kpi"]).collect()
+    assert from_gold == metrics.dashboard_summary(silver).collect()
+
+
+def test_gold_reader_names_a_missing_table(spark, scratch):
+    silver = cleaning.silver_complaints(fixtures.complaints(spark))
+    lake.gold_complaint_kpis(spark, silver, f"{scratch}/gold").collect()
+    shutil.rmtree(f"{scratch}/gold/city_kpi")
+    with pytest.raises(MissingTableError, match="city_kpi"):
+        read_gold(spark, f"{scratch}/gold")
