@@ -81,6 +81,15 @@ def test_stream_resumes_without_loss_or_repeat(spark, scratch):
     assert landed.count() == 2700 and landed.select("id").distinct().count() == 2700
 
 
+def test_stream_tasks_span_several_pages(spark, scratch):
+    stream = feed.landed_feed_stream(
+        spark, ListFeed(2500), RECORD, retry=NO_PAUSE, page_size=300, pages_per_task=3
+    )
+    feed.start_resumable_landing(spark, stream, f"{scratch}/bronze", f"{scratch}/ckpt").awaitTermination()
+    landed = spark.read.schema(RECORD).json(f"{scratch}/bronze")
+    assert landed.count() == 2500 and landed.select("id").distinct().count() == 2500
+
+
 class PagedSearch:
     """A made-up search service: each term offers ``pages`` pages; terms in ``down`` always fail."""
 
