@@ -312,9 +312,10 @@ def dim_time(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fact_complaints(spark: SparkSession, tables: str) -> DataFrame:
-    """Complaint fact, written partitioned by date_id and read back."""
-    path = f"{run_folder(spark, 'fact_complaints')}/fact_complaints"
-    return lake.write_fact(spark, warehouse.fact_complaints(_silver(spark, tables)), path, warehouse.FACT_COMPLAINTS)
+    """Complaint fact over the stored cleaned table, written partitioned by date_id and read back."""
+    root = run_folder(spark, "fact_complaints")
+    silver = lake.write_silver_complaints(spark, _feed(spark, tables), f"{root}/silver")
+    return lake.write_fact(spark, warehouse.fact_complaints(silver), f"{root}/fact_complaints", warehouse.FACT_COMPLAINTS)
 
 
 def dim_channel(spark: SparkSession, tables: str) -> DataFrame:
@@ -323,9 +324,10 @@ def dim_channel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fact_videos(spark: SparkSession, tables: str) -> DataFrame:
-    """Video fact, written partitioned by date_id and read back."""
-    path = f"{run_folder(spark, 'fact_videos')}/fact_videos"
-    return lake.write_fact(spark, warehouse.fact_videos(_videos(spark, tables)), path, warehouse.FACT_VIDEOS)
+    """Video fact over the stored cleaned videos, written partitioned by date_id and read back."""
+    root = run_folder(spark, "fact_videos")
+    videos = lake.write_silver_videos(spark, _hits(spark, tables), f"{root}/silver_videos")
+    return lake.write_fact(spark, warehouse.fact_videos(videos), f"{root}/fact_videos", warehouse.FACT_VIDEOS)
 
 
 def dim_time_shared(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,19 +28,59 @@ def write_single_file(df: DataFrame, path: str, order: list[Column] | None = Non
     _overwrite(one).parquet(path)
 
 
+# Target rows per file inside one partition folder of a salted write.
+ROWS_PER_FILE = 1_000_000
+
+
+def _salted_by(df: DataFrame, column: str, rows_per_file: int) -> DataFrame:
+    """``df`` hash-partitioned on (column, salt) so each value's rows form few, bounded files.
+
+    Only for a column of bounded cardinality (a day key, a state).  One pass
+    counts rows per value; a value holding more than ``rows_per_file`` rows
+    gets ceil(rows / rows_per_file) salts, every other value one.  The salt
+    is a hash of the row, so a retried task places each row the same way.
+    Hot values are therefore spread over several tasks, small inputs still
+    use all shuffle partitions (an explicit partition count is not merged
+    by adaptive execution), and large inputs get at least one task per
+    ``rows_per_file`` rows.
+    """
+    spark = df.sparkSession
+    # One row per partition value: bounded by the calendar or the list of states.
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
+    total = sum(r["rows"] for r in counts)
+    hot = {r[column]: -(-r["rows"] // rows_per_file) for r in counts if r["rows"] > rows_per_file}
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // rows_per_file), 1)
+    key = F.col(column)
+    splits: Column = F.lit(1)
+    for value, n in hot.items():
+        match = key.isNull() if value is None else key == F.lit(value)
+        splits = F.when(match, F.lit(n)).otherwise(splits)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), splits)
+    return df.repartition(tasks, key, salt)
+
+
 def write_by_state(df: DataFrame, path: str, column: str = "state") -> None:
     """Replace a table partitioned by state.
 
     A rebalance on the partition column groups each state's rows into few
     tasks (few files per folder) while adaptive execution still splits a
-    state holding a large share of all rows across several tasks.
+    state holding a large share of all rows across several tasks.  It needs
+    no extra pass, so it suits inputs that are expensive to compute, such as
+    the deduplicated cleaning plan.
     """
     _overwrite(df.hint("rebalance", column)).partitionBy(column).parquet(path)
 
 
-def write_by_date_id(df: DataFrame, path: str, column: str = "date_id") -> None:
-    """Replace a fact table partitioned by day key."""
-    _overwrite(df.hint("rebalance", column)).partitionBy(column).parquet(path)
+def write_by_date_id(df: DataFrame, path: str, column: str = "date_id", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace a fact table partitioned by day key, with files of about ``rows_per_file`` rows.
+
+    The day counts cost one more pass over ``df``; facts are projections of
+    a stored cleaned table, so that pass reads only the columns the day key
+    needs.  A fact has one folder per day, so the write is bound by file
+    count; salting keeps every shuffle partition writing, and a hot day is
+    split by rows.  See :func:`_salted_by`.
+    """
+    _overwrite(_salted_by(df, column, rows_per_file)).partitionBy(column).parquet(path)
 
 
 def write_by_month(df: DataFrame, path: str, key: str, max_files: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from complake.operators import cleaning, metrics
 from complake.plans import lake
+from complake.sinks import write_by_date_id
 from complake.sources import MissingTableError, read_gold, read_table
 from tests import fixtures
 
@@ -87,3 +88,16 @@ def test_gold_reader_names_a_missing_table(spark, scratch):
     shutil.rmtree(f"{scratch}/gold/city_kpi")
     with pytest.raises(MissingTableError, match="city_kpi"):
         read_gold(spark, f"{scratch}/gold")
+
+
+def test_day_writer_splits_hot_days_and_keeps_every_row(spark, scratch):
+    rows = [(i, 20240101) for i in range(10)] + [(i, 20240102) for i in range(10, 12)] + [
+        (i, None) for i in range(12, 17)
+    ]
+    df = spark.createDataFrame(rows, "n int, date_id int")
+    write_by_date_id(df, f"{scratch}/fact", rows_per_file=3)
+    files = {d: len(glob.glob(f"{scratch}/fact/date_id={d}/*.parquet")) for d in ("20240101", "20240102")}
+    assert 1 < files["20240101"] <= 4 and files["20240102"] == 1
+    assert len(glob.glob(f"{scratch}/fact/date_id=__HIVE_DEFAULT_PARTITION__/*.parquet")) <= 2
+    back = spark.read.parquet(f"{scratch}/fact").collect()
+    assert sorted((r["n"], r["date_id"]) for r in back) == sorted(rows, key=lambda r: r[0])
