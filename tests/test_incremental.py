@@ -69,3 +69,23 @@ def test_star_schema_follows_merges(spark, scratch):
     silver = incremental.read_silver(spark, store)
     assert fact.count() == silver.count()
     assert fact.select("complaint_id").distinct().count() == silver.select("complaint_id").distinct().count()
+
+
+def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch):
+    import glob
+
+    feed = paged(spark)
+    store = incremental.ComplaintStore(scratch)
+    incremental.build_store(spark, feed, store)
+    before = set(glob.glob(f"{store.survivors}/id_bucket=*/*.parquet"))
+    # Two complaints with ids the store has never seen; made up for the test.
+    fresh = fixtures.complaints(spark, [
+        {"id": "900", "ticket_created": "2024-03-01T10:00:00.000Z", "issue_type": "Phone", "state": "OR",
+         "batch_file": "batch_20240303_000000_offset_9000.json"},
+        {"id": "901", "ticket_created": "2024-03-02T10:00:00.000Z", "issue_type": "TV", "state": "OR",
+         "batch_file": "batch_20240303_000000_offset_9000.json"},
+    ])
+    incremental.merge_rows(spark, fresh, store)
+    after = set(glob.glob(f"{store.survivors}/id_bucket=*/*.parquet"))
+    assert before <= after and len(after) > len(before)
+    assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed.unionByName(fresh))
