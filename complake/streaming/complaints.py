@@ -16,6 +16,7 @@ so a count is never applied twice.
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,10 @@ class RunningCount:
     """A count of cleaned complaints per key, maintained from merge changes.
 
     ``key`` maps a column-name prefix ('old_' or 'new_') to the key Column.
+    Each micro-batch adds a small delta table under ``deltas/epoch=N``;
+    :meth:`compact` folds everything up to an epoch into
+    ``snapshots/through=N``, so reading the counts costs one snapshot plus
+    the deltas after it instead of every delta since the stream began.
     """
 
     path: str
@@ -37,19 +42,56 @@ class RunningCount:
     count_name: str
     key: Callable[[str], Column]
 
+    @property
+    def deltas(self) -> str:
+        return f"{self.path}/deltas"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
     def record(self, spark: SparkSession, changes: DataFrame, epoch: int) -> None:
-        target = f"{self.path}/epoch={epoch}"
+        target = f"{self.deltas}/epoch={epoch}"
         if incremental.exists(spark, target):
             return
         old = changes.where(F.col("old_present")).select(self.key("old_").alias(self.key_name), F.lit(-1).alias("delta"))
         new = changes.where(F.col("new_present")).select(self.key("new_").alias(self.key_name), F.lit(1).alias("delta"))
         deltas = old.unionByName(new).groupBy(self.key_name).agg(F.sum("delta").cast("bigint").alias("delta"))
+        # One row per key changed in this micro-batch (days or states): a small table.
         deltas.where(F.col("delta") != 0).coalesce(1).write.mode("overwrite").parquet(target)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The counts as of the last completed micro-batch; keys with no rows are absent."""
-        deltas = spark.read.parquet(self.path)
-        totals = deltas.groupBy(self.key_name).agg(F.sum("delta").cast("bigint").alias(self.count_name))
+    def compact(self, spark: SparkSession, epoch: int) -> None:
+        """Write the counts as of ``epoch`` as a snapshot (once; a rerun keeps the first)."""
+        target = f"{self.snapshots}/through={epoch}"
+        if incremental.exists(spark, target):
+            return
+        self.current(spark, upto=epoch).coalesce(1).write.mode("overwrite").parquet(target)
+
+    def _read_snapshots(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.snapshots)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The counts as of the last completed micro-batch (or ``upto``); keys with no rows are absent."""
+        deltas = spark.read.parquet(self.deltas)
+        snapshots = self._read_snapshots(spark)
+        if upto is not None:
+            deltas = deltas.where(F.col("epoch") <= upto)
+            if snapshots is not None:
+                snapshots = snapshots.where(F.col("through") <= upto)
+        rows = deltas.select(self.key_name, "delta")
+        if snapshots is not None:
+            through = snapshots.agg(F.max("through")).scalar()
+            base = snapshots.where(F.col("through") == through).select(
+                self.key_name, F.col(self.count_name).alias("delta")
+            )
+            later = deltas.where(F.col("epoch") > F.coalesce(through, F.lit(-1)))
+            rows = base.unionByName(later.select(self.key_name, "delta"))
+        totals = rows.groupBy(self.key_name).agg(F.sum("delta").cast("bigint").alias(self.count_name))
         return totals.where(F.col(self.count_name) > 0)
 
 
@@ -80,12 +122,14 @@ def start_silver_upsert(
     checkpoint: str,
     counts: list[RunningCount] = (),
     drain: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start merging a stream of landed rows into the complaint store.
 
     With ``drain`` the query processes everything available and stops
     (``availableNow``); otherwise it keeps running on new files.  Restarting
     with the same ``checkpoint`` resumes after the last committed batch.
+    Running counts are compacted every ``compact_every`` micro-batches.
     """
     incremental.init_store(spark, store)
 
@@ -93,6 +137,8 @@ def start_silver_upsert(
         def record(changes: DataFrame) -> None:
             for count in counts:
                 count.record(spark, changes, epoch)
+                if (epoch + 1) % compact_every == 0:
+                    count.compact(spark, epoch)
 
         incremental.merge_rows(spark, batch, store, skip_merged_files=False, before_publish=record)
 

@@ -1,5 +1,8 @@
 """Streaming upserts and running counts equal their batch results, across stops and restarts."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from complake.operators import cleaning, metrics
@@ -16,23 +19,26 @@ def stage(feed, folder, files):
         feed.where(offset == lo).coalesce(1).write.parquet(f"{folder}/file{i}_{lo}")
 
 
-def drain(spark, landed, store, checkpoint, counts=()):
+def drain(spark, landed, store, checkpoint, counts=(), compact_every=10):
     stream = complaints.read_landed_stream(spark, f"{landed}/*", 1)
-    complaints.start_silver_upsert(spark, stream, store, checkpoint, list(counts)).awaitTermination()
+    complaints.start_silver_upsert(
+        spark, stream, store, checkpoint, list(counts), compact_every=compact_every
+    ).awaitTermination()
 
 
-def test_stream_with_restart_equals_batch(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_stream_with_restart_equals_batch(spark, scratch, compact_every):
     feed = paged(spark)
     store = incremental.ComplaintStore(f"{scratch}/store")
     daily = complaints.daily_count(f"{scratch}/daily")
     states = complaints.state_count(f"{scratch}/states")
     stage(feed, f"{scratch}/landed", [0, 1000])
-    drain(spark, f"{scratch}/landed", store, f"{scratch}/ckpt", [daily, states])
+    drain(spark, f"{scratch}/landed", store, f"{scratch}/ckpt", [daily, states], compact_every)
     stage(feed, f"{scratch}/landed2", [2000, 3000, 4000])
     # Files arriving after a stop are picked up by a restart from the same checkpoint.
     for name in ("file0_2000", "file1_3000", "file2_4000"):
         spark.read.parquet(f"{scratch}/landed2/{name}").coalesce(1).write.parquet(f"{scratch}/landed/{name}")
-    drain(spark, f"{scratch}/landed", store, f"{scratch}/ckpt", [daily, states])
+    drain(spark, f"{scratch}/landed", store, f"{scratch}/ckpt", [daily, states], compact_every)
     silver = cleaning.silver_complaints(feed)
     assert rows_multiset(incremental.read_silver(spark, store).collect()) == rows_multiset(silver.collect())
     assert rows_multiset(daily.current(spark).select("date", "daily_complaints").collect()) == rows_multiset(
@@ -75,3 +81,22 @@ def test_video_stream_equals_batch(spark, scratch):
     videos.start_video_upsert(spark, stream, store, f"{scratch}/ckpt").awaitTermination()
     expected = rows_multiset(cleaning.silver_videos(hits).collect())
     assert rows_multiset(videos.read_silver(spark, store).collect()) == expected
+
+
+def test_compaction_keeps_counts_and_reruns_change_nothing(spark, scratch):
+    feed = paged(spark)
+    store = incremental.ComplaintStore(f"{scratch}/store")
+    incremental.init_store(spark, store)
+    daily = complaints.daily_count(f"{scratch}/daily")
+    offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
+    for epoch, lo in enumerate(range(0, 5000, 1000)):
+        incremental.merge_rows(spark, feed.where(offset == lo), store, skip_merged_files=False,
+                               before_publish=lambda ch, e=epoch: daily.record(spark, ch, e))
+        if epoch in (1, 3):
+            daily.compact(spark, epoch)
+            daily.compact(spark, epoch)  # a rerun of the same micro-batch
+    assert os.path.isdir(f"{scratch}/daily/snapshots/through=3")
+    expected = rows_multiset(metrics.trend_kpi(cleaning.silver_complaints(feed)).collect())
+    assert rows_multiset(daily.current(spark).collect()) == expected
+    partial = rows_multiset(daily.current(spark, upto=2).collect())
+    assert sum(partial.values()) > 0 and partial != expected
