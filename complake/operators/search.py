@@ -34,19 +34,24 @@ def keyword_search(
 
     Matching is a case-insensitive literal substring test per column (never
     across column boundaries).  All keywords are tested in one pass: each row
-    gets the array of keywords it matches, which is then exploded, so a row
-    matching two keywords appears twice and a row matching none is dropped.
+    carries one slot per keyword (the keyword where it matches, else NULL),
+    the slots are exploded and empty ones dropped, so a row matching two
+    keywords appears twice and a row matching none is dropped.  Only plain
+    expressions are used, so the whole test runs in generated code.
     """
-    lowered = {c: F.lower(F.col(c)) for c in cols}
-
-    def matches(k: Column) -> Column:
-        tests = [F.coalesce(lowered[c].contains(k), F.lit(False)) for c in cols]
+    wanted = sorted({k.lower() for k in keywords})
+    if not wanted:
+        return feed.select(F.lit(None).cast("string").alias("keyword"), *feed.columns).where(F.lit(False))
+    # Each searched column is lower-cased once, not once per keyword.
+    lowered = {c: f"_lower_{i}" for i, c in enumerate(cols)}
+    prepared = feed.select(*feed.columns, *[F.lower(F.col(c)).alias(name) for c, name in lowered.items()])
+
+    def matches(k: str) -> Column:
+        tests = [F.coalesce(F.col(name).contains(F.lit(k)), F.lit(False)) for name in lowered.values()]
         return reduce(lambda a, b: a | b, tests)
 
-    wanted = F.array(*[F.lit(k.lower()) for k in keywords]) if keywords else F.array().cast(
-        T.ArrayType(T.StringType())
-    )
-    return feed.select(F.explode(F.filter(wanted, matches)).alias("keyword"), *feed.columns)
+    slots = F.array(*[F.when(matches(k), F.lit(k)) for k in wanted])
+    return prepared.select(F.explode(slots).alias("keyword"), *feed.columns).where(F.col("keyword").isNotNull())
 
 
 def row_order(df: DataFrame, first: str = "id") -> list[Column]:
