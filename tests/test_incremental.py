@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from complake.operators import cleaning
+from complake.operators import cleaning, warehouse
 from complake.plans import incremental
 from tests import fixtures
 from tests.compare import rows_multiset
@@ -65,10 +65,17 @@ def test_star_schema_follows_merges(spark, scratch):
     incremental.build_star(spark, incremental.build_store(spark, first, store), star)
     changes = incremental.merge_rows(spark, later, store)
     incremental.apply_to_star(spark, changes, star, incremental.read_silver(spark, store))
-    fact = spark.read.parquet(star.table("fact_complaints"))
-    silver = incremental.read_silver(spark, store)
-    assert fact.count() == silver.count()
-    assert fact.select("complaint_id").distinct().count() == silver.select("complaint_id").distinct().count()
+    rebuilt = cleaning.silver_complaints(feed)
+    fact = spark.read.schema(warehouse.FACT_COMPLAINTS).parquet(star.table("fact_complaints")).select(
+        *warehouse.FACT_COMPLAINTS.fieldNames()
+    )
+    assert rows_multiset(fact.collect()) == rows_multiset(warehouse.fact_complaints(rebuilt).collect())
+    # Dimensions only grow: every row of a full rebuild is present, and nothing is repeated.
+    for name, build in [("dim_location", warehouse.dim_location), ("dim_service", warehouse.dim_service),
+                        ("dim_time", warehouse.dim_time)]:
+        stored = rows_multiset(spark.read.parquet(star.table(name)).select(*build(rebuilt).columns).collect())
+        assert set(rows_multiset(build(rebuilt).collect())) <= set(stored)
+        assert all(n == 1 for n in stored.values())
 
 
 def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch):
