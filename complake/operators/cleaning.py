@@ -1,6 +1,6 @@
 """Bronze to silver: validation, deduplication, typing and normalization.
 
-Order matters and follows the landed data's contract: the required-field
+Order matters and follows the rules of the landed data: the required-field
 check runs on raw values, deduplication uses the raw (untrimmed) id, and only
 then does the placeholder text ``None`` become NULL and text get normalized.
 """
@@ -246,7 +246,7 @@ SELECT {_FEED_COLS_SQL} FROM (
 ) WHERE rn = 1
 """
 
-# The cleaned complaints, as a query other reference SQL builds on.
+# The cleaned complaints, as a query other result SQL builds on.
 SILVER_COMPLAINTS_SQL = f"""
 SELECT
   {nullify_sql('id')} AS complaint_id,
@@ -271,7 +271,7 @@ SELECT *, CAST(year(created_ts) AS INTEGER) AS year, CAST(month(created_ts) AS I
 FROM ({SILVER_COMPLAINTS_SQL})
 """
 
-# The cleaned videos, as a query other reference SQL builds on.
+# The cleaned videos, as a query other result SQL builds on.
 SILVER_VIDEOS_SQL = f"""
 WITH best AS (
   SELECT * FROM (
