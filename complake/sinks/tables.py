@@ -32,6 +32,15 @@ def write_single_file(df: DataFrame, path: str, order: list[Column] | None = Non
 ROWS_PER_FILE = 1_000_000
 
 
+def _shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, or the cluster's parallelism when it is not a number."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(setting)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def _salted_by(df: DataFrame, column: str, rows_per_file: int) -> DataFrame:
     """``df`` hash-partitioned on (column, salt) so each value's rows form few, bounded files.
 
@@ -49,7 +58,7 @@ def _salted_by(df: DataFrame, column: str, rows_per_file: int) -> DataFrame:
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
     total = sum(r["rows"] for r in counts)
     hot = {r[column]: -(-r["rows"] // rows_per_file) for r in counts if r["rows"] > rows_per_file}
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // rows_per_file), 1)
+    tasks = max(_shuffle_partitions(spark), -(-total // rows_per_file), 1)
     key = F.col(column)
     splits: Column = F.lit(1)
     for value, n in hot.items():
