@@ -92,6 +92,15 @@ def write_by_date_id(df: DataFrame, path: str, column: str = "date_id", rows_per
     _overwrite(_salted_by(df, column, rows_per_file)).partitionBy(column).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str, column: str = "date_id", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace only the day folders that ``df`` has rows for, salted like :func:`write_by_date_id`.
+
+    Other day folders of the table are left as they are (dynamic overwrite).
+    """
+    shaped = _salted_by(df, column, rows_per_file)
+    shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def write_by_month(df: DataFrame, path: str, key: str, max_files: int) -> None:
     """Replace a table partitioned by year and month with at most ``max_files`` files per month.
 
