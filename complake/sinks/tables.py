@@ -45,25 +45,34 @@ def _salted_by(df: DataFrame, column: str, rows_per_file: int) -> DataFrame:
     """``df`` hash-partitioned on (column, salt) so each value's rows form few, bounded files.
 
     Only for a column of bounded cardinality (a day key, a state).  One pass
-    counts rows per value; a value holding more than ``rows_per_file`` rows
-    gets ceil(rows / rows_per_file) salts, every other value one.  The salt
-    is a hash of the row, so a retried task places each row the same way.
-    Hot values are therefore spread over several tasks, small inputs still
-    use all shuffle partitions (an explicit partition count is not merged
-    by adaptive execution), and large inputs get at least one task per
-    ``rows_per_file`` rows.
+    counts rows per value.  A value holding more than ``rows_per_file`` rows
+    gets ceil(rows / rows_per_file) salts rounded up to a power of two, every
+    other value one; values are grouped by salt count, so the salt needs one
+    set-membership test per power of two (about 30 at most), however many
+    values are hot.  The salt is a hash of the row, so a retried task places
+    each row the same way.  Hot values are spread over several tasks, small
+    inputs still use all shuffle partitions (an explicit partition count is
+    not merged by adaptive execution), and large inputs get at least one
+    task per ``rows_per_file`` rows.
     """
     spark = df.sparkSession
     # One row per partition value: bounded by the calendar or the list of states.
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
     total = sum(r["rows"] for r in counts)
-    hot = {r[column]: -(-r["rows"] // rows_per_file) for r in counts if r["rows"] > rows_per_file}
+    by_salts: dict[int, list] = {}
+    for r in counts:
+        if r["rows"] > rows_per_file:
+            needed = -(-r["rows"] // rows_per_file)
+            by_salts.setdefault(1 << (needed - 1).bit_length(), []).append(r[column])
     tasks = max(_shuffle_partitions(spark), -(-total // rows_per_file), 1)
     key = F.col(column)
     splits: Column = F.lit(1)
-    for value, n in hot.items():
-        match = key.isNull() if value is None else key == F.lit(value)
-        splits = F.when(match, F.lit(n)).otherwise(splits)
+    for salts, values in sorted(by_salts.items()):
+        known = [v for v in values if v is not None]
+        match = key.isin(known) if known else F.lit(False)
+        if len(known) < len(values):
+            match = match | key.isNull()
+        splits = F.when(match, F.lit(salts)).otherwise(splits)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), splits)
     return df.repartition(tasks, key, salt)
 

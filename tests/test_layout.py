@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from complake.operators import cleaning, metrics
 from complake.plans import lake
+from complake.sinks import tables as sinks_tables
 from complake.sinks import write_by_date_id
 from complake.sources import MissingTableError, read_gold, read_table
 from tests import fixtures
@@ -101,3 +102,18 @@ def test_day_writer_splits_hot_days_and_keeps_every_row(spark, scratch):
     assert len(glob.glob(f"{scratch}/fact/date_id=__HIVE_DEFAULT_PARTITION__/*.parquet")) <= 2
     back = spark.read.parquet(f"{scratch}/fact").collect()
     assert sorted((r["n"], r["date_id"]) for r in back) == sorted(rows, key=lambda r: r[0])
+
+
+def test_day_writer_groups_many_hot_days_into_few_branches(spark, scratch):
+    # Sixty days holding 1 to 60 rows each; with two rows per file nearly every day is hot.
+    rows = [(day * 100 + i, 20240100 + day) for day in range(1, 61) for i in range(day)]
+    df = spark.createDataFrame(rows, "n int, date_id int")
+    shaped = sinks_tables._salted_by(df, "date_id", 2)
+    plan = shaped._jdf.queryExecution().analyzed().toString()
+    assert plan.count("CASE WHEN") <= 6  # one branch per power of two of salts, not one per day
+    write_by_date_id(df, f"{scratch}/fact", rows_per_file=2)
+    for day in range(1, 61):
+        files = len(glob.glob(f"{scratch}/fact/date_id={20240100 + day}/*.parquet"))
+        needed = -(-day // 2)
+        assert 1 <= files <= (1 if day <= 2 else 1 << (needed - 1).bit_length())
+    assert spark.read.parquet(f"{scratch}/fact").count() == len(rows)
