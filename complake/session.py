@@ -2,7 +2,8 @@
 
 Written tables go under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (read from the session).  Only when that setting is
-absent, as in a local test session, is a private folder created and set.
+absent in a local session, as in tests, is a private folder created and set;
+on a cluster a missing setting is an error.
 Each run gets its own subfolder, so runs never overwrite each other.
 """
 
@@ -20,6 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        # Executors on other machines cannot see a folder local to this one.
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder: jobs write their tables under it")
     local = tempfile.mkdtemp(prefix="complake-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
