@@ -37,8 +37,12 @@ def nullify_sql(expr: str, sentinel: str = SENTINEL) -> str:
 
 
 def clean_text_sql(expr: str) -> str:
-    """DuckDB expression equal to :func:`clean_text` (DuckDB upper-cases ß to ẞ, not SS)."""
-    return f"replace(upper(trim({expr}, ' ')), 'ẞ', 'SS')"
+    """DuckDB expression equal to :func:`clean_text`.
+
+    DuckDB upper-cases ß to ẞ, while the full Unicode mapping gives SS, so ß
+    is spelled out before upper-casing; a ẞ already in the text stays ẞ.
+    """
+    return f"upper(replace(trim({expr}, ' '), 'ß', 'SS'))"
 
 
 def parse_decimal_sql(expr: str) -> str:

@@ -140,3 +140,19 @@ def test_video_pages_flatten_and_clean(spark, silver):
 
 def test_failed_pages_land_nothing(spark):
     assert cleaning.flatten_search_items(fixtures.pages(spark, status=503)).count() == 0
+
+
+def test_upper_casing_follows_full_unicode_rules_in_both_engines(spark):
+    import duckdb
+
+    from complake.functions import clean_text
+    from complake.functions.text import clean_text_sql
+
+    # Made-up spellings of one city name, with lower-case and capital sharp s.
+    values = ["Straßberg", "STRAẞBERG", " Großfeld  ", "straße ẞ", "émile", None, ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(clean_text(df["v"])).collect()]
+    assert got == ["STRASSBERG", "STRAẞBERG", "GROSSFELD", "STRASSE ẞ", "ÉMILE", None, ""]
+    con = duckdb.connect()
+    expected = [con.execute(f"SELECT {clean_text_sql('?')}", [v]).fetchone()[0] for v in values]
+    assert got == expected
