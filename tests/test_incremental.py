@@ -96,3 +96,19 @@ def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch)
     after = set(glob.glob(f"{store.survivors}/id_bucket=*/*.parquet"))
     assert before <= after and len(after) > len(before)
     assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed.unionByName(fresh))
+
+
+def test_redelivered_records_rewrite_nothing(spark, scratch):
+    import glob
+
+    feed = paged(spark)
+    store = incremental.ComplaintStore(scratch)
+    incremental.build_store(spark, feed, store)
+    files = lambda: set(glob.glob(f"{store.silver}/*/*.parquet")) | set(glob.glob(f"{store.survivors}/*/*.parquet"))
+    before = files()
+    # The same records landed again in a later file: the earlier copy keeps winning.
+    again = feed.withColumn("batch_file", F.lit("batch_20240309_000000_offset_9000.json"))
+    changes = incremental.merge_rows(spark, again, store)
+    assert changes.count() == 0
+    assert files() == before
+    assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
