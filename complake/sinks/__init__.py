@@ -1,6 +1,7 @@
 """Table writers with the file layouts the lake promises."""
 
 from complake.sinks.tables import (
+    append_days,
     replace_days,
     write_by_date_id,
     write_by_month,
@@ -9,4 +10,4 @@ from complake.sinks.tables import (
     write_table,
 )
 
-__all__ = ["replace_days", "write_by_date_id", "write_by_month", "write_by_state", "write_single_file", "write_table"]
+__all__ = ["append_days", "replace_days", "write_by_date_id", "write_by_month", "write_by_state", "write_single_file", "write_table"]

@@ -110,6 +110,11 @@ def replace_days(df: DataFrame, path: str, column: str = "date_id", rows_per_fil
     shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
+def append_days(df: DataFrame, path: str, column: str = "date_id", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Add ``df`` to a day-partitioned table as new files, salted like :func:`write_by_date_id`."""
+    _salted_by(df, column, rows_per_file).write.mode("append").partitionBy(column).parquet(path)
+
+
 def write_by_month(df: DataFrame, path: str, key: str, max_files: int) -> None:
     """Replace a table partitioned by year and month with at most ``max_files`` files per month.
 
