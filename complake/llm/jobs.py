@@ -9,7 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complake.llm import decontaminate, language, mixing, simhash, tokens
+from complake.llm import (
+    decontaminate, htmltext, language, linetemplates, mixing, neighbours, quality, secretscan, simhash, tokens,
+)
 from complake.llm.storage import Workspace
 
 
@@ -57,3 +59,44 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated so that sources reach target weights."""
     return mixing.mix(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", htmltext.main_text_of(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(_remainder(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), quality.quality_of(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by kind, and all their places."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secretscan.secrets_in(secretscan.fit(docs), F.col("text")).alias("found"))
+    known = F.filter("found", lambda s: s.kind != "model")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(k) for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return linetemplates.drop_recurring_lines(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
