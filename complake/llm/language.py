@@ -182,4 +182,4 @@ def language_of(model: LanguageModel, text: Column) -> Column:
         for batch in batches:
             yield identify(model, list(batch))
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # or a filter on the result runs it once more

@@ -11,6 +11,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,8 @@ from complake.llm.grammar import Shard, compress, expand
 
 END = 0
 SHARD_IDS = 1 << 21
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 800_000
+#: Pieces of text whose ids a worker process remembers.
+REMEMBERED = 700_000
 #: How a byte-level tokenizer splits a text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A piece that can be encoded alone.
@@ -77,7 +78,7 @@ class Encoder:
                 known[piece] = None
                 continue
             ids = b""
-            for word in SPLIT.findall(piece):
+            for word in (piece,) if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()) else SPLIT.findall(piece):
                 if word not in words:
                     seen = word.encode().decode("latin-1").translate(self.visible)
                     words[word] = array("I", [t.id for t in tokenize(seen)]).tobytes()
@@ -105,13 +106,19 @@ class Encoder:
         return b"".join(ids)
 
 
+@cache
+def encoder_for(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that they share the words it knows."""
+    return Encoder(path)
+
+
 def encode_shards(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Shards of the documents of each partition, in the order in which they come.
 
     A null text counts as empty.  The id 0 ends every document.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = encoder_for(tokenizer), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         size, end = 0, np.array([END], dtype="<u4").tobytes()
