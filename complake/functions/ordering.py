@@ -1,14 +1,11 @@
-"""Order-free "keep one row per key" as a mergeable aggregate.
-
-Keeping the first row per key under an ordering is written as ``min`` over a
-struct whose leading fields encode the ordering.  Unlike a window with
-``row_number``, this aggregate combines rows on the map side before the
-shuffle, so a key owning a third of all rows is reduced to one row per map
-task instead of being sorted in one task.  The result does not depend on the
-order in which rows arrive, which is what makes incremental merges exact.
+"""Keep one row per key under a total order.
+
+The order covers every column, so the kept row does not depend on the order in which rows
+arrive; that is what makes incremental merges exact.  Spark keeps the first row of each key
+per task before the shuffle, so a key with a third of all rows reaches its task as a few rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,26 +25,17 @@ def _negate(col: Column) -> Column:
 def first_by_columns(
     df: DataFrame, keys: list[str], leading: list[Column], columns: list[str]
 ) -> DataFrame:
-    """One row per ``keys``: smallest under ``leading`` fields, then ``columns`` ascending, NULL last.
+    """One row per ``keys``: smallest under ``leading``, then ``columns`` ascending, NULL last.
 
-    The columns are compared and carried by the same struct fields (a NULL
-    flag and the value; struct columns field by field), so each shuffled
-    row holds every value once.
+    Struct columns are compared field by field, a NULL struct last.
     """
-    fields: list[Column] = [o.alias(f"_l{i}") for i, o in enumerate(leading)]
-    rebuild: list[Column] = []
-    best = F.col("_best")
-    for i, name in enumerate(columns):
+    order = [c.asc_nulls_last() for c in leading]
+    for name in columns:
         dtype = df.schema[name].dataType
         if isinstance(dtype, T.StructType):
-            fields.append(F.col(name).isNull().alias(f"_n{i}"))
-            parts = []
-            for j, field in enumerate(dtype.fields):
-                value = F.col(name).getField(field.name)
-                fields += [value.isNull().alias(f"_n{i}_{j}"), value.alias(f"_v{i}_{j}")]
-                parts.append(best.getField(f"_v{i}_{j}").alias(field.name))
-            rebuild.append(F.when(best.getField(f"_n{i}"), F.lit(None)).otherwise(F.struct(*parts)).cast(dtype).alias(name))
+            order.append(F.col(name).isNull().asc())
+            order += [F.col(name).getField(f).asc_nulls_last() for f in dtype.fieldNames()]
         else:
-            fields += [F.col(name).isNull().alias(f"_n{i}"), F.col(name).alias(f"_v{i}")]
-            rebuild.append(best.getField(f"_v{i}").alias(name))
-    return df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best")).select(*keys, *rebuild)
+            order.append(F.col(name).asc_nulls_last())
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).select(*keys, *columns)

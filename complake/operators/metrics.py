@@ -153,6 +153,35 @@ def preview_rows(silver: DataFrame, n: int = 10) -> DataFrame:
     return silver.orderBy(F.col("complaint_id").asc_nulls_last()).limit(n)
 
 
+def dashboard_page(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of the dashboard from the stored summary tables, one row each.
+
+    ``tables`` is what :func:`complake.sources.tables.read_gold` returns.  Rows are ``panel, rank, label,
+    value``; ranks follow the count, then the name, and in ``daily_trend`` the day.
+    """
+    state, issue, city, trend = (tables[t] for t in ("state_kpi", "issue_kpi", "city_kpi", "trend_kpi"))
+
+    def ranked(df: DataFrame, panel: str, name: str, first: int | None = None) -> DataFrame:
+        order = Window.orderBy(F.desc("total_complaints"), F.col(name).asc_nulls_last())  # one row per group
+        rows = df.select(F.lit(panel).alias("panel"), F.row_number().over(order).alias("rank"),
+                         F.col(name).alias("label"), F.col("total_complaints").alias("value"))
+        return rows if first is None else rows.where(F.col("rank") <= first)
+
+    def single(panel: str, value: Column) -> DataFrame:
+        return state.agg(value.alias("value")).select(
+            F.lit(panel).alias("panel"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("label"), "value")
+
+    days = trend.select(
+        F.lit("daily_trend").alias("panel"), F.row_number().over(Window.orderBy(F.col("date").asc_nulls_first())).alias("rank"),
+        F.date_format("date", "yyyy-MM-dd").alias("label"), F.col("daily_complaints").alias("value"))
+    page = single("total_complaints", F.coalesce(F.sum("total_complaints"), F.lit(0)))
+    for panel in (single("states", F.count_distinct("state")), ranked(issue, "top_issue", "issue_type", 1),
+                  ranked(state, "top_states", "state", 10), ranked(city, "top_cities", "city", 10),
+                  ranked(issue, "issue_distribution", "issue_type"), days):
+        page = page.unionByName(panel)
+    return page
+
+
 # ---------------------------------------------------------------- videos
 
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from complake.operators import approx, cleaning, metrics, quality, search, video, warehouse
 from complake.plans import incremental, lake
+from complake.schemas import TABLE_SCHEMAS
 from complake.session import run_folder
 from complake.sources import read_table
+from complake.sources.tables import read_gold, read_optional, table_path
 
 # States the drill-down shows when none are chosen.
 DEFAULT_DRILLDOWN_STATES = ["CA", "TX"]
@@ -27,7 +29,8 @@ def _feed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "video_hits")
+    # Landing videos is optional: without it, the video tables have no rows.
+    return read_optional(spark, table_path(tables, "video_hits"), TABLE_SCHEMAS["video_hits"])
 
 
 def _silver(spark: SparkSession, tables: str) -> DataFrame:
@@ -247,6 +250,14 @@ def gold_complaint_kpis(spark: SparkSession, tables: str) -> DataFrame:
     return lake.gold_complaint_kpis(spark, silver, f"{root}/gold")
 
 
+def dashboard_page(spark: SparkSession, tables: str) -> DataFrame:
+    """Every dashboard figure, read from summary tables that are stored first."""
+    root = run_folder(spark, "dashboard_page")
+    silver = lake.write_silver_complaints(spark, _feed(spark, tables), f"{root}/silver")
+    lake.gold_complaint_kpis(spark, silver, f"{root}/gold")
+    return metrics.dashboard_page(read_gold(spark, f"{root}/gold"))
+
+
 # ---------------------------------------------------------------- search
 
 

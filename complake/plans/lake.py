@@ -19,6 +19,7 @@ from complake.operators.metrics import CLEANED_TABLES_CTES
 from complake.operators.warehouse import STAR_SCHEMA_CTES
 from complake.operators import cleaning, metrics, warehouse
 from complake.schemas import (
+    COMPLAINT_RECORD,
     SILVER_COMPLAINTS,
     SILVER_COMPLAINTS_COLUMNS,
     SILVER_VIDEOS,
@@ -27,7 +28,7 @@ from complake.schemas import (
     LANDED_VIDEOS,
 )
 from complake.sinks import write_by_date_id, write_by_month, write_by_state, write_single_file, write_table
-from complake.sources.tables import read_optional
+from complake.sources.tables import read_bronze_json, read_optional
 
 # Files per (year, month) folder of the cleaned tables.
 COMPLAINT_FILES_PER_MONTH = 4
@@ -71,6 +72,15 @@ def write_silver_complaints(spark: SparkSession, feed: DataFrame, path: str) ->
     return read_silver_complaints(spark, path)
 
 
+def silver_from_bronze(spark: SparkSession, bronze: str, path: str, layout: str = "lines") -> DataFrame:
+    """Build the cleaned complaint table from landed JSON files alone (see ``read_bronze_json``).
+
+    Landed records do not name a file; that only orders copies that are equal in every other column.
+    """
+    records = read_bronze_json(spark, bronze, COMPLAINT_RECORD, layout)
+    return write_silver_complaints(spark, records.withColumn("batch_file", F.lit(None).cast("string")), path)
+
+
 def write_silver_complaints_by_month(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
     """Cleaned complaints with UTC year and month, written in a year/month layout."""
     day = utc_date(F.col("created_ts"))

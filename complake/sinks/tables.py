@@ -28,10 +28,6 @@ def write_single_file(df: DataFrame, path: str, order: list[Column] | None = Non
     _overwrite(one).parquet(path)
 
 
-# Target rows per file inside one partition folder of a salted write.
-ROWS_PER_FILE = 1_000_000
-
-
 def _shuffle_partitions(spark) -> int:
     """The session's shuffle partition count, or the cluster's parallelism when it is not a number."""
     setting = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -41,40 +37,15 @@ def _shuffle_partitions(spark) -> int:
         return spark.sparkContext.defaultParallelism
 
 
-def _salted_by(df: DataFrame, column: str, rows_per_file: int) -> DataFrame:
-    """``df`` hash-partitioned on (column, salt) so each value's rows form few, bounded files.
+def _by_range(df: DataFrame, column: str) -> DataFrame:
+    """``df`` in ranges of (column, row hash), one for each task.
 
-    Only for a column of bounded cardinality (a day key, a state).  One pass
-    counts rows per value.  A value holding more than ``rows_per_file`` rows
-    gets ceil(rows / rows_per_file) salts rounded up to a power of two, every
-    other value one; values are grouped by salt count, so the salt needs one
-    set-membership test per power of two (about 30 at most), however many
-    values are hot.  The salt is a hash of the row, so a retried task places
-    each row the same way.  Hot values are spread over several tasks, small
-    inputs still use all shuffle partitions (an explicit partition count is
-    not merged by adaptive execution), and large inputs get at least one
-    task per ``rows_per_file`` rows.
+    Neighbouring values share a task and so write few files, and a value with many rows is
+    cut between tasks at a hash.  Retried tasks place each row the same way.  An explicit number
+    of tasks is not merged by adaptive execution, so small tables are written in parallel too.
     """
-    spark = df.sparkSession
-    # One row per partition value: bounded by the calendar or the list of states.
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
-    total = sum(r["rows"] for r in counts)
-    by_salts: dict[int, list] = {}
-    for r in counts:
-        if r["rows"] > rows_per_file:
-            needed = -(-r["rows"] // rows_per_file)
-            by_salts.setdefault(1 << (needed - 1).bit_length(), []).append(r[column])
-    tasks = max(_shuffle_partitions(spark), -(-total // rows_per_file), 1)
-    key = F.col(column)
-    splits: Column = F.lit(1)
-    for salts, values in sorted(by_salts.items()):
-        known = [v for v in values if v is not None]
-        match = key.isin(known) if known else F.lit(False)
-        if len(known) < len(values):
-            match = match | key.isNull()
-        splits = F.when(match, F.lit(salts)).otherwise(splits)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), splits)
-    return df.repartition(tasks, key, salt)
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(_shuffle_partitions(df.sparkSession), F.col(column), row)
 
 
 def write_by_state(df: DataFrame, path: str, column: str = "state") -> None:
@@ -89,30 +60,23 @@ def write_by_state(df: DataFrame, path: str, column: str = "state") -> None:
     _overwrite(df.hint("rebalance", column)).partitionBy(column).parquet(path)
 
 
-def write_by_date_id(df: DataFrame, path: str, column: str = "date_id", rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace a fact table partitioned by day key, with files of about ``rows_per_file`` rows.
-
-    The day counts cost one more pass over ``df``; facts are projections of
-    a stored cleaned table, so that pass reads only the columns the day key
-    needs.  A fact has one folder per day, so the write is bound by file
-    count; salting keeps every shuffle partition writing, and a hot day is
-    split by rows.  See :func:`_salted_by`.
-    """
-    _overwrite(_salted_by(df, column, rows_per_file)).partitionBy(column).parquet(path)
+def write_by_date_id(df: DataFrame, path: str, column: str = "date_id") -> None:
+    """Replace a fact table partitioned by day key."""
+    _overwrite(_by_range(df, column)).partitionBy(column).parquet(path)
 
 
-def replace_days(df: DataFrame, path: str, column: str = "date_id", rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace only the day folders that ``df`` has rows for, salted like :func:`write_by_date_id`.
+def replace_days(df: DataFrame, path: str, column: str = "date_id") -> None:
+    """Replace only the day folders that ``df`` has rows for.
 
     Other day folders of the table are left as they are (dynamic overwrite).
     """
-    shaped = _salted_by(df, column, rows_per_file)
+    shaped = _by_range(df, column)
     shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-def append_days(df: DataFrame, path: str, column: str = "date_id", rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Add ``df`` to a day-partitioned table as new files, salted like :func:`write_by_date_id`."""
-    _salted_by(df, column, rows_per_file).write.mode("append").partitionBy(column).parquet(path)
+def append_days(df: DataFrame, path: str, column: str = "date_id") -> None:
+    """Add ``df`` to a day-partitioned table as new files."""
+    _by_range(df, column).write.mode("append").partitionBy(column).parquet(path)
 
 
 def write_by_month(df: DataFrame, path: str, key: str, max_files: int) -> None:

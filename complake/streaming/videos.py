@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from complake.operators import cleaning
-from complake.plans.incremental import exists
+from complake.plans.incremental import create_empty
 from complake.schemas import SILVER_VIDEOS, SILVER_VIDEOS_COLUMNS, VIDEO_HITS, VIDEO_HITS_COLUMNS
 
 VIDEO_BUCKETS = 16
@@ -52,9 +52,9 @@ def _write_buckets(df: DataFrame, path: str, dynamic: bool = True) -> None:
 
 
 def init_store(spark: SparkSession, store: VideoStore) -> None:
-    if not exists(spark, store.survivors):
-        _write_buckets(spark.createDataFrame([], SURVIVORS), store.survivors, dynamic=False)
-        _write_buckets(spark.createDataFrame([], STORED), store.silver, dynamic=False)
+    """Create the tables that are missing; stored data is never touched."""
+    create_empty(spark, SURVIVORS, store.survivors, "id_bucket")
+    create_empty(spark, STORED, store.silver, "id_bucket")
 
 
 def read_silver(spark: SparkSession, store: VideoStore) -> DataFrame:

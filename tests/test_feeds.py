@@ -123,3 +123,39 @@ def test_failing_term_skips_slots_and_others_finish(spark):
     failed = [r for r in pages if r["search_term"] == "down"]
     assert len(failed) == 5 and all(r["body"] is None and not r["ok"] for r in failed)
     assert [r["page_no"] for r in pages if r["search_term"] == "a"] == [1, 2]
+
+
+class ShortFeed(ListFeed):
+    """Serves at most 400 records for each request, and fails from ``broken_from`` on while the file ``broken`` exists."""
+
+    broken_from = 1 << 60
+
+    def page(self, offset, limit):
+        if self.broken and os.path.exists(self.broken) and limit > 1 and offset >= self.broken_from:
+            raise ConnectionError("service unavailable")
+        return [{"id": str(i), "n": i} for i in range(offset, min(offset + min(limit, 400), self.size))]
+
+
+def test_short_pages_lose_no_record(spark, scratch):
+    _, landed = feed.land_feed(spark, ShortFeed(2500), f"{scratch}/bronze", RECORD, retry=NO_PAUSE)
+    assert landed == 2500
+    rows = feed.read_landed(spark, f"{scratch}/bronze", RECORD)
+    assert sorted(r["n"] for r in rows.collect()) == list(range(2500))
+    stream = feed.landed_feed_stream(spark, ShortFeed(2500), RECORD, retry=NO_PAUSE)
+    feed.start_resumable_landing(spark, stream, f"{scratch}/stream", f"{scratch}/checkpoint").awaitTermination()
+    assert sorted(r["n"] for r in spark.read.schema(RECORD).json(f"{scratch}/stream").collect()) == list(range(2500))
+
+
+def test_failed_landing_keeps_its_blocks_and_goes_on(spark, scratch):
+    broken = f"{scratch}/broken"
+    open(broken, "w").close()
+    source = ShortFeed(20_000, broken)
+    source.broken_from = 18_000
+    land = lambda: feed.land_feed(spark, source, f"{scratch}/bronze", RECORD, "run", retry=NO_PAUSE, pages_per_commit=5)
+    with pytest.raises(Exception):
+        land()
+    assert feed.read_landed(spark, f"{scratch}/bronze", RECORD).count() == 15_000
+    os.rename(broken, f"{scratch}/mended")
+    land()
+    rows = feed.read_landed(spark, f"{scratch}/bronze", RECORD)
+    assert sorted(r["n"] for r in rows.collect()) == list(range(20_000))

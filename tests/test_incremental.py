@@ -1,10 +1,13 @@
 """Merging landed files in any number of steps, in any order, or twice, gives the full build."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from complake.operators import cleaning, warehouse
 from complake.plans import incremental
+from complake.sources import read_table
 from tests import fixtures
 from tests.compare import rows_multiset
 
@@ -112,3 +115,14 @@ def test_redelivered_records_rewrite_nothing(spark, scratch):
     assert changes.count() == 0
     assert files() == before
     assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
+
+
+def test_starting_again_never_empties_a_store(spark, data_dir, scratch):
+    """A store whose writes left no completion marker is still a store."""
+    rows = read_table(spark, f"{data_dir}/sf0.001", "complaint_feed")
+    store = incremental.ComplaintStore(f"{scratch}/store")
+    before = incremental.build_store(spark, rows, store).count()
+    for name in (store.survivors, store.silver, store.merged_files):
+        os.rename(f"{name}/_SUCCESS", f"{name}/_hidden")
+    incremental.init_store(spark, store)
+    assert incremental.read_silver(spark, store).count() == before > 0

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from complake.operators import cleaning, metrics
-from complake.plans import lake
-from complake.sinks import tables as sinks_tables
+from complake.plans import jobs, lake
 from complake.sinks import write_by_date_id
 from complake.sources import MissingTableError, read_gold, read_table
 from tests import fixtures
@@ -91,29 +90,23 @@ def test_gold_reader_names_a_missing_table(spark, scratch):
         read_gold(spark, f"{scratch}/gold")
 
 
-def test_day_writer_splits_hot_days_and_keeps_every_row(spark, scratch):
-    rows = [(i, 20240101) for i in range(10)] + [(i, 20240102) for i in range(10, 12)] + [
-        (i, None) for i in range(12, 17)
+def test_day_writer_splits_a_hot_day_and_keeps_every_row(spark, scratch):
+    rows = [(i, 20240101) for i in range(4000)] + [(i, 20240102) for i in range(4000, 4100)] + [
+        (i, None) for i in range(4100, 4150)
     ]
-    df = spark.createDataFrame(rows, "n int, date_id int")
-    write_by_date_id(df, f"{scratch}/fact", rows_per_file=3)
+    df = spark.createDataFrame(rows, "n int, date_id int").repartition(8)
+    write_by_date_id(df, f"{scratch}/fact")
     files = {d: len(glob.glob(f"{scratch}/fact/date_id={d}/*.parquet")) for d in ("20240101", "20240102")}
-    assert 1 < files["20240101"] <= 4 and files["20240102"] == 1
-    assert len(glob.glob(f"{scratch}/fact/date_id=__HIVE_DEFAULT_PARTITION__/*.parquet")) <= 2
+    assert files["20240101"] >= 4 and files["20240102"] <= 2
     back = spark.read.parquet(f"{scratch}/fact").collect()
     assert sorted((r["n"], r["date_id"]) for r in back) == sorted(rows, key=lambda r: r[0])
 
 
-def test_day_writer_groups_many_hot_days_into_few_branches(spark, scratch):
-    # Sixty days holding 1 to 60 rows each; with two rows per file nearly every day is hot.
-    rows = [(day * 100 + i, 20240100 + day) for day in range(1, 61) for i in range(day)]
-    df = spark.createDataFrame(rows, "n int, date_id int")
-    shaped = sinks_tables._salted_by(df, "date_id", 2)
-    plan = shaped._jdf.queryExecution().analyzed().toString()
-    assert plan.count("CASE WHEN") <= 6  # one branch per power of two of salts, not one per day
-    write_by_date_id(df, f"{scratch}/fact", rows_per_file=2)
-    for day in range(1, 61):
-        files = len(glob.glob(f"{scratch}/fact/date_id={20240100 + day}/*.parquet"))
-        needed = -(-day // 2)
-        assert 1 <= files <= (1 if day <= 2 else 1 << (needed - 1).bit_length())
-    assert spark.read.parquet(f"{scratch}/fact").count() == len(rows)
+def test_refresh_without_video_input_builds_the_complaint_tables(spark, data_dir, scratch):
+    """The registered jobs run on a folder that never received videos."""
+    os.makedirs(f"{scratch}/tables")
+    os.symlink(f"{data_dir}/sf0.001/complaint_feed.parquet", f"{scratch}/tables/complaint_feed.parquet")
+    sizes = {r[0]: r[1] for r in jobs.refresh_lake(spark, f"{scratch}/tables").collect()}
+    assert any(n > 0 for n in sizes.values())
+    assert jobs.silver_videos(spark, f"{scratch}/tables").count() == 0
+    jobs.gold_video_kpis(spark, f"{scratch}/tables").collect()
