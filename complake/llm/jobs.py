@@ -71,7 +71,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(_remainder(3) != 1).select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(docs.join(labels, "doc_id"))
+    model = quality.fit(docs.join(F.broadcast(quality.sample_labels(labels)), "doc_id"))
     scored = docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), quality.quality_of(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -76,6 +76,12 @@ class Neighbours:
         return np.concatenate(found) if found else np.zeros(0)
 
 
+def sample_labels(labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Up to ``sample`` rows of ``doc_id, label`` for each label, chosen by a hash: few enough to broadcast."""
+    own = [labels.where(F.col("label") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for x in (0, 1)]
+    return own[0].union(own[1])
+
+
 def fit(examples: DataFrame, sample: int = SAMPLE) -> Neighbours:
     """Learn from ``text`` and ``label`` (0 or 1) of up to ``sample`` documents of each label.
 
