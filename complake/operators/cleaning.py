@@ -5,7 +5,7 @@ check runs on raw values, deduplication uses the raw (untrimmed) id, and only
 then does the placeholder text ``None`` become NULL and text get normalized.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complake.functions import (
@@ -87,23 +87,23 @@ def with_survivor_time(df: DataFrame) -> DataFrame:
     )
 
 
-def dedup_by_key(df: DataFrame) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """One landed row per raw id (exact text; all NULL ids form one group), survivor unchanged.
 
     The survivor has the latest parsed ticket_created (unparsable last), then
     is smallest in the other columns in table order, NULL last.
     """
     timed = with_survivor_time(df)
-    others = [c for c in COMPLAINT_FEED_COLUMNS if c != "id"]
+    others = [c for c in COMPLAINT_FEED_COLUMNS if c not in keys]
     leading = sort_key(F.col(_CREATED_US), descending=True)
-    return first_by_columns(timed, ["id"], leading, others).select(*COMPLAINT_FEED_COLUMNS)
+    return first_by_columns(timed, list(keys), leading, others).select(*COMPLAINT_FEED_COLUMNS)
 
 
-def type_complaints(df: DataFrame) -> DataFrame:
-    """Sentinel to NULL, parse, normalize and project deduplicated rows to the silver layout."""
+def typed_values() -> list[Column]:
+    """The cleaned columns of a landed complaint: placeholder to NULL, parsed, normalized."""
     n = {c: nullify(F.col(c)) for c in COMPLAINT_TEXT_COLUMNS}
     state = clean_text(n["state"])
-    return df.select(
+    return [
         n["id"].alias("complaint_id"),
         parse_iso_timestamp(n["ticket_created"]).alias("created_ts"),
         parse_iso_timestamp(n["date_created"]).alias("issue_date"),
@@ -115,14 +115,18 @@ def type_complaints(df: DataFrame) -> DataFrame:
         n["zip"].alias("zip"),
         parse_decimal(F.col("location_1.latitude")).alias("latitude"),
         parse_decimal(F.col("location_1.longitude")).alias("longitude"),
-    )
+    ]
+
+
+def type_complaints(df: DataFrame) -> DataFrame:
+    """Deduplicated rows in the cleaned layout."""
+    return df.select(*typed_values())
 
 
 def silver_complaints(feed: DataFrame) -> DataFrame:
     """The cleaned complaint table: one typed, normalized row per surviving raw id.
 
-    Plan: scan (narrow schema) -> filter -> partial min-struct aggregate ->
-    one shuffle on id -> final aggregate -> projection.  No window, no join.
+    Each task keeps the best row of every id before the one shuffle on id.
     """
     return type_complaints(dedup_by_key(filter_required(feed))).select(*SILVER_COMPLAINTS_COLUMNS)
 
@@ -203,7 +207,7 @@ def _feed_order_sql(first: str) -> str:
     return ", ".join(parts)
 
 
-_SURVIVOR_ORDER_SQL = _feed_order_sql(f"{parse_iso_timestamp_sql('ticket_created')} DESC NULLS LAST")
+SURVIVOR_ORDER_SQL = _feed_order_sql(f"{parse_iso_timestamp_sql('ticket_created')} DESC NULLS LAST")
 _FEED_COLS_SQL = ", ".join(COMPLAINT_FEED_COLUMNS)
 
 FILTER_REQUIRED_SQL = (
@@ -242,13 +246,12 @@ FROM complaint_feed
 
 DEDUP_BY_KEY_SQL = f"""
 SELECT {_FEED_COLS_SQL} FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_SURVIVOR_ORDER_SQL}) AS rn FROM complaint_feed
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {SURVIVOR_ORDER_SQL}) AS rn FROM complaint_feed
 ) WHERE rn = 1
 """
 
-# The cleaned complaints, as a query other result SQL builds on.
-SILVER_COMPLAINTS_SQL = f"""
-SELECT
+# The cleaned values of a landed row.
+TYPED_VALUES_SQL = f"""
   {nullify_sql('id')} AS complaint_id,
   {parse_iso_timestamp_sql(nullify_sql('ticket_created'))} AS created_ts,
   {parse_iso_timestamp_sql(nullify_sql('date_created'))} AS issue_date,
@@ -260,8 +263,13 @@ SELECT
   {nullify_sql('zip')} AS zip,
   {parse_decimal_sql('location_1.latitude')} AS latitude,
   {parse_decimal_sql('location_1.longitude')} AS longitude
+"""
+
+# The cleaned complaints, as a query other result SQL builds on.
+SILVER_COMPLAINTS_SQL = f"""
+SELECT {TYPED_VALUES_SQL}
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_SURVIVOR_ORDER_SQL}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {SURVIVOR_ORDER_SQL}) AS rn
   FROM ({FILTER_REQUIRED_SQL})
 ) WHERE rn = 1
 """
@@ -305,3 +313,9 @@ SELECT fetch_id, it.id.videoId AS video_id, it.snippet.title AS title,
   it.snippet.channelTitle AS channel, search_term
 FROM ok, unnest(items) AS t(it)
 """
+
+# The cleaned videos of the records found in search responses, which name no run.
+VIDEOS_FROM_SEARCH_RESPONSES_SQL = (
+    f"WITH video_hits AS (SELECT *, CAST(NULL AS VARCHAR) AS run_file FROM ({LAND_VIDEO_SEARCH_SQL})) "
+    f"SELECT * FROM ({SILVER_VIDEOS_SQL})"
+)

@@ -1,6 +1,6 @@
 """Feed-quality reports over landed complaints."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complake.functions import (
@@ -95,23 +95,34 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     return per_id.where(F.col("deliveries") >= 2)
 
 
-def late_arrivals(feed: DataFrame, days: int = 7) -> DataFrame:
-    """Ids whose first landing came more than ``days`` days after the ticket was created.
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Per non-NULL raw id: the creation time of its cleaned complaint and its first landing.
 
     The survivor of deduplication is the row with the latest parsed
     ticket_created, so its creation time is simply the maximum parsed time
     per id: one fixed-width hash aggregate, no struct comparison needed.
     """
-    per_id = feed.where(F.col("id").isNotNull()).groupBy("id").agg(
+    return feed.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.max(parse_iso_timestamp(F.col("ticket_created"))).alias("created_ts"),
         F.min(landing_time(F.col("batch_file"))).alias("first_landed_at"),
     )
-    gap = F.unix_micros("first_landed_at") - F.unix_micros("created_ts")
-    return per_id.where(
-        F.col("created_ts").isNotNull() & (gap > F.lit(days * _MICROS_PER_DAY))
-    ).select(
+
+
+def landing_delay() -> Column:
+    """Microseconds from the creation of a complaint to its first landing."""
+    return F.unix_micros("first_landed_at") - F.unix_micros("created_ts")
+
+
+def is_late(days: int) -> Column:
+    """Whether a complaint first landed more than ``days`` days after its creation; unknown times are not late."""
+    return F.coalesce(landing_delay() > F.lit(days * _MICROS_PER_DAY), F.lit(False))
+
+
+def late_arrivals(feed: DataFrame, days: int = 7) -> DataFrame:
+    """Ids whose first landing came more than ``days`` days after the ticket was created."""
+    return first_arrivals(feed).where(is_late(days)).select(
         "id", "created_ts", "first_landed_at",
-        F.floor(gap / F.lit(_MICROS_PER_DAY)).cast("int").alias("delay_days"),
+        F.floor(landing_delay() / F.lit(_MICROS_PER_DAY)).cast("int").alias("delay_days"),
     )
 
 

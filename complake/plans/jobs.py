@@ -12,11 +12,12 @@ pruned Parquet instead of repeating the deduplication shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from complake.operators import approx, cleaning, metrics, quality, search, video, warehouse
+from complake.operators import approx, cleaning, history, metrics, quality, search, video, warehouse
 from complake.plans import incremental, lake
 from complake.schemas import TABLE_SCHEMAS
-from complake.session import run_folder
+from complake.session import remove_run_folder, run_folder
 from complake.sources import read_table
 from complake.sources.tables import read_gold, read_optional, table_path
 
@@ -135,6 +136,11 @@ def silver_videos(spark: SparkSession, tables: str) -> DataFrame:
     return lake.write_silver_videos(spark, _hits(spark, tables), f"{run_folder(spark, 'silver_videos')}/videos")
 
 
+def complaint_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each complaint, with the time it was the latest one landed."""
+    return history.complaint_history(_feed(spark, tables))
+
+
 # ---------------------------------------------------------------- complaint summaries
 
 
@@ -362,28 +368,35 @@ def dim_key_collisions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _stored_star(spark: SparkSession, tables: str, job: str) -> tuple[DataFrame, ...]:
+    """The complaint fact with its stored dimensions: location, service, time, and the unique ones.
+
+    Spark knows the size of a stored dimension, so it broadcasts a small one instead of
+    shuffling the fact to meet it.
+    """
+    root = run_folder(spark, job)
+    silver = lake.write_silver_complaints(spark, _feed(spark, tables), f"{root}/silver")
+    loc, svc, day = (lake.store(spark, getattr(warehouse, name)(silver), f"{root}/{name}")
+                     for name in ("dim_location", "dim_service", "dim_time"))
+    unique = lake.store(spark, warehouse.unique_dimensions(loc, svc), f"{root}/unique_dimensions")
+    return warehouse.fact_complaints(silver), loc, svc, day, unique
+
+
 def fact_key_integrity(spark: SparkSession, tables: str) -> DataFrame:
     """Fact keys resolve in their dimensions; join fan-out with plain and unique dimensions."""
-    silver = _stored_silver(spark, tables, "fact_key_integrity")
-    loc, svc = warehouse.dim_location(silver), warehouse.dim_service(silver)
-    return warehouse.fact_key_integrity(
-        warehouse.fact_complaints(silver), loc, svc, warehouse.dim_time(silver),
-        warehouse.unique_dimensions(loc, svc),
-    )
+    return warehouse.fact_key_integrity(*_stored_star(spark, tables, "fact_key_integrity"))
 
 
 def fact_with_dimensions(spark: SparkSession, tables: str) -> DataFrame:
     """Each fact row with its location, service and date attributes."""
-    silver = _stored_silver(spark, tables, "fact_with_dimensions")
-    unique = warehouse.unique_dimensions(warehouse.dim_location(silver), warehouse.dim_service(silver))
-    return warehouse.fact_with_dimensions(warehouse.fact_complaints(silver), unique, warehouse.dim_time(silver))
+    fact, _, _, day, unique = _stored_star(spark, tables, "fact_with_dimensions")
+    return warehouse.fact_with_dimensions(fact, unique, day)
 
 
 def monthly_state_star(spark: SparkSession, tables: str) -> DataFrame:
     """Complaints per state and month through the star schema."""
-    silver = _stored_silver(spark, tables, "monthly_state_star")
-    unique = warehouse.unique_dimensions(warehouse.dim_location(silver), warehouse.dim_service(silver))
-    return warehouse.monthly_state_star(warehouse.fact_complaints(silver), unique, warehouse.dim_time(silver))
+    fact, _, _, day, unique = _stored_star(spark, tables, "monthly_state_star")
+    return warehouse.monthly_state_star(fact, unique, day)
 
 
 def complaint_star_schema(spark: SparkSession, tables: str) -> DataFrame:
@@ -463,6 +476,20 @@ def complaint_upsert(spark: SparkSession, tables: str, cut: int | None = None) -
     return incremental.read_silver(spark, store)
 
 
+def complaint_store_compaction(spark: SparkSession, tables: str, cut: int | None = None, merges: int = 3) -> DataFrame:
+    """Merge the later landed files in several steps, then keep a compact copy of the store alone."""
+    first, later = incremental.split_by_offset(_feed(spark, tables), cut)
+    grown = incremental.ComplaintStore(run_folder(spark, "complaint_store"))
+    incremental.build_store(spark, first, grown)
+    part = F.pmod(F.xxhash64("batch_file"), F.lit(merges))
+    for step in range(merges):
+        incremental.merge_rows(spark, later.where(part == step), grown)
+    compact = incremental.ComplaintStore(run_folder(spark, "complaint_store_compaction"))
+    incremental.compact_store(spark, grown, compact)
+    remove_run_folder(spark, grown.root)
+    return incremental.read_silver(spark, compact)
+
+
 def warehouse_incremental(spark: SparkSession, tables: str, cut: int | None = None) -> DataFrame:
     """Build the star schema from the earlier files, then apply the later ones to it."""
     first, later = incremental.split_by_offset(_feed(spark, tables), cut)
@@ -482,3 +509,10 @@ def land_video_search(spark: SparkSession, tables: str) -> DataFrame:
     """Landed video records from the raw search responses, appended as JSON Lines for this run."""
     bronze = f"{run_folder(spark, 'land_video_search')}/bronze"
     return lake.land_search_items(spark, read_table(spark, tables, "search_pages"), bronze)
+
+
+def videos_from_search_responses(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned video table, built from the records landed out of raw search responses."""
+    root = run_folder(spark, "videos_from_search_responses")
+    lake.land_search_items(spark, read_table(spark, tables, "search_pages"), f"{root}/bronze")
+    return lake.videos_from_bronze(spark, f"{root}/bronze", f"{root}/videos")

@@ -72,7 +72,7 @@ def write_silver_complaints(spark: SparkSession, feed: DataFrame, path: str) ->
     return read_silver_complaints(spark, path)
 
 
-def silver_from_bronze(spark: SparkSession, bronze: str, path: str, layout: str = "lines") -> DataFrame:
+def silver_from_bronze(spark: SparkSession, bronze: str, path: str, layout: str = "any") -> DataFrame:
     """Build the cleaned complaint table from landed JSON files alone (see ``read_bronze_json``).
 
     Landed records do not name a file; that only orders copies that are equal in every other column.
@@ -113,6 +113,18 @@ def land_search_items(spark: SparkSession, pages: DataFrame, bronze: str, run_id
     return landed.select(*LANDED_VIDEOS.fieldNames())
 
 
+def videos_from_bronze(spark: SparkSession, bronze: str, path: str) -> DataFrame:
+    """Build the cleaned video table from all video records landed as JSON Lines under ``bronze``."""
+    records = read_bronze_json(spark, bronze, LANDED_VIDEOS)
+    return write_silver_videos(spark, records.withColumn("run_file", F.lit(None).cast("string")), path)
+
+
+def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a table that later steps read, and return it as stored, with its real size known."""
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_quarantine(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
     """Write landed rows failing the required-field check beside silver, with the reason."""
     write_table(cleaning.quarantine_rejects(feed), path)

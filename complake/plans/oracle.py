@@ -7,7 +7,7 @@ result is an estimate, or is defined by a run over a remote service, have
 no entry; their tests check bounds and round trips instead.
 """
 
-from complake.operators import approx, cleaning, metrics, quality, search, video, warehouse
+from complake.operators import approx, cleaning, history, metrics, quality, search, video, warehouse
 from complake.plans import lake
 
 ORACLE_SQL: dict[str, str] = {
@@ -20,9 +20,12 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_rejects": cleaning.QUARANTINE_REJECTS_SQL,
     "silver_complaints": cleaning.SILVER_COMPLAINTS_SQL,
     "complaint_upsert": cleaning.SILVER_COMPLAINTS_SQL,
+    "complaint_store_compaction": cleaning.SILVER_COMPLAINTS_SQL,
+    "complaint_history": history.COMPLAINT_HISTORY_SQL,
     "silver_complaints_by_month": cleaning.SILVER_COMPLAINTS_BY_MONTH_SQL,
     "silver_videos": cleaning.SILVER_VIDEOS_SQL,
     "land_video_search": cleaning.LAND_VIDEO_SEARCH_SQL,
+    "videos_from_search_responses": cleaning.VIDEOS_FROM_SEARCH_RESPONSES_SQL,
     "project_with_defaults": search.PROJECT_WITH_DEFAULTS_SQL,
     "keyword_search": search.KEYWORD_SEARCH_SQL,
     "keyword_report": search.KEYWORD_REPORT_SQL,
@@ -67,6 +70,7 @@ ORACLE_SQL: dict[str, str] = {
     "fact_key_integrity": warehouse.FACT_KEY_INTEGRITY_SQL,
     "fact_with_dimensions": warehouse.FACT_WITH_DIMENSIONS_SQL,
     "monthly_state_star": warehouse.MONTHLY_STATE_STAR_SQL,
+    "warehouse_incremental": lake.COMPLAINT_STAR_SCHEMA_SQL,
     "gold_complaint_kpis": lake.GOLD_COMPLAINT_KPIS_SQL,
     "complaint_star_schema": lake.COMPLAINT_STAR_SCHEMA_SQL,
     "gold_video_kpis": lake.GOLD_VIDEO_KPIS_SQL,

@@ -29,6 +29,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+_GIVEN: set[str] = set()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/complake/{job}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/complake/{job}/{uuid.uuid4().hex}"
+    _GIVEN.add(folder)
+    return folder
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process got from :func:`run_folder`, and nothing else."""
+    if folder not in _GIVEN:
+        raise ValueError(f"{folder} is not a run folder of this process")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _GIVEN.remove(folder)

@@ -6,6 +6,7 @@ data and would fail analysis when no record carries an optional field.
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from complake.schemas import GOLD_COMPLAINT_TABLES, TABLE_SCHEMAS
@@ -35,21 +36,41 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise
 
 
+def _json_files(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The JSON files under ``path`` by whether they hold an array, told by a line that opens one."""
+    lines = spark.read.option("pathGlobFilter", "*.json").text(path)
+    opens = F.max(F.ltrim("value").startswith("["))
+    files: dict[bool, list[str]] = {True: [], False: []}
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    for row in lines.groupBy(name.alias("file")).agg(opens.alias("array")).collect():  # one row per file
+        files[row["array"]].append(row["file"])
+    return files
+
+
 def read_bronze_json(
     spark: SparkSession, path: str, schema: T.StructType, layout: str = "lines"
 ) -> DataFrame:
     """Read landed JSON files with a declared schema.
 
     ``layout`` is ``"lines"`` for JSON Lines (splittable, what the landing
-    jobs write) or ``"array"`` for one JSON array per file.  Reads fail fast:
+    jobs write), ``"array"`` for one JSON array per file, or ``"any"`` for a folder that
+    may hold both, which costs one more scan of the text.  Reads fail fast:
     a truncated file must not silently turn into a corrupt row.
     """
-    reader = spark.read.schema(schema).option("mode", "FAILFAST").option("pathGlobFilter", "*.json")
-    if layout == "array":
-        reader = reader.option("multiLine", "true")
-    elif layout != "lines":
+    if layout not in ("lines", "array", "any"):
         raise ValueError(f"unknown JSON layout {layout!r}")
-    return reader.json(path)
+
+    def read(where: str | list[str], array: bool) -> DataFrame:
+        reader = spark.read.schema(schema).option("mode", "FAILFAST").option("pathGlobFilter", "*.json")
+        return reader.option("multiLine", array).json(where).select(*schema.fieldNames())
+
+    if layout != "any":
+        return read(path, layout == "array")
+    files = _json_files(spark, path)
+    if not files[True]:
+        return read(path, False)
+    arrays = read(files[True], True)
+    return arrays.unionByName(read(files[False], False)) if files[False] else arrays
 
 
 class MissingTableError(RuntimeError):

@@ -1,12 +1,17 @@
 """Cleaning, summary and warehouse rules on a hand-made landed table."""
 
 import datetime as dt
+import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from complake.operators import cleaning, metrics, search, warehouse
+from complake.operators import cleaning, history, metrics, search, warehouse
+from complake.schemas import COMPLAINT_RECORD
+from complake.sources.tables import read_bronze_json
 from tests import fixtures
+from tests.compare import rows_multiset
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +161,25 @@ def test_upper_casing_follows_full_unicode_rules_in_both_engines(spark):
     con = duckdb.connect()
     expected = [con.execute(f"SELECT {clean_text_sql('?')}", [v]).fetchone()[0] for v in values]
     assert got == expected
+
+
+def test_history_keeps_each_change_once(spark):
+    """Landed states A, A, B, A of one complaint give three versions; made up for the test."""
+    rows = [{"id": "1", "issue_type": "TV", "state": state, "batch_file": f"batch_202401{day:02}_000000_offset_0.json"}
+            for day, state in [(1, "CA"), (2, " ca "), (3, "NV"), (4, "CA")]]
+    rows += [rows[0], {**rows[0], "id": "None"}, {**rows[0], "id": None}]
+    found = history.complaint_history(fixtures.complaints(spark, rows)).orderBy("version").collect()
+    assert [(r["version"], r["state"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in found] == [
+        (1, "CA", 1, 3), (2, "NV", 3, 4), (3, "CA", 4, None)]
+
+
+def test_both_json_layouts_in_one_folder(spark, scratch):
+    feed = fixtures.complaints(spark).drop("batch_file")
+    records = [json.loads(r) for r in feed.toJSON().collect()]
+    os.makedirs(f"{scratch}/run=a b+c")
+    with open(f"{scratch}/run=a b+c/array.json", "w") as f:
+        json.dump(records[:5], f, indent=2)
+    with open(f"{scratch}/run=a b+c/lines.json", "w") as f:
+        f.write("\n".join(json.dumps(r) for r in records[5:]))
+    found = read_bronze_json(spark, scratch, COMPLAINT_RECORD, "any")
+    assert rows_multiset(found.collect()) == rows_multiset(feed.select(*COMPLAINT_RECORD.fieldNames()).collect())

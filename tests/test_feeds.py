@@ -63,31 +63,36 @@ def test_fetch_gives_up_after_attempts():
         feed.fetch_page(ListFeed(10, broken=__file__), 1000, 10, NO_PAUSE)
 
 
+def land_stream(spark, source, folder, **options):
+    stream = feed.landed_feed_stream(spark, source, RECORD, f"{folder}/ranges", retry=NO_PAUSE, **options)
+    feed.start_resumable_landing(spark, stream, f"{folder}/bronze", f"{folder}/ckpt").awaitTermination()
+    return sorted(r["n"] for r in spark.read.schema(RECORD).json(f"{folder}/bronze").collect())
+
+
 def test_stream_resumes_without_loss_or_repeat(spark, scratch):
     broken = f"{scratch}/broken"
-    bronze, ckpt = f"{scratch}/bronze", f"{scratch}/ckpt"
 
     def run(size):
-        stream = feed.landed_feed_stream(spark, ListFeed(size, broken=broken), RECORD, retry=NO_PAUSE)
-        feed.start_resumable_landing(spark, stream, bronze, ckpt).awaitTermination()
+        source = ShortFeed(size, broken)
+        source.broken_from = 2000
+        return land_stream(spark, source, scratch, pages_per_batch=1)
 
     open(broken, "w").close()
     with pytest.raises(StreamingQueryException):
         run(2500)  # a page failing every attempt fails the query
+    assert spark.read.schema(RECORD).json(f"{scratch}/bronze").count() == 2000  # what came before is kept
     os.remove(broken)
-    run(2500)
-    run(2700)  # the feed grew: only the new records land
-    landed = spark.read.schema(RECORD).json(bronze)
-    assert landed.count() == 2700 and landed.select("id").distinct().count() == 2700
+    assert run(2500) == list(range(2500))
+    assert run(2700) == list(range(2700))  # the feed grew: only the new records land
 
 
-def test_stream_tasks_span_several_pages(spark, scratch):
-    stream = feed.landed_feed_stream(
-        spark, ListFeed(2500), RECORD, retry=NO_PAUSE, page_size=300, pages_per_task=3
-    )
-    feed.start_resumable_landing(spark, stream, f"{scratch}/bronze", f"{scratch}/ckpt").awaitTermination()
-    landed = spark.read.schema(RECORD).json(f"{scratch}/bronze")
-    assert landed.count() == 2500 and landed.select("id").distinct().count() == 2500
+def test_long_load_is_committed_in_steps(spark, scratch):
+    assert land_stream(spark, ListFeed(2500), scratch, page_size=300, pages_per_batch=3) == list(range(2500))
+    assert len([f for f in os.listdir(f"{scratch}/ckpt/commits") if f.isdigit()]) >= 3
+
+
+def test_stream_of_an_empty_feed(spark, scratch):
+    assert land_stream(spark, ListFeed(0), scratch) == []
 
 
 class PagedSearch:
@@ -141,9 +146,7 @@ def test_short_pages_lose_no_record(spark, scratch):
     assert landed == 2500
     rows = feed.read_landed(spark, f"{scratch}/bronze", RECORD)
     assert sorted(r["n"] for r in rows.collect()) == list(range(2500))
-    stream = feed.landed_feed_stream(spark, ShortFeed(2500), RECORD, retry=NO_PAUSE)
-    feed.start_resumable_landing(spark, stream, f"{scratch}/stream", f"{scratch}/checkpoint").awaitTermination()
-    assert sorted(r["n"] for r in spark.read.schema(RECORD).json(f"{scratch}/stream").collect()) == list(range(2500))
+    assert land_stream(spark, ShortFeed(2500), f"{scratch}/stream") == list(range(2500))
 
 
 def test_failed_landing_keeps_its_blocks_and_goes_on(spark, scratch):

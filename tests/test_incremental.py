@@ -1,5 +1,6 @@
 """Merging landed files in any number of steps, in any order, or twice, gives the full build."""
 
+import glob
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from complake.operators import cleaning, warehouse
 from complake.plans import incremental
+from complake.session import remove_run_folder
 from complake.sources import read_table
 from tests import fixtures
 from tests.compare import rows_multiset
@@ -73,17 +75,50 @@ def test_star_schema_follows_merges(spark, scratch):
         *warehouse.FACT_COMPLAINTS.fieldNames()
     )
     assert rows_multiset(fact.collect()) == rows_multiset(warehouse.fact_complaints(rebuilt).collect())
-    # Dimensions only grow: every row of a full rebuild is present, and nothing is repeated.
-    for name, build in [("dim_location", warehouse.dim_location), ("dim_service", warehouse.dim_service),
-                        ("dim_time", warehouse.dim_time)]:
-        stored = rows_multiset(spark.read.parquet(star.table(name)).select(*build(rebuilt).columns).collect())
-        assert set(rows_multiset(build(rebuilt).collect())) <= set(stored)
-        assert all(n == 1 for n in stored.values())
+    for name in ("dim_location", "dim_service", "dim_time"):
+        build = getattr(warehouse, name)(rebuilt)
+        stored = spark.read.parquet(star.table(name)).select(*build.columns)
+        assert rows_multiset(stored.collect()) == rows_multiset(build.collect())
 
 
-def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch):
-    import glob
+def test_emptied_partitions_leave_others_alone(spark, scratch):
+    """Id 2 is the only complaint of its state and day, and moves to another of each."""
+    feed = paged(spark)
+    offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
+    store, star = incremental.ComplaintStore(f"{scratch}/store"), incremental.StarStore(f"{scratch}/star")
+    incremental.build_star(spark, incremental.build_store(spark, feed.where(offset < 4000), store), star)
+    others = set(glob.glob(f"{store.silver}/state=MA/*.parquet") + glob.glob(f"{star.root}/fact_complaints/date_id=20240229/*.parquet"))
+    changes = incremental.merge_rows(spark, feed.where((offset == 4000) & (F.col("id") == "2")), store)
+    incremental.apply_to_star(spark, changes, star, incremental.read_silver(spark, store))
+    assert others and all(os.path.exists(f) for f in others)
+    assert incremental.read_silver(spark, store).where("state = 'IL'").count() == 0
+    assert full(feed.where((offset < 4000) | (F.col("id") == "2"))) == rows_multiset(incremental.read_silver(spark, store).collect())
+
 
+def test_compact_store_takes_further_merges(spark, scratch):
+    feed = paged(spark)
+    offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
+    grown, compact, again = (incremental.ComplaintStore(f"{scratch}/{n}") for n in ("grown", "compact", "again"))
+    incremental.build_store(spark, feed.where(offset < 1000), grown)
+    for lo in (1000, 2000, 3000):
+        incremental.merge_rows(spark, feed.where(offset == lo), grown)
+    incremental.compact_store(spark, grown, compact)
+    incremental.compact_store(spark, compact, again)
+    for store in (compact, again):
+        log = [r[0] for r in spark.read.parquet(store.merged_files).collect()]
+        assert sorted(log) == sorted({r[0] for r in feed.where(offset < 4000).select("batch_file").collect()})
+        assert incremental.merge_rows(spark, feed.where(offset == 2000), store).count() == 0
+        incremental.merge_rows(spark, feed.where(offset == 4000), store)
+        assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
+
+
+def test_only_own_run_folders_are_removed(spark, scratch):
+    with pytest.raises(ValueError):
+        remove_run_folder(spark, scratch)
+    assert os.path.isdir(scratch)
+
+
+def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch):
     feed = paged(spark)
     store = incremental.ComplaintStore(scratch)
     incremental.build_store(spark, feed, store)
@@ -102,8 +137,6 @@ def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch)
 
 
 def test_redelivered_records_rewrite_nothing(spark, scratch):
-    import glob
-
     feed = paged(spark)
     store = incremental.ComplaintStore(scratch)
     incremental.build_store(spark, feed, store)
