@@ -21,6 +21,8 @@ TRIGRAM_BITS = 16
 SWITCH = 25.0
 #: Documents to learn from for each language; enough for letter statistics.
 SAMPLE = 500
+#: Times ``SAMPLE`` texts are looked at to find the sample.
+MARGIN = 3
 #: A script counts for a language if it has at least this share of its letters.
 SCRIPT_SHARE = 0.01
 NO_LANGUAGE = "und"
@@ -140,11 +142,18 @@ def identify(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
 def fit(examples: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of up to ``sample`` documents of each language.
 
-    They are chosen by a hash of the text, so the sample is the same in every run.
+    They are those with the smallest hashes of the text, so the sample is the same in every run.
+    The number of texts tells below which hash they lie, give or take, and only texts below it
+    are sorted, so what one task sorts does not grow with the input.  A language whose texts are mostly
+    copies of a few may give a smaller sample.
     Trigrams are counted on the executors; one row of counts for each language comes back.
     """
+    named = examples.where("lang is not null and text is not null").select("lang", "text")
+    counts = named.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))  # one row per language, as in the model
+    share = F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5
+    low = named.join(F.broadcast(counts), "lang").where(share * F.col("texts") <= MARGIN * sample)
     place = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = examples.where("lang is not null and text is not null").select(
+    chosen = low.select(
         "lang", "text", F.row_number().over(place).alias("place")).where(F.col("place") <= sample)
     size = 1 << TRIGRAM_BITS
 
