@@ -46,24 +46,27 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first: int) -> Shard:
         # Pairs may share a slot: the one seen last there gets the rule.
         sample = np.zeros(len(often), dtype=np.int64)
         sample[which] = at
-        fits = (a[at] == a[sample[which]]) & (b[at] == b[sample[which]])
+        left, right = a[sample], b[sample]
+        fits = (a[at] == left[which]) & (b[at] == right[which])
         at, which = at[fits], which[fits]
         # Of overlapping pairs, every other one is replaced.
         order = np.arange(len(at))
         begin = np.where(np.diff(at, prepend=-2) > 1, order, 0)
         chosen = (order - np.maximum.accumulate(begin)) % 2 == 0
         at, which = at[chosen], which[chosen]
-        used, which = np.unique(which, return_inverse=True)
-        pairs = np.stack([a[sample[used]], b[sample[used]]], axis=1)
+        used = np.flatnonzero(np.bincount(which, minlength=len(often)))
+        number = np.zeros(len(often), dtype=np.uint32)
+        number[used] = np.arange(len(used))
+        pairs = np.stack([left[used], right[used]], axis=1)
         known = len(lengths)
         rules.append(pairs)
         lengths = np.append(lengths, lengths[pairs].sum(axis=1))
         before = len(symbols)
-        symbols[at] = known + which
+        symbols[at] = known + number[which]
         last[at] = last[at + 1]
-        left = np.ones(before, dtype=bool)
-        left[at + 1] = False
-        symbols, last = symbols[left], last[left]
+        stays = np.ones(before, dtype=bool)
+        stays[at + 1] = False
+        symbols, last = symbols[stays], last[stays]
         if len(at) < LEAST_GAIN * before:
             break
     sizes = sizes.copy()

@@ -10,7 +10,8 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -24,8 +25,8 @@ from complake.llm.grammar import Shard, compress, expand
 
 END = 0
 SHARD_IDS = 1 << 21
-#: Pieces of text whose ids a worker process remembers.
-REMEMBERED = 700_000
+#: A worker process remembers the ids of up to twice as many pieces of text.
+REMEMBERED = 600_000
 #: How a byte-level tokenizer splits a text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A piece that can be encoded alone.
@@ -34,6 +35,21 @@ SHARDS = ("part int, number int, ids long, first int, doc_ids array<long>, sizes
           "rules binary, lengths binary, symbols binary, wide boolean")
 
 
+class Pieces(dict):
+    """What ``learn`` gives for pieces of text, computed when they are first asked for.
+
+    Pieces that ``older`` holds are taken over from there.  When a table is full, the next one
+    starts from it, so pieces in use stay known and the others go.
+    """
+
+    def __init__(self, learn: Callable[[str], bytes | None], older: dict):
+        self.learn, self.older = learn, older
+
+    def __missing__(self, piece: str) -> bytes | None:
+        ids = self[piece] = self.older.get(piece) or self.learn(piece)
+        return ids
+
+
 class Encoder:
     """Encodes texts, remembering the ids of words.
 
@@ -49,55 +65,44 @@ class Encoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         kind = repr(self.tokenizer.pre_tokenizer)
-        self.splits = self.tokenizer.normalizer is None and not any(re.search(r"\s", t) for t in self.special) and kind == (
+        plain = not any(t.isalpha() or re.search(r"\s", t) for t in self.special)  # no word holds a special token
+        self.splits = self.tokenizer.normalizer is None and plain and kind == (
             "ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)")
         self.whole = re.compile("|".join([r"\s{3}|\s{2}\Z", *map(re.escape, self.special)]))
         # The model knows bytes by visible characters: most stand for themselves, the rest follow in order.
         shown = sorted(map(ord, ByteLevel.alphabet()))
         hidden = [b for b in range(256) if b not in shown]
-        self.visible = {b: c for b, c in zip(hidden, (c for c in shown if c > 255))}
-        self.known: dict[str, bytes | None] = {"": b""}  #: None: other white space or a special token
-        self.words: dict[str, bytes] = {}
+        self.visible = "".join(map(chr, range(256))).translate(dict(zip(hidden, (c for c in shown if c > 255))))
+        self.known = Pieces(self._learn, {})
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, pieces: Iterable[str]) -> None:
-        """Encode new pieces word by word."""
-        known, words, tokenize = self.known, self.words, self.tokenizer.model.tokenize
-        if len(known) > REMEMBERED:
-            known.clear(), words.clear()
-            known[""] = b""
-        for piece in pieces:
-            if piece in known:
-                continue
-            if not (piece == "\n" or REGULAR(piece)) or any(map(piece.__contains__, self.special)):
-                known[piece] = None
-                continue
-            ids = b""
-            for word in (piece,) if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()) else SPLIT.findall(piece):
-                if word not in words:
-                    seen = word.encode().decode("latin-1").translate(self.visible)
-                    words[word] = array("I", [t.id for t in tokenize(seen)]).tobytes()
-                ids += words[word]
-            known[piece] = ids
+    def _learn(self, piece: str) -> bytes | None:
+        """The ids of a piece, word by word; None if it has other white space or a special token."""
+        if not piece.removeprefix(" ").isalpha() and piece != "\n":
+            if not piece:
+                return b""
+            if not REGULAR(piece) or any(map(piece.__contains__, self.special)):
+                return None
+            words = SPLIT.findall(piece)
+            if len(words) > 1:
+                return b"".join(map(self.known.__getitem__, words))
+        seen, _ = charmap_decode(piece.encode(), "strict", self.visible)
+        return array("I", [t.id for t in self.tokenize(seen)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian unsigned 32-bit integers."""
-        if not self.splits or "\0" in text:
+        if not self.splits or "\0" in text or "\n\n" in text and self.whole.search(text):
             return self._encode(text)
+        if len(self.known) > REMEMBERED:
+            self.known.older = {}
+            self.known = Pieces(self._learn, self.known)
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        if "\n\n" in text and self.whole.search(text):
-            return self._encode(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            self._learn(pieces)
-        except TypeError:
-            pass
         ids = list(map(self.known.__getitem__, pieces))
         if None in ids:
             if self.whole.search(text):
