@@ -83,7 +83,9 @@ def recurring_lines(docs: DataFrame, work: Workspace, min_docs: int = MIN_DOCS)
     placed = work.save(parsed.select("doc_id", "place", "leaf", "line").join(members, ["leaf", "line"], "left").select(
         "doc_id", "place", F.when(F.col("member"), F.col("leaf")).otherwise(F.col("line")).alias("template")), "placed")
     often = placed.select("template", "doc_id").distinct().groupBy("template").count().where(F.col("count") >= min_docs)
-    return placed.join(often.select("template"), "template", "left_semi").select("doc_id", "place")
+    # Stored, so that Spark knows its size: it is broadcast if small, and else a hot template is split between tasks.
+    often = work.save(often.select("template"), "often")
+    return placed.join(often, "template", "left_semi").select("doc_id", "place")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
