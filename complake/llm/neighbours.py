@@ -3,10 +3,11 @@
 The graph is built by NN-descent: the neighbours of a vector are likely to be neighbours
 of each other, so in each round all neighbours of every vector meet and keep whom they find
 near.  A search starts at a vector of the graph, looks at the neighbours of the best vectors
-seen so far, and goes on from the better ones.  Both are joins of short lists.
+seen so far, and goes on until it has visited all of these.  Both are joins of short lists.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,12 @@ DEGREE = 32
 OFFERS = 8
 #: Random groups in which vectors first meet, and their size.
 STARTS, START_SIZE = 4, 100
-ROUNDS = 8
-#: The last round is the one that changes less than this share of the graph.
-SETTLED = 0.02
+#: The graph has settled when a round changes less than this share of it.
+SETTLED = 0.002
 #: Vectors whose neighbours meet in one task step.
 TOGETHER = 2048
 #: A search keeps so many vectors, and in each step visits the neighbours of the best new ones.
-KEPT, VISITED, STEPS = 256, 32, 5
+KEPT, VISITED = 256, 64
 FOUND = "node long, other long, score float, fresh boolean"
 
 
@@ -108,10 +108,10 @@ def _nearest(rows: pd.DataFrame) -> pd.DataFrame:
 def build_graph(nodes: DataFrame, work: Workspace) -> DataFrame:
     """``node, other, score`` with up to ``DEGREE`` near neighbours of every node of ``nodes(node, embedding)``."""
     small = work.save(nodes.select("node", _bytes("embedding").alias("vec")), "small")
-    count = small.count()
-    parts, groups = -(-max(1, count) // TOGETHER), -(-max(1, count) // START_SIZE)
+    size = small.count()
+    parts, groups = -(-max(1, size) // TOGETHER), -(-max(1, size) // START_SIZE)
     graph = nodes.sparkSession.createDataFrame([], FOUND)
-    for turn in range(ROUNDS + 1):
+    for turn in count():
         if turn == 0:
             at = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(i)), F.lit(groups)) + i * groups for i in range(STARTS))))
             links = small.select(at.alias("host"), F.col("node").alias("member"), F.lit(True).alias("fresh"))
@@ -129,7 +129,7 @@ def build_graph(nodes: DataFrame, work: Workspace) -> DataFrame:
         offers = links.groupBy("bucket").cogroup(vectors.groupBy("place")).applyInPandas(_meet, FOUND)
         both = graph.withColumn("fresh", F.lit(False)).union(offers)
         graph = work.save(both.groupBy(_bucket(F.col("node"), parts)).applyInPandas(_nearest, FOUND), f"graph-{turn}")
-        if turn and graph.where("fresh").count() <= SETTLED * count * DEGREE:
+        if turn and graph.where("fresh").count() <= SETTLED * size * DEGREE:
             break
     return graph.select("node", "other", "score")
 
@@ -137,29 +137,31 @@ def build_graph(nodes: DataFrame, work: Workspace) -> DataFrame:
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, work: Workspace) -> DataFrame:
     """``query, node, score``: the nearest nodes that a greedy search finds from each ``query``, itself a node."""
     exact = work.save(nodes.select("node", _floats("embedding").alias("vec")), "exact")
-    own = exact.join(queries.select(F.col("query").alias("node")), "node", "left_semi").select(
-        F.col("node").alias("asker"), F.lit(None).cast("long").alias("node"), "vec")
     state = work.save(queries.select("query", F.col("query").alias("node"), F.lit(1.0).cast("float").alias("score"),
-                                     F.lit(False).alias("seen"), F.lit(True).alias("next")), "beam-0")
+                                     F.lit(False).alias("seen"), F.lit(True).alias("next"), F.lit(True).alias("open")), "beam-0")
 
     def advance(beam: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
         """Add what lies around the visited nodes, keep the best, and mark those to visit next."""
         x = np.frombuffer(b"".join(around["vec"]), dtype=np.float32).reshape(len(around), -1)
-        me = around["node"].isna().to_numpy()
-        new = pd.DataFrame({"query": around["asker"][~me], "node": around["node"][~me].astype("int64"),
-                            "score": x[~me] @ x[me][0], "seen": False, "next": False})
+        me = np.flatnonzero(around["node"] == around["asker"])[0]
+        # Row by row, a pair always has the same score: what was dropped once cannot come back.
+        new = pd.DataFrame({"query": around["asker"], "node": around["node"], "score": (x * x[me]).sum(axis=1),
+                            "seen": False, "next": False, "open": False})
         beam["seen"] |= beam["next"]
         rows = pd.concat([beam, new]).drop_duplicates("node").sort_values(["score", "node"], ascending=[False, True])[:KEPT]
         rows["next"] = ~rows["seen"] & ((~rows["seen"]).cumsum() <= VISITED)
+        rows["open"] = rows["next"].any()
         return rows
 
-    for step in range(1, STEPS + 1):
+    ended = state.where("not open")
+    for step in count(1):
         around = state.where("next").select("query", "node").join(graph.select("node", "other"), "node").select(
-            F.col("query").alias("asker"), F.col("other").alias("node")).distinct()
-        found = around.join(exact, "node").select("asker", "node", "vec").union(own)
-        state = work.save(state.groupBy("query").cogroup(found.groupBy("asker")).applyInPandas(
-            advance, "query long, node long, score float, seen boolean, next boolean"), f"beam-{step}")
-    return state.select("query", "node", "score")
+            F.col("query").alias("asker"), F.col("other").alias("node")).union(state.select("query", "query")).distinct()
+        found = around.join(exact, "node").select("asker", "node", "vec")
+        beams = work.save(state.groupBy("query").cogroup(found.groupBy("asker")).applyInPandas(advance, state.schema), f"beam-{step}")
+        ended, state = ended.union(beams.where("not open")), beams.where("open")
+        if state.isEmpty():
+            return ended.select("query", "node", "score")
 
 
 @F.pandas_udf(DoubleType())
