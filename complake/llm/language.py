@@ -143,18 +143,20 @@ def fit(examples: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of up to ``sample`` documents of each language.
 
     They are those with the smallest hashes of the text, so the sample is the same in every run.
-    The number of texts tells below which hash they lie, give or take, and only texts below it
-    are sorted, so what one task sorts does not grow with the input.  A language whose texts are mostly
-    copies of a few may give a smaller sample.
+    The number of different texts tells below which hash they lie, give or take, and only hashes
+    below it are sorted, so what one task sorts does not grow with the input.  A text counts once
+    for its language, however many copies there are.
     Trigrams are counted on the executors; one row of counts for each language comes back.
     """
-    named = examples.where("lang is not null and text is not null").select("lang", "text")
-    counts = named.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))  # one row per language, as in the model
-    share = F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5
-    low = named.join(F.broadcast(counts), "lang").where(share * F.col("texts") <= MARGIN * sample)
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = low.select(
-        "lang", "text", F.row_number().over(place).alias("place")).where(F.col("place") <= sample)
+    named = examples.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    different = named.select("lang", "hash").distinct()
+    counts = different.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))  # one row per language, as in the model
+    share = F.col("hash") / F.lit(2.0 ** 64) + 0.5
+    low = different.join(F.broadcast(counts), "lang").where(share * F.col("texts") <= MARGIN * sample)
+    place = Window.partitionBy("lang").orderBy("hash")
+    first = low.select("lang", "hash", F.row_number().over(place).alias("place")).where(F.col("place") <= sample)
+    chosen = named.join(F.broadcast(first.select("lang", "hash")), ["lang", "hash"]).groupBy("lang", "hash").agg(
+        F.min("text").alias("text"))
     size = 1 << TRIGRAM_BITS
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
