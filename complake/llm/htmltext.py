@@ -23,7 +23,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 #: Elements that never belong to an article's text.
 OUTSIDE = frozenset("head nav footer aside form button select dialog svg menu".split()) | RAW
-#: Words of a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Classes, ids and roles that mark menus, notices, adverts, comments and the like.
 MARKED = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies consent disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo "
@@ -39,30 +39,34 @@ CONTAINERS = frozenset("article section div table td ul ol dl blockquote body ht
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "outside")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "outside", "marked")
 
-    def __init__(self, tag: str, parent: "Element | None", outside: bool):
-        self.tag, self.parent, self.outside = tag, parent, outside
+    def __init__(self, tag: str, parent: "Element | None", outside: bool, marked: bool):
+        self.tag, self.parent, self.outside, self.marked = tag, parent, outside, marked
         self.parts: list[Element | str] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
 
 
-def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
+def _is_outside(tag: str, parent: Element) -> bool:
     if tag in OUTSIDE:
         return True
     if tag == "header":  # a page's header, but an article's heading
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
         return parent is None
+    return False
+
+
+def _is_marked(tag: str, attributes: str) -> bool:
     if tag in ("body", "html", "article", "main") or "=" not in attributes:
         return False
-    return any(w in MARKED for m in MARKS.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower()))
+    return any(w in MARKED for m in MARKS.finditer(attributes) for w in "".join(filter(None, m.groups())).lower().split())
 
 
 def parse(html: str) -> tuple[Element, list[Element]]:
     """The root and all elements in page order.  Missing end tags are filled in."""
-    root = here = Element("html", None, False)
+    root = here = Element("html", None, False, False)
     elements, done, end = [root], 0, len(html)
     position = 0
     while match := TAG.search(html, position):
@@ -91,7 +95,7 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             elif node.tag in CONTAINERS:
                 break
             node = node.parent
-        new = Element(tag, here, _is_outside(tag, match[3], here))
+        new = Element(tag, here, _is_outside(tag, here), _is_marked(tag, match[3]))
         here.parts.append(new)
         elements.append(new)
         if tag in RAW:
@@ -105,6 +109,9 @@ def parse(html: str) -> tuple[Element, list[Element]]:
 
 
 def _measure(elements: list[Element]) -> None:
+    for e in elements:
+        e.chars = e.link_chars = e.link_tags = 0
+        e.tags = 1
     for e in reversed(elements):  # children come after their parents
         if e.outside:
             continue
@@ -116,6 +123,16 @@ def _measure(elements: list[Element]) -> None:
                 setattr(e.parent, name, getattr(e.parent, name) + getattr(e, name))
 
 
+def _leave_out_marked(elements: list[Element]) -> None:
+    """Put marked elements outside, but none that holds most of the page's text apart from links."""
+    marked = [e for e in elements if e.marked and not e.outside]
+    if marked:
+        text = elements[0].chars - elements[0].link_chars
+        for e in marked:
+            e.outside = 2 * (e.chars - e.link_chars) <= text
+        _measure(elements)
+
+
 def density(e: Element, body: Element) -> float:
     """Characters for each tag, lowered by the share of links in the element and in the page."""
     if not e.chars or e.outside:
@@ -143,6 +160,7 @@ def main_text(html: str | None) -> str:
     """The article: its blocks in page order, separated by an empty line."""
     body, elements = parse(html or "")
     _measure(elements)
+    _leave_out_marked(elements)
     if not body.chars:
         return ""
     dense = {id(e): density(e, body) for e in elements}
