@@ -3,7 +3,8 @@
 The items are indexed by their word pairs with BM25 weights.  Every passage of every
 document queries the index.  The weights of an item add up to 1, so a score is the share
 of the item that the passage holds, and one threshold fits items of any length.  Found
-items are then checked word by word: both question and answer must be there.
+items are then checked word by word: both question and answer must be there, or most of
+the whole item.
 """
 
 import math
@@ -26,6 +27,8 @@ BLOCK = 32
 THRESHOLD = 0.5
 #: Least share of the word triples of the question, and of the answer's, found in the document.
 OVERLAP = 0.5
+#: With this share of the word triples of the whole item, its last sentence may be missing.
+WHOLE = 0.6
 #: Passages are at least this many words, and twice the longest item.
 PASSAGE = 128
 #: Characters of items indexed at once; more items are searched in further passes.
@@ -63,6 +66,7 @@ class ItemIndex:
         words = [WORD.findall(text.lower()) for _, text in items]
         self.ids = [i for i, _ in items]
         self.parts = [tuple(triples(WORD.findall(p.lower())) for p in split_item(text)) for _, text in items]
+        self.whole = [triples(x) for x in words]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for x in words for w in x}))}
         self.passage = max(PASSAGE, 2 * max(map(len, words), default=0))
         pairs = [Counter(self.pairs(np.array([self.vocabulary[w] for w in x], dtype=np.int64)).tolist()) for x in words]
@@ -148,11 +152,11 @@ class ItemIndex:
                     best[item] = score, int(k * step)
         if not best:
             return []
-        there, rows = triples(words), []
-        singles = {(w,) for w in words} | set(zip(words, words[1:]))
+        there, rows = triples(words) | {(w,) for w in words} | set(zip(words, words[1:])), []
         for item, (score, word) in sorted(best.items()):
-            shares = [len(p & (there | singles)) / len(p) if p else 1.0 for p in self.parts[item]]
-            if min(shares) >= OVERLAP:
+            shares = [len(p & there) / len(p) if p else 1.0 for p in self.parts[item]]
+            whole = self.whole[item]
+            if min(shares) >= OVERLAP or len(whole & there) >= WHOLE * len(whole):
                 rows.append({"item_id": self.ids[item], "score": score, "question": shares[0],
                              "answer": shares[1], "word": word})
         return rows
