@@ -31,13 +31,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group of near copies.
+    """Keep one document of each group of near copies: the one with the smallest ``doc_id``.
 
-    Of repeated rows with that ``doc_id`` one stays.  Rows without a ``doc_id`` go.
+    Among different texts with that ``doc_id`` a hash of the text decides.  Documents without
+    a ``doc_id`` come last in their group, and stay if they have no near copy.
     """
-    groups = simhash.near_duplicates(docs, width=3, radius=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    missing = F.col("doc_id").isNull()
+    key = F.struct(missing.alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text")).alias("row_key")
+    keyed = docs.select("*", key)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=3, radius=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

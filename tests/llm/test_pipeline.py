@@ -16,3 +16,13 @@ def test_every_stage_takes_what_its_predecessor_kept(spark, data_dir):
     _, write = corpus_pipeline.STAGES[-1]
     assert write(spark, docs, folder).count() == docs.count()
     assert write(spark, docs.where("false"), folder).count() == 0
+
+
+def test_only_near_copies_go_whatever_their_ids(spark):
+    # Made-up texts: unique ones without an id or under a shared id, and copies with and without an id.
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("kana", "lopo", "misi", "ruve", "tezu")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]), (8, texts[4])]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(zip(texts, (None, None, 7, 7, 8)))
