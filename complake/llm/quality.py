@@ -1,8 +1,9 @@
 """Quality scores of texts by their nearest labelled neighbours.
 
-A text is described by the triples of character classes in it.  A singular value decomposition of labelled texts gives a small latent space.  Every
-text is compared with all labelled ones there, and the labels of the nearest vote, weighted
-by their cosine.
+A text is described by its word parts (runs of three letters, weighted by TF-IDF) and by the
+triples of character classes in it, which tell how it is written.  A singular value decomposition
+of labelled texts gives a small latent space.  Every text is compared with all labelled ones
+there, and the labels of the nearest vote, weighted by their cosine.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complake.llm import codepoints as cp
+from complake.llm import language
 
 FEATURE_BITS = 11
+#: Word parts are hashed to so many bits.
+PART_BITS = 13
 DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Labelled documents to learn from, for each label.
@@ -33,8 +37,13 @@ def class_table() -> np.ndarray:
 
 
 def features(texts: list[str]) -> np.ndarray:
-    """One row for each text: the square roots of the shares of its triples."""
-    size, rows = 1 << FEATURE_BITS, []
+    """One row for each text: the square roots of the shares of its class triples, then of its word parts."""
+    size, parts, rows = 1 << FEATURE_BITS, 1 << PART_BITS, []
+
+    def shares(own: np.ndarray, hashed: np.ndarray, count: int, width: int) -> np.ndarray:
+        counts = np.bincount(own * width + hashed, minlength=count * width).reshape(-1, width)
+        return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True))).astype(np.float32)
+
     for low, high in cp.slices(texts):
         chars, begins = cp.joined(texts[low:high])
         kinds = class_table()[chars]
@@ -44,22 +53,32 @@ def features(texts: list[str]) -> np.ndarray:
         own = np.repeat(np.arange(high - low), np.diff(begins))[kept]
         k = kinds[kept]
         hashed = cp.trigram_hash(k, np.roll(k, -1), np.roll(k, -2), FEATURE_BITS)
-        counts = np.bincount(own * size + hashed, minlength=(high - low) * size).reshape(-1, size)
-        rows.append(np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True))).astype(np.float32))
-    return np.concatenate(rows) if rows else np.zeros((0, size), dtype=np.float32)
+        w = language.words(texts[low:high])
+        part = w.trigrams.astype(np.int64) >> (language.TRIGRAM_BITS - PART_BITS)
+        rows.append(np.hstack([shares(own, hashed, high - low, size),
+                               shares(np.repeat(w.text, w.letters), part, high - low, parts)]))
+    return np.concatenate(rows) if rows else np.zeros((0, size + parts), dtype=np.float32)
+
+
+def weighted(x: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Features with word parts weighted by their rarity; both kinds have the same length in all."""
+    parts = x[:, 1 << FEATURE_BITS:] * rarity
+    parts /= np.maximum(np.linalg.norm(parts, axis=1, keepdims=True), 1e-9)
+    return np.hstack([x[:, :1 << FEATURE_BITS], parts])
 
 
 @dataclass
 class Neighbours:
     """Labelled texts in latent space."""
 
+    rarity: np.ndarray    #: inverse document frequency of each word part
     centre: np.ndarray
     axes: np.ndarray      #: feature x dimension
     vectors: np.ndarray   #: unit vectors of the labelled texts
     labels: np.ndarray
 
     def latent(self, x: np.ndarray) -> np.ndarray:
-        y = (x - self.centre) @ self.axes
+        y = (weighted(x, self.rarity) - self.centre) @ self.axes
         return y / np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-9)
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -99,12 +118,22 @@ def fit(examples: DataFrame, sample: int = SAMPLE) -> Neighbours:
         chosen = columns.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(sample)
         found += chosen.mapInPandas(describe, "label int, x binary").collect()
     if not found:
-        return Neighbours(*(np.zeros((0, 0), np.float32) for _ in range(3)), np.zeros(0))
+        return Neighbours(*(np.zeros((0, 0), np.float32) for _ in range(4)), np.zeros(0))
     x = np.stack([np.frombuffer(r.x, dtype=np.float16) for r in found]).astype(np.float32)
-    centre = x.mean(axis=0)
+    return learn(x, np.array([r.label for r in found], dtype=np.float32))
+
+
+def learn(x: np.ndarray, labels: np.ndarray) -> Neighbours:
+    """The latent space of labelled texts with features ``x``."""
+    rarity = np.log((1 + len(x)) / (1 + (x[:, 1 << FEATURE_BITS:] > 0).sum(axis=0))).astype(np.float32) + 1
+    y = weighted(x, rarity)
+    centre = y.mean(axis=0)
+    y -= centre
     # The right singular vectors, from the much smaller product of the matrix with itself.
-    _, axes = np.linalg.eigh((x - centre).T @ (x - centre))
-    model = Neighbours(centre, axes[:, ::-1][:, :DIMENSIONS].copy(), x, np.array([r.label for r in found], dtype=np.float32))
+    squares, left = np.linalg.eigh(y @ y.T)
+    best = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:DIMENSIONS]
+    axes = y.T @ (left[:, best] / np.sqrt(squares[best]))
+    model = Neighbours(rarity, centre, axes, np.zeros((0, 0), np.float32), labels)
     model.vectors = model.latent(x)
     return model
 
