@@ -21,6 +21,8 @@ from complake.llm import language
 FEATURE_BITS = 11
 #: Word parts are hashed to so many bits.
 PART_BITS = 13
+#: Length of the word parts of a text in all, where its class triples have length 1.
+PART_WEIGHT = 0.5
 DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Labelled documents to learn from, for each label.
@@ -61,9 +63,9 @@ def features(texts: list[str]) -> np.ndarray:
 
 
 def weighted(x: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Features with word parts weighted by their rarity; both kinds have the same length in all."""
+    """Features with word parts weighted by their rarity."""
     parts = x[:, 1 << FEATURE_BITS:] * rarity
-    parts /= np.maximum(np.linalg.norm(parts, axis=1, keepdims=True), 1e-9)
+    parts *= PART_WEIGHT / np.maximum(np.linalg.norm(parts, axis=1, keepdims=True), 1e-9)
     return np.hstack([x[:, :1 << FEATURE_BITS], parts])
 
 
