@@ -123,13 +123,25 @@ def _measure(elements: list[Element]) -> None:
                 setattr(e.parent, name, getattr(e.parent, name) + getattr(e, name))
 
 
+def _within(e: Element | None, other: Element) -> bool:
+    while e and e is not other:
+        e = e.parent
+    return e is not None
+
+
 def _leave_out_marked(elements: list[Element]) -> None:
-    """Put marked elements outside, but none that holds most of the page's text apart from links."""
+    """Put marked elements outside.
+
+    One that holds most of the page's text apart from links stays, unless an article stands
+    beside it: an advert may be longer than a short article.
+    """
     marked = [e for e in elements if e.marked and not e.outside]
     if marked:
         text = elements[0].chars - elements[0].link_chars
+        articles = [a for a in elements if a.tag in ("article", "main") and a.chars and not a.outside]
         for e in marked:
-            e.outside = 2 * (e.chars - e.link_chars) <= text
+            e.outside = 2 * (e.chars - e.link_chars) <= text or any(
+                not _within(a, e) and not _within(e, a) for a in articles)
         _measure(elements)
 
 
