@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complake.llm import (
-    decontaminate, htmltext, language, linetemplates, mixing, neighbours, quality, secretscan, simhash, tokens,
+    decontaminate, htmltext, language, linetemplates, mixing, neighbours, periodicity, quality, secretscan, simhash,
+    similarity, tokens, whitening,
 )
 from complake.llm.storage import Workspace
 
@@ -100,3 +101,31 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_wording(docs: DataFrame) -> DataFrame:
+    """The stretches of every document that repeat themselves at once: their number, the longest, and digests.
+
+    Of equally long ones the first counts, then the one with the smaller period.
+    """
+    found = docs.select("doc_id", periodicity.repeats_of(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened parts of every embedding; deviations too large for a long are null."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that share most of its wording."""
+    return similarity.similar_documents(_table(spark, folder, "documents"))
