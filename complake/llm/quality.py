@@ -27,6 +27,8 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Labelled documents to learn from, for each label.
 SAMPLE = 1500
+#: Features whose columns are multiplied at once; a power of two.
+COLUMNS = 1 << 9
 
 
 @cache
@@ -62,6 +64,13 @@ def features(texts: list[str]) -> np.ndarray:
     return np.concatenate(rows) if rows else np.zeros((0, size + parts), dtype=np.float32)
 
 
+def entries(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text the features it has, and their values."""
+    rows = features(texts)
+    places = [np.flatnonzero(r).astype(np.uint16) for r in rows]
+    return [(p, r[p]) for r, p in zip(rows, places)]
+
+
 def weighted(x: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Features with word parts weighted by their rarity."""
     parts = x[:, 1 << FEATURE_BITS:] * rarity
@@ -111,33 +120,55 @@ def fit(examples: DataFrame, sample: int = SAMPLE) -> Neighbours:
     """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = features([t or "" for t in batch["text"]])
-            yield pd.DataFrame({"label": batch["label"], "x": [r.astype(np.float16).tobytes() for r in rows]})
+            own = entries([t or "" for t in batch["text"]])
+            yield pd.DataFrame({"label": batch["label"], "places": [p.tobytes() for p, _ in own], "shares": [v.tobytes() for _, v in own]})
 
     columns = examples.select("text", F.col("label").cast("int").alias("label"))
     found = []
     for label in (0, 1):
         chosen = columns.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(sample)
-        found += chosen.mapInPandas(describe, "label int, x binary").collect()
+        found += chosen.mapInPandas(describe, "label int, places binary, shares binary").collect()
     if not found:
         return Neighbours(*(np.zeros((0, 0), np.float32) for _ in range(4)), np.zeros(0))
-    x = np.stack([np.frombuffer(r.x, dtype=np.float16) for r in found]).astype(np.float32)
-    return learn(x, np.array([r.label for r in found], dtype=np.float32))
+    return learn([(np.frombuffer(r.places, dtype=np.uint16), np.frombuffer(r.shares, dtype=np.float32)) for r in found],
+                 np.array([r.label for r in found], dtype=np.float32))
 
 
-def learn(x: np.ndarray, labels: np.ndarray) -> Neighbours:
-    """The latent space of labelled texts with features ``x``."""
-    rarity = np.log((1 + len(x)) / (1 + (x[:, 1 << FEATURE_BITS:] > 0).sum(axis=0))).astype(np.float32) + 1
-    y = weighted(x, rarity)
-    centre = y.mean(axis=0)
-    y -= centre
+def learn(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Neighbours:
+    """The latent space of labelled texts, each given as the features it has and their values.
+
+    Only a few columns of the whole matrix exist at a time, so memory grows with the square of the
+    number of texts and not with the number of features.
+    """
+    classes, width = 1 << FEATURE_BITS, (1 << FEATURE_BITS) + (1 << PART_BITS)
+    row = np.repeat(np.arange(len(texts)), [len(p) for p, _ in texts])
+    column, value = (np.concatenate(c) for c in zip(*texts))
+    order = np.argsort(column, kind="stable")
+    row, column, value = row[order], column[order].astype(np.int64), value[order].astype(np.float64)
+    rarity = (np.log((1 + len(texts)) / (1 + np.bincount(column, minlength=width)[classes:])) + 1).astype(np.float32)
+    parts = slice(np.searchsorted(column, classes), None)
+    value[parts] *= rarity[column[parts] - classes]
+    length = np.sqrt(np.bincount(row[parts], value[parts] ** 2, minlength=len(texts)))
+    value[parts] *= (PART_WEIGHT / np.maximum(length, 1e-9))[row[parts]]
+    centre = (np.bincount(column, value, minlength=width) / len(texts)).astype(np.float32)
+
+    def blocks() -> Iterator[tuple[slice, np.ndarray]]:
+        for low in range(0, width, COLUMNS):
+            own = slice(*np.searchsorted(column, (low, low + COLUMNS)))
+            y = np.zeros((len(texts), COLUMNS), dtype=np.float32)
+            y[row[own], column[own] - low] = value[own]
+            yield slice(low, low + COLUMNS), y - centre[low:low + COLUMNS]
+
+    product = np.zeros((len(texts), len(texts)), dtype=np.float32)
+    for _, y in blocks():
+        product += y @ y.T
     # The right singular vectors, from the much smaller product of the matrix with itself.
-    squares, left = np.linalg.eigh(y @ y.T)
+    squares, left = np.linalg.eigh(product)
     best = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:DIMENSIONS]
-    axes = y.T @ (left[:, best] / np.sqrt(squares[best]))
-    model = Neighbours(rarity, centre, axes, np.zeros((0, 0), np.float32), labels)
-    model.vectors = model.latent(x)
-    return model
+    left = left[:, best] / np.sqrt(squares[best])
+    axes = np.concatenate([y.T @ left for _, y in blocks()])
+    vectors = sum(y @ axes[own] for own, y in blocks())
+    return Neighbours(rarity, centre, axes, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), labels)
 
 
 def quality_of(model: Neighbours, text: Column) -> Column:
