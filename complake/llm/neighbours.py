@@ -2,7 +2,8 @@
 
 The graph is built by NN-descent: the neighbours of a vector are likely to be neighbours
 of each other, so in each round all neighbours of every vector meet and keep whom they find
-near.  A search starts at a vector of the graph, looks at the neighbours of the best vectors
+near.  Vectors first meet in small groups that lie on the same side of random planes.  The hosts of
+one such group stay together later on, as they share many neighbours.  A search starts at a vector of the graph, looks at the neighbours of the best vectors
 seen so far, and goes on until it has visited all of these.  Both are joins of short lists.
 """
 
@@ -21,14 +22,14 @@ from complake.llm.storage import Workspace
 DEGREE = 32
 #: Of the vectors that it meets at one place, a vector keeps so many.
 OFFERS = 8
-#: Random groups in which vectors first meet, and their size.
+#: Divisions into groups in which vectors first meet, and the size of a group.
 STARTS, START_SIZE = 4, 100
 #: The graph has settled when a round changes less than this share of it.
-SETTLED = 0.002
-#: Vectors whose neighbours meet in one task step.
+SETTLED = 0.01
+#: Vectors whose lists of neighbours are merged in one task step.
 TOGETHER = 2048
 #: A search keeps so many vectors, and in each step visits the neighbours of the best new ones.
-KEPT, VISITED = 256, 64
+KEPT, VISITED = 256, 128
 FOUND = "node long, other long, score float, fresh boolean"
 
 
@@ -39,14 +40,14 @@ def _bucket(node: Column, parts: int) -> Column:
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows of ``vec_id, embedding`` that have a direction: not null or zero, and all parts finite.
 
-    Of several lengths only the most common one takes part.
+    Shorter vectors are filled with zeros, which changes no cosine.
     """
     x = F.col("embedding")
     rows = vectors.select("vec_id", x.cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull() & F.exists(x, lambda v: v != 0)
         & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
-    most = rows.groupBy(F.size(x).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size(x) == (most.n if most else 0))
+    longest = rows.agg(F.max(F.size(x))).first()[0] or 0
+    return rows.select("vec_id", F.concat(x, F.array_repeat(F.lit(0.0), longest - F.size(x))).alias("embedding"))
 
 
 def _unit(batches: Iterator[pd.Series], kind: str) -> Iterator[pd.Series]:
@@ -105,28 +106,54 @@ def _nearest(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[np.arange(len(node)) - np.searchsorted(node, node) < DEGREE]
 
 
+def first_groups(small: DataFrame, size: int) -> DataFrame:
+    """``node, start, group``: ``STARTS`` divisions of all nodes into groups of vectors near each other.
+
+    A group holds about ``START_SIZE`` vectors on the same side of random planes.  Where more lie there, they are
+    cut by a hash.
+    """
+    planes = max(1, (size // START_SIZE).bit_length())
+
+    @F.pandas_udf("array<long>")
+    def sides(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            x = np.frombuffer(b"".join(batch), dtype=np.int8).reshape(len(batch), -1).astype(np.float32)
+            normals = np.random.default_rng(11).normal(size=(x.shape[1] if len(x) else 0, STARTS * planes)).astype(np.float32)
+            above = (x @ normals > 0).reshape(len(x), STARTS, planes)
+            yield pd.Series(list(above @ (1 << np.arange(planes))))
+
+    at = small.select("node", F.posexplode(sides("vec")).alias("start", "side"))
+    cuts = at.groupBy("start", "side").agg(F.ceil(F.count("*") / START_SIZE).alias("cuts"))
+    return at.join(cuts, ["start", "side"]).select(
+        "node", "start", F.xxhash64("start", "side", F.pmod(F.xxhash64("node"), "cuts")).alias("group"))
+
+
 def build_graph(nodes: DataFrame, work: Workspace) -> DataFrame:
     """``node, other, score`` with up to ``DEGREE`` near neighbours of every node of ``nodes(node, embedding)``."""
     small = work.save(nodes.select("node", _bytes("embedding").alias("vec")), "small")
     size = small.count()
-    parts, groups = -(-max(1, size) // TOGETHER), -(-max(1, size) // START_SIZE)
+    parts = -(-max(1, size) // TOGETHER)
+    groups = work.save(first_groups(small, size), "groups")
+    home = groups.where("start = 0").select(F.col("node").alias("host"), F.col("group").alias("home"))
     graph = nodes.sparkSession.createDataFrame([], FOUND)
     for turn in count():
         if turn == 0:
-            at = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(i)), F.lit(groups)) + i * groups for i in range(STARTS))))
-            links = small.select(at.alias("host"), F.col("node").alias("member"), F.lit(True).alias("fresh"))
+            links = groups.select(F.col("group").alias("home"), F.col("group").alias("host"), F.col("node").alias("member"),
+                                  F.lit(True).alias("fresh"))
         else:
             # A popular vector has many that name it; it meets a random share of them in each round.
             some = Window.partitionBy("other").orderBy(F.xxhash64("node", F.lit(turn)))
             back = graph.withColumn("place", F.row_number().over(some)).where(F.col("place") <= DEGREE // 2)
             links = graph.select(F.col("node").alias("host"), F.col("other").alias("member"), "fresh").union(
                 back.select("other", "node", "fresh"))
-        links = links.select(_bucket(F.col("host"), parts), "host", "member", "fresh")
+            # Where nobody is new, all have met before.
+            awake = links.where("fresh").select("host").distinct()
+            links = links.join(home.join(awake, "host", "left_semi"), "host").select("home", "host", "member", "fresh")
         worst = graph.groupBy("node").agg(F.when(F.count("other") >= DEGREE, F.min("score")).alias("worst"))
         state = small.join(worst, "node", "left").select(
             F.col("node").alias("who"), "vec", F.coalesce("worst", F.lit(-1.5)).cast("float").alias("worst"))
-        vectors = links.select(F.col("bucket").alias("place"), F.col("member").alias("who")).distinct().join(state, "who")
-        offers = links.groupBy("bucket").cogroup(vectors.groupBy("place")).applyInPandas(_meet, FOUND)
+        vectors = links.select(F.col("home").alias("place"), F.col("member").alias("who")).distinct().join(state, "who")
+        offers = links.groupBy("home").cogroup(vectors.groupBy("place")).applyInPandas(_meet, FOUND)
         both = graph.withColumn("fresh", F.lit(False)).union(offers)
         graph = work.save(both.groupBy(_bucket(F.col("node"), parts)).applyInPandas(_nearest, FOUND), f"graph-{turn}")
         if turn and graph.where("fresh").count() <= SETTLED * size * DEGREE:
@@ -190,8 +217,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     asked = work.save(rows.where(is_query).join(nodes, "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")), "asked")
     graph = build_graph(nodes, work)
     near = search(graph, nodes, asked.select("query").distinct(), work)
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 4 * k)
     ends = near.join(nodes, "node").select("query", "ids", F.col("embedding").alias("there")).join(
         nodes.select(F.col("node").alias("query"), F.col("embedding").alias("here")), "query")
     scored = ends.select("query", cosine("here", "there").alias("score"), F.explode("ids").alias("vec_id"))
