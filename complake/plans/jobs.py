@@ -14,7 +14,9 @@ pruned Parquet instead of repeating the deduplication shuffle.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complake.operators import approx, cleaning, history, metrics, quality, search, video, warehouse
+from complake.operators import (
+    approx, campaigns, cleaning, history, metrics, places, quality, search, surges, video, volume, warehouse,
+)
 from complake.plans import incremental, lake
 from complake.schemas import TABLE_SCHEMAS
 from complake.session import remove_run_folder, run_folder
@@ -516,3 +518,63 @@ def videos_from_search_responses(spark: SparkSession, tables: str) -> DataFrame:
     root = run_folder(spark, "videos_from_search_responses")
     lake.land_search_items(spark, read_table(spark, tables, "search_pages"), f"{root}/bronze")
     return lake.videos_from_bronze(spark, f"{root}/bronze", f"{root}/videos")
+
+
+# ---------------------------------------------------------------- patterns in time and place
+
+
+def robocall_campaigns(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of complaints about one caller number without two days of silence."""
+    return campaigns.robocall_campaigns(_feed(spark, tables))
+
+
+def callers_in_any_span(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct callers over every 28 days, answered from stored daily summaries."""
+    path = f"{run_folder(spark, 'callers_in_any_span')}/daily"
+    approx.daily_caller_summaries(_feed(spark, tables)).write.parquet(path)
+    return approx.callers_in_spans(spark.read.schema("day date, callers binary").parquet(path))
+
+
+def unusual_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a state's complaint volume was far from that of the four weeks before."""
+    return volume.unusual_days(_silver(spark, tables))
+
+
+def complaint_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily complaints of each state for the next four weeks, with a test on the last four."""
+    return volume.complaint_forecast(_silver(spark, tables))
+
+
+def repair_missing_places(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned complaints with missing states and cities filled by postal code."""
+    path = f"{run_folder(spark, 'repair_missing_places')}/cleaned"
+    cleaned = places.clean_without_state(_feed(spark, tables))
+    cleaned.write.parquet(path)
+    return places.repair_missing_places(spark.read.schema(cleaned.schema).parquet(path))
+
+
+def city_name_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Rare city names that are one letter away from a common one in the same state."""
+    return places.city_name_corrections(_silver(spark, tables))
+
+
+def complaint_surge_areas(spark: SparkSession, tables: str) -> DataFrame:
+    """Likely outages: surges joined across neighbouring areas and consecutive days.
+
+    The surges and each pass of joining them are stored, so that later passes repeat no earlier work.
+    """
+    folder = run_folder(spark, "complaint_surge_areas")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    spots = stored(surges.surges(_silver(spark, tables)), "surges")
+    links = stored(surges.neighbours(spots), "links")
+    labels, turn, changed = spots.select("spot", F.col("spot").alias("first")), 0, True
+    while changed:
+        turn += 1
+        further = stored(surges.shorten(labels, links), f"labels-{turn}")
+        changed = not further.join(labels, ["spot", "first"], "left_anti").isEmpty()
+        labels = further
+    return surges.events(labels.join(spots, "spot"))

@@ -7,7 +7,9 @@ result is an estimate, or is defined by a run over a remote service, have
 no entry; their tests check bounds and round trips instead.
 """
 
-from complake.operators import approx, cleaning, history, metrics, quality, search, video, warehouse
+from complake.operators import (
+    approx, campaigns, cleaning, history, metrics, places, quality, search, surges, video, volume, warehouse,
+)
 from complake.plans import lake
 
 ORACLE_SQL: dict[str, str] = {
@@ -55,6 +57,11 @@ ORACLE_SQL: dict[str, str] = {
     "recent_videos": metrics.RECENT_VIDEOS_SQL,
     "complaints_vs_videos_monthly": metrics.COMPLAINTS_VS_VIDEOS_MONTHLY_SQL,
     "top_callers": approx.TOP_CALLERS_SQL,
+    "robocall_campaigns": campaigns.ROBOCALL_CAMPAIGNS_SQL,
+    "unusual_days": volume.UNUSUAL_DAYS_SQL,
+    "complaint_surge_areas": surges.COMPLAINT_SURGE_AREAS_SQL,
+    "repair_missing_places": places.REPAIR_MISSING_PLACES_SQL,
+    "city_name_corrections": places.CITY_NAME_CORRECTIONS_SQL,
     "video_term_overlap": video.VIDEO_TERM_OVERLAP_SQL,
     "term_coverage": video.TERM_COVERAGE_SQL,
     "search_fetch_stats": video.SEARCH_FETCH_STATS_SQL,
