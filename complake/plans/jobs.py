@@ -18,10 +18,13 @@ from complake.operators import (
     approx, campaigns, cleaning, history, metrics, places, quality, search, surges, video, volume, warehouse,
 )
 from complake.plans import incremental, lake
-from complake.schemas import TABLE_SCHEMAS
+from complake.schemas import COMPLAINT_FEED, COMPLAINT_RECORD, TABLE_SCHEMAS
 from complake.session import remove_run_folder, run_folder
+from complake.sources import feed as feeds
 from complake.sources import read_table
-from complake.sources.tables import read_gold, read_optional, table_path
+from complake.sources import search as video_search
+from complake.sources.tables import read_gold, read_optional, stream_table, table_path
+from complake.streaming import landing
 
 # States the drill-down shows when none are chosen.
 DEFAULT_DRILLDOWN_STATES = ["CA", "TX"]
@@ -578,3 +581,55 @@ def complaint_surge_areas(spark: SparkSession, tables: str) -> DataFrame:
         changed = not further.join(labels, ["spot", "first"], "left_anti").isEmpty()
         labels = further
     return surges.events(labels.join(spots, "spot"))
+
+
+# ---------------------------------------------------------------- landing
+
+
+def _land(spark: SparkSession, tables: str, root: str) -> str:
+    """Land the complaint feed as JSON files; returns their folder."""
+    feeds.land_table(_feed(spark, tables), f"{root}/bronze", f"{root}/numbered", COMPLAINT_RECORD)
+    return f"{root}/bronze"
+
+
+def land_complaint_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The complaint feed landed as JSON files, each record with its run and the offset of its page."""
+    bronze = _land(spark, tables, run_folder(spark, "land_complaint_feed"))
+    landed = read_optional(spark, bronze, feeds.landed_schema(COMPLAINT_RECORD), "json")
+    return landed.select(*COMPLAINT_RECORD.fieldNames(), "run_id", "page_offset")
+
+
+def silver_from_landed_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned complaint table built from landed JSON files alone."""
+    root = run_folder(spark, "silver_from_landed_files")
+    return lake.silver_from_bronze(spark, _land(spark, tables, root), f"{root}/silver")
+
+
+def feed_end_offset(spark: SparkSession, tables: str) -> DataFrame:
+    """How many records and pages the complaint feed has, found by asking for single offsets."""
+    numbered = feeds.number_records(_feed(spark, tables), f"{run_folder(spark, 'feed_end_offset')}/numbered")
+    end = feeds.probe_end(lambda offset: not numbered.where(F.col("position") == offset).isEmpty())
+    return feeds.page_plan(spark, 0, end).agg(
+        F.coalesce(F.sum("limit"), F.lit(0)).cast("bigint").alias("records"), F.count(F.lit(1)).alias("pages"))
+
+
+def resume_complaint_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """The complaint feed landed as a stream that can stop and go on at any time."""
+    root = run_folder(spark, "resume_complaint_ingest")
+    records = stream_table(spark, tables, "complaint_feed")
+    feeds.start_resumable_landing(spark, records, f"{root}/bronze", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(COMPLAINT_FEED).json(f"{root}/bronze")
+
+
+def streaming_late_counts_by_landing_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Running counts of landed records, complaints and late ones for each landing day."""
+    root = run_folder(spark, "streaming_late_counts")
+    records = stream_table(spark, tables, "complaint_feed")
+    landing.start_late_counts(records, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return landing.late_counts(spark, f"{root}/counts")
+
+
+def crawl_video_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The response pages of every active search term, following the token in each page to the next."""
+    terms = read_table(spark, tables, "search_terms").where(F.col("active"))
+    return video_search.follow_recorded_pages(terms, read_table(spark, tables, "search_pages"))

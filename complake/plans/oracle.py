@@ -11,6 +11,8 @@ from complake.operators import (
     approx, campaigns, cleaning, history, metrics, places, quality, search, surges, video, volume, warehouse,
 )
 from complake.plans import lake
+from complake.sources import feed
+from complake.streaming import landing
 
 ORACLE_SQL: dict[str, str] = {
     "filter_required": cleaning.FILTER_REQUIRED_SQL,
@@ -82,6 +84,10 @@ ORACLE_SQL: dict[str, str] = {
     "complaint_star_schema": lake.COMPLAINT_STAR_SCHEMA_SQL,
     "gold_video_kpis": lake.GOLD_VIDEO_KPIS_SQL,
     "video_star_schema": lake.VIDEO_STAR_SCHEMA_SQL,
+    "silver_from_landed_files": cleaning.SILVER_COMPLAINTS_SQL,
+    "feed_end_offset": feed.FEED_END_SQL,
+    "resume_complaint_ingest": feed.RESUMED_LANDING_SQL,
+    "streaming_late_counts_by_landing_day": landing.LATE_COUNTS_SQL,
     "refresh_lake": lake.REFRESH_LAKE_SQL,
     "kpi_reconciliation": lake.KPI_RECONCILIATION_SQL,
 }

@@ -90,3 +90,26 @@ def crawl_terms(terms: DataFrame, transport: SearchTransport, retry: Retry = Ret
 
     spread = terms.select("term", "region_code", "language", "max_results", "max_pages").repartition("term")
     return spread.mapInPandas(crawl, CRAWL_SCHEMA).withColumn("page_no", F.col("page_no").cast("int"))
+
+
+def follow_recorded_pages(terms: DataFrame, responses: DataFrame) -> DataFrame:
+    """The crawl of :func:`crawl_terms` over responses that are already in a table.
+
+    Every page slot of a term takes the latest successful response to its token, and the next slot the token in
+    it.  A slot without one gives a row without a body, and the next slot asks again.
+    """
+    items, token = F.get_json_object("body", "$.items"), F.get_json_object("body", "$.nextPageToken")
+    known = responses.where((F.col("http_status") == 200) & items.startswith("[")).groupBy(
+        F.col("search_term").alias("term"), F.coalesce("page_token", F.lit("")).alias("asked")
+    ).agg(F.max_by("body", "fetch_id").alias("body"))
+    slot = terms.select("term", "max_pages", F.lit("").alias("asked"))
+    pages = None
+    for page_no in range(1, (terms.agg(F.max("max_pages")).first()[0] or 0) + 1):
+        found = slot.where(F.col("max_pages") >= page_no).join(known, ["term", "asked"], "left")
+        own = found.select(
+            F.col("term").alias("search_term"), F.lit(page_no).alias("page_no"), F.nullif("asked", F.lit("")).alias("page_token"),
+            F.col("body").isNotNull().alias("ok"), "body")
+        pages = own if pages is None else pages.unionByName(own)
+        following = F.when(F.col("body").isNull(), F.col("asked")).otherwise(token)
+        slot = found.select("term", "max_pages", following.alias("asked")).where("asked IS NOT NULL")
+    return pages if pages is not None else terms.sparkSession.createDataFrame([], CRAWL_SCHEMA)

@@ -36,17 +36,6 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise
 
 
-def _json_files(spark: SparkSession, path: str) -> dict[bool, list[str]]:
-    """The JSON files under ``path`` by whether they hold an array, told by a line that opens one."""
-    lines = spark.read.option("pathGlobFilter", "*.json").text(path)
-    opens = F.max(F.ltrim("value").startswith("["))
-    files: dict[bool, list[str]] = {True: [], False: []}
-    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    for row in lines.groupBy(name.alias("file")).agg(opens.alias("array")).collect():  # one row per file
-        files[row["array"]].append(row["file"])
-    return files
-
-
 def read_bronze_json(
     spark: SparkSession, path: str, schema: T.StructType, layout: str = "lines"
 ) -> DataFrame:
@@ -57,20 +46,29 @@ def read_bronze_json(
     may hold both, which costs one more scan of the text.  Reads fail fast:
     a truncated file must not silently turn into a corrupt row.
     """
-    if layout not in ("lines", "array", "any"):
-        raise ValueError(f"unknown JSON layout {layout!r}")
-
-    def read(where: str | list[str], array: bool) -> DataFrame:
-        reader = spark.read.schema(schema).option("mode", "FAILFAST").option("pathGlobFilter", "*.json")
-        return reader.option("multiLine", array).json(where).select(*schema.fieldNames())
-
+    names = schema.fieldNames()
+    reader = spark.read.option("mode", "FAILFAST").option("pathGlobFilter", "*.json")
+    if layout in ("lines", "array"):
+        return reader.schema(schema).option("multiLine", layout == "array").json(path).select(*names)
     if layout != "any":
-        return read(path, layout == "array")
-    files = _json_files(spark, path)
-    if not files[True]:
-        return read(path, False)
-    arrays = read(files[True], True)
-    return arrays.unionByName(read(files[False], False)) if files[False] else arrays
+        raise ValueError(f"unknown JSON layout {layout!r}")
+    # Files meet their layout by name in a join, so their number matters to no single machine.
+    file = F.col("_metadata.file_path").alias("_file")
+    lines = reader.text(path).select(F.trim("value").alias("_line"), file)
+    arrays = lines.where(F.col("_line").startswith("[")).select("_file").distinct()
+    records = F.from_json("_line", schema, {"mode": "FAILFAST"}).alias("_record")
+    by_line = lines.where("_line <> ''").join(arrays, "_file", "left_anti").select(records).select(
+        *(F.col("_record")[n].alias(n) for n in names))
+    # Of a file with one record a line this reads only the first, which the join then leaves out.
+    by_array = reader.schema(schema).option("multiLine", True).json(path).select(*names, file).join(arrays, "_file", "left_semi")
+    return by_line.unionByName(by_array.select(*names))
+
+
+def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = 100) -> DataFrame:
+    """A landed table as a stream: what is there, then what is added to it, some files in each micro-batch."""
+    path = table_path(tables, name)
+    # A pattern, because a stream takes no path of a single file otherwise.
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class MissingTableError(RuntimeError):

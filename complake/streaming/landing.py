@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from complake.functions import landing_time, utc_date
-from complake.operators.quality import first_arrivals, is_late
+from complake.functions.landing import landing_time_sql
+from complake.operators.quality import LATE_ARRIVALS_SQL, first_arrivals, is_late
 from complake.sources.tables import read_optional
 
 _TIMES = "id string, created_ts timestamp, first_landed_at timestamp, epoch long"
@@ -62,3 +63,16 @@ def start_late_counts(landed: DataFrame, path: str, checkpoint: str, days: int =
         batch.unpersist()
 
     return landed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+# ---------------------------------------------------------------- result SQL (DuckDB)
+
+LATE_COUNTS_SQL = f"""
+WITH landed AS (SELECT id, CAST({landing_time_sql('batch_file')} AS DATE) AS day FROM complaint_feed),
+late AS ({LATE_ARRIVALS_SQL}),
+firsts AS (SELECT id, min(day) AS day FROM landed WHERE id IS NOT NULL GROUP BY id)
+SELECT day AS landing_day, count(*) AS records,
+  (SELECT count(*) FROM firsts f WHERE f.day IS NOT DISTINCT FROM l.day) AS complaints,
+  (SELECT count(*) FROM late WHERE CAST(first_landed_at AS DATE) = l.day) AS late_complaints
+FROM landed l GROUP BY day
+"""

@@ -162,3 +162,46 @@ def test_failed_landing_keeps_its_blocks_and_goes_on(spark, scratch):
     land()
     rows = feed.read_landed(spark, f"{scratch}/bronze", RECORD)
     assert sorted(r["n"] for r in rows.collect()) == list(range(20_000))
+
+
+def test_a_landing_writes_one_file_for_each_task(spark, scratch):
+    _, landed = feed.land_feed(spark, ListFeed(100_000), f"{scratch}/bronze", RECORD, "run", retry=NO_PAUSE)
+    files = [f for _, _, names in os.walk(f"{scratch}/bronze") for f in names if f.endswith(".json")]
+    assert landed == 100_000 and len(files) == spark.sparkContext.defaultParallelism
+    assert os.listdir(f"{scratch}/bronze/run_id=run") == ["first_offset=0"]
+
+
+def test_records_carry_the_offset_of_their_own_request(spark, scratch):
+    feed.land_feed(spark, ShortFeed(2500), f"{scratch}/bronze", RECORD, retry=NO_PAUSE)
+    for r in feed.read_landed(spark, f"{scratch}/bronze", RECORD).collect():
+        assert r.page_offset == r.n // 1000 * 1000 + r.n % 1000 // 400 * 400
+
+
+def test_a_table_lands_in_the_order_of_its_files(spark, scratch):
+    # Made-up records from three files, two of them repeated, in mixed order.
+    rows = [(str(i % 900), i, f"batch_20240101_000000_offset_{i % 3 * 1000}.json") for i in range(2500)]
+    table = spark.createDataFrame(rows, "id string, n long, batch_file string").repartition(7)
+    numbered = feed.number_records(table, f"{scratch}/numbered")
+    places = {r.position: r.batch_file for r in numbered.collect()}
+    assert sorted(places) == list(range(2500)) and [places[i] for i in range(2500)] == sorted(places.values())
+    for run in ("a", "b"):
+        assert feed.land_table(table, f"{scratch}/bronze", f"{scratch}/{run}", RECORD, run) == run
+    landed = feed.read_landed(spark, f"{scratch}/bronze", RECORD).groupBy("run_id", "page_offset").count().collect()
+    assert sorted(map(tuple, landed)) == [(r, o, n) for r in "ab" for o, n in ((0, 1000), (1000, 1000), (2000, 500))]
+    feed.land_table(table.where("false"), f"{scratch}/nothing", f"{scratch}/empty", RECORD)
+    assert not os.path.exists(f"{scratch}/nothing")
+
+
+def test_recorded_pages_are_followed_by_their_tokens(spark):
+    # Made-up responses: a retried page, an older crawl, a page that always failed, a term never searched.
+    def page(items, following=None):
+        return '{"items": [%s]%s}' % (items, f', "nextPageToken": "{following}"' if following else "")
+
+    responses = [(1, "a", None, 200, page(1, "x")), (2, "a", None, 200, page(2, "t1")), (3, "a", "t1", 503, None), (4, "a", "t1", 200, page(3, "t2")),
+                 (5, "a", "t2", 200, page(4)), (6, "b", None, 200, page(5, "u1")), (7, "b", "u1", 403, '{"error": 1}'), (8, "a", "x", 200, page(6))]
+    table = spark.createDataFrame(responses, "fetch_id long, search_term string, page_token string, http_status int, body string")
+    found = search.follow_recorded_pages(terms(spark, ["a", "b", "c"]), table)
+    rows = sorted((r.search_term, r.page_no, r.page_token, r.body and r.body[11]) for r in found.collect())
+    assert rows == [("a", 1, None, "2"), ("a", 2, "t1", "3"), ("a", 3, "t2", "4"), ("b", 1, None, "5"),
+                    *(("b", i, "u1", None) for i in range(2, 6)), *(("c", i, None, None) for i in range(1, 6))]
+    assert search.follow_recorded_pages(terms(spark, ["a"]).where("false"), table).count() == 0
