@@ -118,9 +118,9 @@ def typed_values() -> list[Column]:
     ]
 
 
-def type_complaints(df: DataFrame) -> DataFrame:
-    """Deduplicated rows in the cleaned layout."""
-    return df.select(*typed_values())
+def type_complaints(df: DataFrame, *others: str) -> DataFrame:
+    """Deduplicated rows in the cleaned layout, with ``others`` of their columns."""
+    return df.select(*typed_values(), *others)
 
 
 def silver_complaints(feed: DataFrame) -> DataFrame:
@@ -150,8 +150,8 @@ def silver_videos(hits: DataFrame) -> DataFrame:
     return type_videos(dedup_videos(hits))
 
 
-def type_videos(best: DataFrame) -> DataFrame:
-    """Trim, parse and project surviving hits to the cleaned video layout."""
+def type_videos(best: DataFrame, *others: str) -> DataFrame:
+    """Trim, parse and project surviving hits to the cleaned video layout, with ``others`` of their columns."""
     published = parse_iso_timestamp(F.col("published_time"))
     day = utc_date(published)
     return best.select(
@@ -163,7 +163,8 @@ def type_videos(best: DataFrame) -> DataFrame:
         clean_text(F.col("search_term")).alias("query"),
         F.year(day).alias("year"),
         F.month(day).alias("month"),
-    ).select(*SILVER_VIDEOS_COLUMNS)
+        *others,
+    ).select(*SILVER_VIDEOS_COLUMNS, *others)
 
 
 def flatten_search_items(pages: DataFrame) -> DataFrame:

@@ -475,35 +475,34 @@ def refresh_lake(spark: SparkSession, tables: str) -> DataFrame:
 def complaint_upsert(spark: SparkSession, tables: str, cut: int | None = None) -> DataFrame:
     """Build silver from the earlier landed files, then merge the later ones into it."""
     first, later = incremental.split_by_offset(_feed(spark, tables), cut)
-    store = incremental.ComplaintStore(run_folder(spark, "complaint_upsert"))
+    store = incremental.Store(run_folder(spark, "complaint_upsert"))
     incremental.build_store(spark, first, store)
     incremental.merge_rows(spark, later, store)
-    return incremental.read_silver(spark, store)
+    return incremental.read_cleaned(spark, store)
 
 
 def complaint_store_compaction(spark: SparkSession, tables: str, cut: int | None = None, merges: int = 3) -> DataFrame:
     """Merge the later landed files in several steps, then keep a compact copy of the store alone."""
     first, later = incremental.split_by_offset(_feed(spark, tables), cut)
-    grown = incremental.ComplaintStore(run_folder(spark, "complaint_store"))
+    grown = incremental.Store(run_folder(spark, "complaint_store"))
     incremental.build_store(spark, first, grown)
     part = F.pmod(F.xxhash64("batch_file"), F.lit(merges))
     for step in range(merges):
         incremental.merge_rows(spark, later.where(part == step), grown)
-    compact = incremental.ComplaintStore(run_folder(spark, "complaint_store_compaction"))
+    compact = incremental.Store(run_folder(spark, "complaint_store_compaction"))
     incremental.compact_store(spark, grown, compact)
     remove_run_folder(spark, grown.root)
-    return incremental.read_silver(spark, compact)
+    return incremental.read_cleaned(spark, compact)
 
 
 def warehouse_incremental(spark: SparkSession, tables: str, cut: int | None = None) -> DataFrame:
     """Build the star schema from the earlier files, then apply the later ones to it."""
     first, later = incremental.split_by_offset(_feed(spark, tables), cut)
     root = run_folder(spark, "warehouse_incremental")
-    store = incremental.ComplaintStore(f"{root}/store")
+    store = incremental.Store(f"{root}/store")
     star = incremental.StarStore(f"{root}/warehouse")
     incremental.build_star(spark, incremental.build_store(spark, first, store), star)
-    changes = incremental.merge_rows(spark, later, store)
-    incremental.apply_to_star(spark, changes, star, incremental.read_silver(spark, store))
+    incremental.merge_rows(spark, later, store, before_publish=lambda changes, cleaned: incremental.apply_to_star(spark, changes, star, cleaned))
     return incremental.star_sizes(spark, star)
 
 

@@ -24,13 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from complake.functions import utc_date
 from complake.plans import incremental
 from complake.schemas import COMPLAINT_FEED
+from complake.sources.tables import read_optional
 
 
 @dataclass(frozen=True)
 class RunningCount:
     """A count of cleaned complaints per key, maintained from merge changes.
 
-    ``key`` maps a column-name prefix ('old_' or 'new_') to the key Column.
+    ``key`` maps the row before or after a merge ('old' or 'new') to the key Column.
     Each micro-batch adds a small delta table under ``deltas/epoch=N``;
     :meth:`compact` folds everything up to an epoch into
     ``snapshots/through=N``, so reading the counts costs one snapshot plus
@@ -51,21 +52,29 @@ class RunningCount:
         return f"{self.path}/snapshots"
 
     def record(self, spark: SparkSession, changes: DataFrame, epoch: int) -> None:
-        target = f"{self.deltas}/epoch={epoch}"
-        if incremental.exists(spark, target):
+        if self._done(spark, "delta", epoch):
             return
-        old = changes.where(F.col("old_present")).select(self.key("old_").alias(self.key_name), F.lit(-1).alias("delta"))
-        new = changes.where(F.col("new_present")).select(self.key("new_").alias(self.key_name), F.lit(1).alias("delta"))
+        old = changes.where(F.col("old").isNotNull()).select(self.key("old").alias(self.key_name), F.lit(-1).alias("delta"))
+        new = changes.select(self.key("new").alias(self.key_name), F.lit(1).alias("delta"))
         deltas = old.unionByName(new).groupBy(self.key_name).agg(F.sum("delta").cast("bigint").alias("delta"))
         # One row per key changed in this micro-batch (days or states): a small table.
-        deltas.where(F.col("delta") != 0).coalesce(1).write.mode("overwrite").parquet(target)
+        deltas.where(F.col("delta") != 0).coalesce(1).write.mode("overwrite").parquet(f"{self.deltas}/epoch={epoch}")
+        self._finish(spark, "delta", epoch)
+
+    def _done(self, spark: SparkSession, step: str, epoch: int) -> bool:
+        """Whether a step of a micro-batch was completed, now or before a failure."""
+        done = read_optional(spark, f"{self.path}/done", "step string, epoch long")
+        return not done.where((F.col("step") == step) & (F.col("epoch") == epoch)).isEmpty()
+
+    def _finish(self, spark: SparkSession, step: str, epoch: int) -> None:
+        spark.createDataFrame([(step, epoch)], "step string, epoch long").coalesce(1).write.mode("append").parquet(f"{self.path}/done")
 
     def compact(self, spark: SparkSession, epoch: int) -> None:
         """Write the counts as of ``epoch`` as a snapshot (once; a rerun keeps the first)."""
-        target = f"{self.snapshots}/through={epoch}"
-        if incremental.exists(spark, target):
+        if self._done(spark, "snapshot", epoch):
             return
-        self.current(spark, upto=epoch).coalesce(1).write.mode("overwrite").parquet(target)
+        self.current(spark, upto=epoch).coalesce(1).write.mode("overwrite").parquet(f"{self.snapshots}/through={epoch}")
+        self._finish(spark, "snapshot", epoch)
 
     def _read_snapshots(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -97,12 +106,12 @@ class RunningCount:
 
 def daily_count(path: str) -> RunningCount:
     """Cleaned complaints per UTC day of ticket creation."""
-    return RunningCount(path, "date", "daily_complaints", lambda p: utc_date(F.col(f"{p}created_ts")))
+    return RunningCount(path, "date", "daily_complaints", lambda row: utc_date(F.col(f"{row}.created_ts")))
 
 
 def state_count(path: str) -> RunningCount:
     """Cleaned complaints per normalized state."""
-    return RunningCount(path, "state", "total_complaints", lambda p: F.col(f"{p}state"))
+    return RunningCount(path, "state", "total_complaints", lambda row: F.col(f"{row}.state"))
 
 
 def read_landed_stream(spark: SparkSession, path: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -118,7 +127,7 @@ def read_landed_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
 def start_silver_upsert(
     spark: SparkSession,
     landed: DataFrame,
-    store: incremental.ComplaintStore,
+    store: incremental.Store,
     checkpoint: str,
     counts: list[RunningCount] = (),
     drain: bool = True,
@@ -134,7 +143,7 @@ def start_silver_upsert(
     incremental.init_store(spark, store)
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        def record(changes: DataFrame) -> None:
+        def record(changes: DataFrame, cleaned: DataFrame) -> None:
             for count in counts:
                 count.record(spark, changes, epoch)
                 if (epoch + 1) % compact_every == 0:

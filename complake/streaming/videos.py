@@ -1,143 +1,27 @@
 """Streaming upsert of landed video hits into the cleaned video table.
 
-Each micro-batch reduces its hits to one survivor per video (smallest
-normalized query wins, whatever the arrival order), merges the survivors of
-videos the store already holds, rewrites only the buckets of videos whose
-survivor changed, and appends new videos.  Rerunning a micro-batch gives
-the same tables, and the stream's checkpoint records progress per
-micro-batch.
+Each micro-batch is merged like landed complaints are: of all hits of a video the one with the smallest
+normalized query counts, whatever the arrival order.  The stream's checkpoint records progress after
+every micro-batch, and one that runs again gives the same table.
 """
 
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from complake.operators import cleaning
-from complake.plans.incremental import create_empty
-from complake.schemas import SILVER_VIDEOS, SILVER_VIDEOS_COLUMNS, VIDEO_HITS, VIDEO_HITS_COLUMNS
-
-VIDEO_BUCKETS = 16
-SURVIVORS = T.StructType(VIDEO_HITS.fields + [T.StructField("id_bucket", T.IntegerType())])
-STORED = T.StructType(SILVER_VIDEOS.fields + [T.StructField("id_bucket", T.IntegerType())])
-# A batch's survivors with whether the store already holds the video.
-FLAGGED = T.StructType(SURVIVORS.fields + [T.StructField("_known", T.BooleanType())])
-
-
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("video_id")), F.lit(VIDEO_BUCKETS)).cast("int")
-
-
-@dataclass(frozen=True)
-class VideoStore:
-    root: str
-
-    @property
-    def survivors(self) -> str:
-        return f"{self.root}/survivors"
-
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver"
-
-
-def _write_buckets(df: DataFrame, path: str, dynamic: bool = True) -> None:
-    mode = "dynamic" if dynamic else "static"
-    df.hint("rebalance", "id_bucket").write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
-        "id_bucket"
-    ).parquet(path)
-
-
-def init_store(spark: SparkSession, store: VideoStore) -> None:
-    """Create the tables that are missing; stored data is never touched."""
-    create_empty(spark, SURVIVORS, store.survivors, "id_bucket")
-    create_empty(spark, STORED, store.silver, "id_bucket")
-
-
-def read_silver(spark: SparkSession, store: VideoStore) -> DataFrame:
-    return read_silver_stored(spark, store).select(*SILVER_VIDEOS_COLUMNS)
-
-
-def read_silver_stored(spark: SparkSession, store: VideoStore) -> DataFrame:
-    """The stored cleaned videos with their bucket column."""
-    return spark.read.schema(STORED).parquet(store.silver).select(*STORED.fieldNames())
-
-
-def read_survivors(spark: SparkSession, store: VideoStore) -> DataFrame:
-    return spark.read.schema(SURVIVORS).parquet(store.survivors).select(*SURVIVORS.fieldNames())
-
-
-def _append_buckets(df: DataFrame, path: str) -> None:
-    df.hint("rebalance", "id_bucket").write.mode("append").partitionBy("id_bucket").parquet(path)
-
-
-def merge_hits(spark: SparkSession, hits: DataFrame, store: VideoStore) -> None:
-    """Merge landed hits into the stored video tables.
-
-    Only videos whose survivor changes have their buckets rewritten, and new
-    videos are appended.  Steps run so that a rerun after a failure at any
-    point gives the same tables: bucket rewrites are recomputed from the same
-    inputs, the silver append skips videos silver already holds, and videos
-    whose survivor was already stored are then found unchanged.
-    """
-    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
-    rows = hits.select(*VIDEO_HITS_COLUMNS).where(F.col("video_id").isNotNull())
-    stored_ids = read_survivors(spark, store).select("video_id").distinct().withColumn("_known", F.lit(True))
-    best = (
-        cleaning.dedup_videos(rows)
-        .withColumn("id_bucket", _bucket())
-        .join(stored_ids, "video_id", "left")
-        .select(*SURVIVORS.fieldNames(), F.coalesce(F.col("_known"), F.lit(False)).alias("_known"))
-    )
-    best.write.parquet(f"{staging}/batch")
-    best = spark.read.schema(FLAGGED).parquet(f"{staging}/batch")
-    known = best.where(F.col("_known")).select(*SURVIVORS.fieldNames())
-    inserted = best.where(~F.col("_known")).select(*SURVIVORS.fieldNames())
-    groups = best.groupBy("id_bucket", "_known").count().collect()  # at most 2 * VIDEO_BUCKETS rows
-    if not groups:
-        return
-    known_buckets = sorted({r["id_bucket"] for r in groups if r["_known"]})
-
-    old_known = read_survivors(spark, store).where(F.col("id_bucket").isin(known_buckets)).join(
-        known.select("video_id"), "video_id", "left_semi"
-    )
-    merged = cleaning.dedup_videos(old_known.drop("id_bucket").unionByName(known.drop("id_bucket")))
-    same = F.struct(*[F.col(f"m.{c}") for c in VIDEO_HITS_COLUMNS]).eqNullSafe(
-        F.struct(*[F.col(f"o.{c}") for c in VIDEO_HITS_COLUMNS])
-    )
-    changed = merged.alias("m").join(old_known.alias("o"), "video_id").where(~same).select(
-        *[F.col(f"m.{c}").alias(c) for c in VIDEO_HITS_COLUMNS]
-    ).withColumn("id_bucket", _bucket())
-    changed.write.parquet(f"{staging}/changed")
-    changed = spark.read.schema(SURVIVORS).parquet(f"{staging}/changed")
-    ids = changed.select("video_id")
-    rewrite = [r[0] for r in ids.select(_bucket()).distinct().collect()]  # at most VIDEO_BUCKETS values
-    if rewrite:
-        in_rewrite = F.col("id_bucket").isin(rewrite)
-        kept_silver = read_silver_stored(spark, store).where(in_rewrite).join(ids, "video_id", "left_anti")
-        typed = cleaning.type_videos(changed.drop("id_bucket")).withColumn("id_bucket", _bucket())
-        kept_silver.unionByName(typed).write.parquet(f"{staging}/silver")
-        kept = read_survivors(spark, store).where(in_rewrite).join(ids, "video_id", "left_anti")
-        kept.unionByName(changed).write.parquet(f"{staging}/survivors")
-        _write_buckets(spark.read.schema(STORED).parquet(f"{staging}/silver"), store.silver)
-        _write_buckets(spark.read.schema(SURVIVORS).parquet(f"{staging}/survivors"), store.survivors)
-    stored = read_silver_stored(spark, store).select("video_id")
-    new_silver = cleaning.type_videos(inserted.drop("id_bucket")).withColumn("id_bucket", _bucket())
-    new_silver.join(stored, "video_id", "left_anti").write.parquet(f"{staging}/silver_append")
-    _append_buckets(spark.read.schema(STORED).parquet(f"{staging}/silver_append"), store.silver)
-    _append_buckets(inserted, store.survivors)
+from complake.plans import incremental
+from complake.schemas import VIDEO_HITS
 
 
 def start_video_upsert(
-    spark: SparkSession, landed: DataFrame, store: VideoStore, checkpoint: str, drain: bool = True
+    spark: SparkSession, landed: DataFrame, store: incremental.Store, checkpoint: str, drain: bool = True
 ) -> StreamingQuery:
-    """Start merging a stream of landed video hits into the video store."""
-    init_store(spark, store)
-    writer = landed.writeStream.foreachBatch(lambda batch, epoch: merge_hits(spark, batch, store))
-    writer = writer.option("checkpointLocation", checkpoint)
+    """Start merging a stream of landed video hits into a store of :data:`incremental.VIDEOS`."""
+    incremental.init_store(spark, store)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        incremental.merge_rows(spark, batch, store, skip_merged_files=False)
+
+    writer = landed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

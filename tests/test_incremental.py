@@ -35,41 +35,40 @@ def test_split_then_merge_equals_full_build(spark, scratch):
     feed = paged(spark)
     first, later = incremental.split_by_offset(feed)
     assert first.count() > 0 and later.count() > 0
-    store = incremental.ComplaintStore(scratch)
+    store = incremental.Store(scratch)
     incremental.build_store(spark, first, store)
     incremental.merge_rows(spark, later, store)
-    assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed)
 
 
 @pytest.mark.parametrize("cut", [1000, 3000])
 def test_steps_and_repeats_do_not_matter(spark, scratch, cut):
     feed = paged(spark)
     offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
-    store = incremental.ComplaintStore(scratch)
+    store = incremental.Store(scratch)
     incremental.build_store(spark, feed.where(offset < cut), store)
     for lo in range(cut, 5000, 1000):
         incremental.merge_rows(spark, feed.where(offset == lo), store)
     incremental.merge_rows(spark, feed.where(offset >= cut), store)  # every later file again
-    assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed)
 
 
 def test_arrival_order_does_not_matter(spark, scratch):
     feed = paged(spark)
     offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
-    store = incremental.ComplaintStore(scratch)
+    store = incremental.Store(scratch)
     incremental.build_store(spark, feed.where(offset == 4000), store)
     incremental.merge_rows(spark, feed.where(offset < 4000), store)
-    assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed)
 
 
 def test_star_schema_follows_merges(spark, scratch):
     feed = paged(spark)
     first, later = incremental.split_by_offset(feed, 2000)
-    store = incremental.ComplaintStore(f"{scratch}/store")
+    store = incremental.Store(f"{scratch}/store")
     star = incremental.StarStore(f"{scratch}/star")
     incremental.build_star(spark, incremental.build_store(spark, first, store), star)
-    changes = incremental.merge_rows(spark, later, store)
-    incremental.apply_to_star(spark, changes, star, incremental.read_silver(spark, store))
+    incremental.merge_rows(spark, later, store, before_publish=lambda changes, cleaned: incremental.apply_to_star(spark, changes, star, cleaned))
     rebuilt = cleaning.silver_complaints(feed)
     fact = spark.read.schema(warehouse.FACT_COMPLAINTS).parquet(star.table("fact_complaints")).select(
         *warehouse.FACT_COMPLAINTS.fieldNames()
@@ -85,20 +84,20 @@ def test_emptied_partitions_leave_others_alone(spark, scratch):
     """Id 2 is the only complaint of its state and day, and moves to another of each."""
     feed = paged(spark)
     offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
-    store, star = incremental.ComplaintStore(f"{scratch}/store"), incremental.StarStore(f"{scratch}/star")
+    store, star = incremental.Store(f"{scratch}/store"), incremental.StarStore(f"{scratch}/star")
     incremental.build_star(spark, incremental.build_store(spark, feed.where(offset < 4000), store), star)
-    others = set(glob.glob(f"{store.silver}/state=MA/*.parquet") + glob.glob(f"{star.root}/fact_complaints/date_id=20240229/*.parquet"))
+    others = set(glob.glob(f"{store.table}/state=MA/*.parquet") + glob.glob(f"{star.root}/fact_complaints/date_id=20240229/*.parquet"))
     changes = incremental.merge_rows(spark, feed.where((offset == 4000) & (F.col("id") == "2")), store)
-    incremental.apply_to_star(spark, changes, star, incremental.read_silver(spark, store))
+    incremental.apply_to_star(spark, changes, star, incremental.read_cleaned(spark, store))
     assert others and all(os.path.exists(f) for f in others)
-    assert incremental.read_silver(spark, store).where("state = 'IL'").count() == 0
-    assert full(feed.where((offset < 4000) | (F.col("id") == "2"))) == rows_multiset(incremental.read_silver(spark, store).collect())
+    assert incremental.read_cleaned(spark, store).where("state = 'IL'").count() == 0
+    assert full(feed.where((offset < 4000) | (F.col("id") == "2"))) == rows_multiset(incremental.read_cleaned(spark, store).collect())
 
 
 def test_compact_store_takes_further_merges(spark, scratch):
     feed = paged(spark)
     offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
-    grown, compact, again = (incremental.ComplaintStore(f"{scratch}/{n}") for n in ("grown", "compact", "again"))
+    grown, compact, again = (incremental.Store(f"{scratch}/{n}") for n in ("grown", "compact", "again"))
     incremental.build_store(spark, feed.where(offset < 1000), grown)
     for lo in (1000, 2000, 3000):
         incremental.merge_rows(spark, feed.where(offset == lo), grown)
@@ -109,7 +108,7 @@ def test_compact_store_takes_further_merges(spark, scratch):
         assert sorted(log) == sorted({r[0] for r in feed.where(offset < 4000).select("batch_file").collect()})
         assert incremental.merge_rows(spark, feed.where(offset == 2000), store).count() == 0
         incremental.merge_rows(spark, feed.where(offset == 4000), store)
-        assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
+        assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed)
 
 
 def test_only_own_run_folders_are_removed(spark, scratch):
@@ -120,9 +119,9 @@ def test_only_own_run_folders_are_removed(spark, scratch):
 
 def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch):
     feed = paged(spark)
-    store = incremental.ComplaintStore(scratch)
+    store = incremental.Store(scratch)
     incremental.build_store(spark, feed, store)
-    before = set(glob.glob(f"{store.survivors}/id_bucket=*/*.parquet"))
+    before = set(glob.glob(f"{store.table}/state=*/*.parquet"))
     # Two complaints with ids the store has never seen; made up for the test.
     fresh = fixtures.complaints(spark, [
         {"id": "900", "ticket_created": "2024-03-01T10:00:00.000Z", "issue_type": "Phone", "state": "OR",
@@ -131,31 +130,48 @@ def test_new_ids_are_appended_without_rewriting_stored_survivors(spark, scratch)
          "batch_file": "batch_20240303_000000_offset_9000.json"},
     ])
     incremental.merge_rows(spark, fresh, store)
-    after = set(glob.glob(f"{store.survivors}/id_bucket=*/*.parquet"))
+    after = set(glob.glob(f"{store.table}/state=*/*.parquet"))
     assert before <= after and len(after) > len(before)
-    assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed.unionByName(fresh))
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed.unionByName(fresh))
 
 
 def test_redelivered_records_rewrite_nothing(spark, scratch):
     feed = paged(spark)
-    store = incremental.ComplaintStore(scratch)
+    store = incremental.Store(scratch)
     incremental.build_store(spark, feed, store)
-    files = lambda: set(glob.glob(f"{store.silver}/*/*.parquet")) | set(glob.glob(f"{store.survivors}/*/*.parquet"))
+    files = lambda: set(glob.glob(f"{store.table}/*/*.parquet"))
     before = files()
     # The same records landed again in a later file: the earlier copy keeps winning.
     again = feed.withColumn("batch_file", F.lit("batch_20240309_000000_offset_9000.json"))
     changes = incremental.merge_rows(spark, again, store)
     assert changes.count() == 0
     assert files() == before
-    assert rows_multiset(incremental.read_silver(spark, store).collect()) == full(feed)
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed)
 
 
 def test_starting_again_never_empties_a_store(spark, data_dir, scratch):
     """A store whose writes left no completion marker is still a store."""
     rows = read_table(spark, f"{data_dir}/sf0.001", "complaint_feed")
-    store = incremental.ComplaintStore(f"{scratch}/store")
+    store = incremental.Store(f"{scratch}/store")
     before = incremental.build_store(spark, rows, store).count()
-    for name in (store.survivors, store.silver, store.merged_files):
+    for name in (store.table, store.merged_files):
         os.rename(f"{name}/_SUCCESS", f"{name}/_hidden")
     incremental.init_store(spark, store)
-    assert incremental.read_silver(spark, store).count() == before > 0
+    assert incremental.read_cleaned(spark, store).count() == before > 0
+
+
+def test_a_failed_star_update_is_made_good_by_a_rerun(spark, scratch):
+    feed = paged(spark)
+    first, later = incremental.split_by_offset(feed, 2000)
+    store, star = incremental.Store(f"{scratch}/store"), incremental.StarStore(f"{scratch}/star")
+    incremental.build_star(spark, incremental.build_store(spark, first, store), star)
+
+    def fail(changes, cleaned):
+        raise ConnectionError("storage is away")
+
+    with pytest.raises(ConnectionError):
+        incremental.merge_rows(spark, later, store, before_publish=fail)
+    incremental.merge_rows(spark, later, store, before_publish=lambda changes, cleaned: incremental.apply_to_star(spark, changes, star, cleaned))
+    expected = warehouse.fact_complaints(cleaning.silver_complaints(feed))
+    fact = spark.read.schema(warehouse.FACT_COMPLAINTS).parquet(star.table("fact_complaints")).select(*expected.columns)
+    assert rows_multiset(fact.collect()) == rows_multiset(expected.collect())

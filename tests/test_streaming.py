@@ -30,7 +30,7 @@ def drain(spark, landed, store, checkpoint, counts=(), compact_every=10):
 @pytest.mark.parametrize("compact_every", [1, 10])
 def test_stream_with_restart_equals_batch(spark, scratch, compact_every):
     feed = paged(spark)
-    store = incremental.ComplaintStore(f"{scratch}/store")
+    store = incremental.Store(f"{scratch}/store")
     daily = complaints.daily_count(f"{scratch}/daily")
     states = complaints.state_count(f"{scratch}/states")
     stage(feed, f"{scratch}/landed", [0, 1000])
@@ -41,7 +41,7 @@ def test_stream_with_restart_equals_batch(spark, scratch, compact_every):
         spark.read.parquet(f"{scratch}/landed2/{name}").coalesce(1).write.parquet(f"{scratch}/landed/{name}")
     drain(spark, f"{scratch}/landed", store, f"{scratch}/ckpt", [daily, states], compact_every)
     silver = cleaning.silver_complaints(feed)
-    assert rows_multiset(incremental.read_silver(spark, store).collect()) == rows_multiset(silver.collect())
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == rows_multiset(silver.collect())
     assert rows_multiset(daily.current(spark).select("date", "daily_complaints").collect()) == rows_multiset(
         metrics.trend_kpi(silver).collect()
     )
@@ -52,15 +52,16 @@ def test_stream_with_restart_equals_batch(spark, scratch, compact_every):
 
 def test_replayed_batch_counts_once(spark, scratch):
     feed = paged(spark)
-    store = incremental.ComplaintStore(f"{scratch}/store")
+    store = incremental.Store(f"{scratch}/store")
     incremental.init_store(spark, store)
     daily = complaints.daily_count(f"{scratch}/daily")
 
     def run(epoch):
         incremental.merge_rows(spark, feed, store, skip_merged_files=False,
-                               before_publish=lambda ch: daily.record(spark, ch, epoch))
+                               before_publish=lambda ch, _: daily.record(spark, ch, epoch))
 
     run(0)
+    os.remove(f"{scratch}/daily/deltas/epoch=0/_SUCCESS")  # some clusters write no such files
     run(0)  # the same micro-batch again, as after a failure
     silver = cleaning.silver_complaints(feed)
     assert rows_multiset(daily.current(spark).collect()) == rows_multiset(metrics.trend_kpi(silver).collect())
@@ -77,22 +78,22 @@ def test_video_stream_equals_batch(spark, scratch):
     hits = fixtures.hits(spark, rows)
     for i, run in enumerate(["20240103", "20240102", "20240101"]):
         hits.where(F.col("run_file").contains(run)).coalesce(1).write.parquet(f"{scratch}/landed/f{i}")
-    store = videos.VideoStore(f"{scratch}/store")
+    store = incremental.Store(f"{scratch}/store", incremental.VIDEOS)
     stream = videos.read_landed_hits(spark, f"{scratch}/landed/*", 1)
     videos.start_video_upsert(spark, stream, store, f"{scratch}/ckpt").awaitTermination()
     expected = rows_multiset(cleaning.silver_videos(hits).collect())
-    assert rows_multiset(videos.read_silver(spark, store).collect()) == expected
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == expected
 
 
 def test_compaction_keeps_counts_and_reruns_change_nothing(spark, scratch):
     feed = paged(spark)
-    store = incremental.ComplaintStore(f"{scratch}/store")
+    store = incremental.Store(f"{scratch}/store")
     incremental.init_store(spark, store)
     daily = complaints.daily_count(f"{scratch}/daily")
     offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
     for epoch, lo in enumerate(range(0, 5000, 1000)):
         incremental.merge_rows(spark, feed.where(offset == lo), store, skip_merged_files=False,
-                               before_publish=lambda ch, e=epoch: daily.record(spark, ch, e))
+                               before_publish=lambda ch, _, e=epoch: daily.record(spark, ch, e))
         if epoch in (1, 3):
             daily.compact(spark, epoch)
             daily.compact(spark, epoch)  # a rerun of the same micro-batch
