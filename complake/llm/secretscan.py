@@ -26,8 +26,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings for the network: unbroken, with a digit and at least 12 characters.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{12,}")
 DIGIT = re.compile(r"[0-9]")
-#: Characters that the network sees: the context before a string, and from its start on.
-BEFORE, AFTER = 16, 48
+#: Characters that the network sees: the context before a string, the string (of a longer one both ends), and the context after it.
+BEFORE, SHOWN, AFTER = 16, 48, 16
 #: Labelled strings to learn from, for each label.
 SAMPLE = 3000
 FILTERS, WIDTH, EMBEDDING = 24, 5, 8
@@ -54,11 +54,11 @@ def candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
     return [(a, b) for a, b in spans if not any(a < y and x < b for x, y, _ in known)]
 
 
-def window(text: str, start: int, masked: bool = False) -> bytes:
-    """The characters around ``start`` as one byte each; ``masked`` hides the context before it."""
+def window(text: str, start: int, end: int, masked: bool = False) -> bytes:
+    """A string and the characters around it as one byte each; ``masked`` hides the context before it."""
     before = "" if masked else text[max(0, start - BEFORE):start]
-    shown = before.rjust(BEFORE, "\0") + text[start:start + AFTER].ljust(AFTER, "\0")
-    return shown.encode("latin-1", "replace")
+    shown = text[start:end] if end - start <= SHOWN else text[start:start + SHOWN // 2] + text[end - SHOWN // 2:end]
+    return (before.rjust(BEFORE, "\0") + shown.ljust(SHOWN, "\0") + text[end:end + AFTER].ljust(AFTER, "\0")).encode("latin-1", "replace")
 
 
 @dataclass
@@ -119,8 +119,8 @@ def train(x: np.ndarray, y: np.ndarray, rounds: int = 12) -> Network:
         off = 1 / (1 + np.exp(-np.clip(raw * net.slope + net.shift, -30, 30))) - truth
         net.slope -= 0.05 * float((off * raw).mean()) / max(1.0, float((raw ** 2).mean()))
         net.shift -= 0.05 * float(off.mean())
-    # The highest threshold that keeps the recall, but never one that calls the less likely thing a finding.
-    net.threshold = max(0.5, float(np.quantile(net.chance(x[held][truth == 1]), 1 - RECALL)))
+    # The highest threshold that keeps the recall.
+    net.threshold = float(np.quantile(net.chance(x[held][truth == 1]), 1 - RECALL, method="lower"))
     return net
 
 
@@ -138,8 +138,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Network:
                 known = pattern_spans(text)
                 for start, end, kind in known:
                     value = ASSIGN.match(text, start).start(1) if kind == "assign" else start
-                    rows.append((window(text, value, masked=value % 2 == 0), 1))
-                rows += [(window(text, a), 0) for a, _ in candidates(text, known)]
+                    rows.append((window(text, value, end, masked=value % 2 == 0), 1))
+                rows += [(window(text, a, b), 0) for a, b in candidates(text, known)]
             yield pd.DataFrame(rows, columns=["x", "y"])
 
     found = Workspace(docs.sparkSession, "secrets").save(
@@ -149,7 +149,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Network:
         rows += found.where(F.col("y") == label).orderBy(F.xxhash64("x"), "x").limit(sample).collect()
     rows.sort(key=lambda r: zlib.crc32(r.x))  # mixes the labels, alike in every run
     if not rows:
-        return train(np.zeros((0, BEFORE + AFTER), dtype=np.uint8), np.zeros(0))
+        return train(np.zeros((0, BEFORE + SHOWN + AFTER), dtype=np.uint8), np.zeros(0))
     x = np.frombuffer(b"".join(bytes(r.x) for r in rows), dtype=np.uint8).reshape(len(rows), -1)
     return train(x, np.array([r.y for r in rows], dtype=np.float64))
 
@@ -163,7 +163,7 @@ def findings(net: Network, texts: list[str | None]) -> list[list[dict]]:
         found.append(known)
         for a, b in candidates(text, known):
             asked.append((i, a, b))
-            windows.append(window(text, a))
+            windows.append(window(text, a, b))
     for start in range(0, len(asked), 2048):
         part = windows[start:start + 2048]
         chance = net.chance(np.frombuffer(b"".join(part), dtype=np.uint8).reshape(len(part), -1))
@@ -175,7 +175,10 @@ def findings(net: Network, texts: list[str | None]) -> list[list[dict]]:
 
 
 def secrets_in(net: Network, text: Column) -> Column:
-    """The findings of every text: an array of ``kind``, ``start`` and ``end`` (exclusive, in code points)."""
+    """The findings of every text: an array of ``kind``, ``start`` and ``end`` (exclusive, in code points).
+
+    A null or empty text has none.  Every row is looked at by itself, whole, in time that follows its length.
+    """
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:

@@ -39,10 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     missing = F.col("doc_id").isNull()
     key = F.struct(missing.alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"),
                    F.xxhash64("text").alias("text")).alias("row_key")
-    keyed = docs.select("*", key)
-    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=3, radius=3)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key)  # whatever other columns are called
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"), width=3, radius=3)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

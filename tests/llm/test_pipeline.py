@@ -26,3 +26,13 @@ def test_only_near_copies_go_whatever_their_ids(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(zip(texts, (None, None, 7, 7, 8)))
+
+
+def test_stages_take_columns_named_like_their_own(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    names = ("row", "row_key", "found", "component_id", "fingerprint", "copies", "share", "n", "key")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(60).selectExpr("*", *(f"'kept' AS {n}" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.where("row_key <> 'kept'").count() == 0
+    assert corpus_pipeline.write_token_ids(spark, docs, folder).count() == 60
