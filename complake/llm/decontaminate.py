@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -20,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from complake.llm.storage import Workspace
+
 K1, B = 1.2, 0.75
 #: Postings that share one upper bound.
 BLOCK = 32
@@ -31,8 +34,8 @@ OVERLAP = 0.5
 WHOLE = 0.6
 #: Passages are at least this many words, and twice the longest item.
 PASSAGE = 128
-#: Characters of items indexed at once; more items are searched in further passes.
-INDEX_CHARS = 20_000_000
+#: Characters of items in one index, which takes some 300 MB; more items are searched in further passes.
+INDEX_CHARS = 2_000_000
 MATCH = "array<struct<item_id: long, score: double, question: double, answer: double, word: int>>"
 
 WORD = re.compile(r"\w+")
@@ -48,6 +51,29 @@ class Postings:
     blocks: list[float] = field(default_factory=list)
 
 
+def pairs_of(words: list[str]) -> set[str]:
+    """The different pairs of neighbouring words."""
+    return set(map(" ".join, zip(words, words[1:])))
+
+
+@dataclass
+class Statistics:
+    """What weights and passages depend on in a benchmark as a whole, whichever index an item is in.
+
+    ``holders`` counts the items that hold a word pair; a pair that is not listed has one.
+    """
+
+    items: int
+    mean: float
+    longest: int
+    holders: dict[str, int]
+
+    @classmethod
+    def of(cls, words: list[list[str]]) -> "Statistics":
+        sizes = [len(x) for x in words]
+        return cls(len(words), sum(sizes) / max(1, len(sizes)), max(sizes, default=0), Counter(p for x in words for p in pairs_of(x)))
+
+
 def split_item(text: str) -> tuple[str, str]:
     """Question and answer of an item: the answer is its last sentence, if it has several."""
     parts = [p for p in SENTENCE_END.split(text.strip()) if WORD.search(p)]
@@ -60,22 +86,23 @@ def triples(words: list[str]) -> set[tuple[str, ...]]:
 
 
 class ItemIndex:
-    """A BM25 inverted index of benchmark items over word pairs."""
+    """A BM25 inverted index over word pairs, of a whole benchmark or of some items of one with these ``statistics``."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], statistics: Statistics | None = None):
         words = [WORD.findall(text.lower()) for _, text in items]
         self.ids = [i for i, _ in items]
         self.parts = [tuple(triples(WORD.findall(p.lower())) for p in split_item(text)) for _, text in items]
         self.whole = [triples(x) for x in words]
-        self.vocabulary = {w: i for i, w in enumerate(sorted({w for x in words for w in x}))}
-        self.passage = max(PASSAGE, 2 * max(map(len, words), default=0))
+        names = sorted({w for x in words for w in x})
+        self.vocabulary = {w: i for i, w in enumerate(names)}
+        known = statistics or Statistics.of(words)
+        self.passage = max(PASSAGE, 2 * known.longest)
         pairs = [Counter(self.pairs(np.array([self.vocabulary[w] for w in x], dtype=np.int64)).tolist()) for x in words]
-        holders = Counter(p for x in pairs for p in x)
-        mean = sum(map(len, words)) / max(1, len(words))
+        holders = {p: known.holders.get(f"{names[p // len(names)]} {names[p % len(names)]}", 1) for x in pairs for p in x}
         self.postings: dict[int, Postings] = {}
         for item, (own, x) in enumerate(zip(pairs, words)):
-            raw = {p: math.log(1 + (len(items) - holders[p] + 0.5) / (holders[p] + 0.5))
-                   * n * (K1 + 1) / (n + K1 * (1 - B + B * len(x) / mean)) for p, n in own.items()}
+            raw = {p: math.log(1 + (known.items - holders[p] + 0.5) / (holders[p] + 0.5))
+                   * n * (K1 + 1) / (n + K1 * (1 - B + B * len(x) / known.mean)) for p, n in own.items()}
             total = sum(raw.values())
             for p, weight in raw.items():
                 posting = self.postings.setdefault(p, Postings())
@@ -162,17 +189,37 @@ class ItemIndex:
         return rows
 
 
+def word_pairs(text: Column) -> Column:
+    """Number of words of each text, and its different pairs of neighbouring ones."""
+    @F.pandas_udf("struct<words: int, pairs: array<string>>")
+    def split(texts: pd.Series) -> pd.DataFrame:
+        words = [WORD.findall(t.lower()) for t in texts]
+        return pd.DataFrame({"words": [len(x) for x in words], "pairs": [sorted(pairs_of(x)) for x in words]})
+
+    return split(text)
+
+
 def indexes(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of ``items(item_id, text)``, each of a bounded number of characters.
+    """Indexes of ``items(item_id, text)``, each of a bounded number of characters, with weights from all items.
 
     Items without a pair of words cannot be told from ordinary text and are left out.
     """
-    usable = items.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")
-    chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = -(-chars // INDEX_CHARS)
+    work = Workspace(items.sparkSession, "benchmark")
+    usable = items.where(F.col("text").isNotNull() & F.col("item_id").isNotNull())
+    usable = work.save(usable.select("item_id", "text", word_pairs(F.col("text")).alias("terms")).where("terms.words > 1").select(
+        "item_id", "text", "terms.*", F.monotonically_increasing_id().alias("place")), "items")
+    n, chars, mean, longest = usable.agg(
+        F.count(F.lit(1)), F.sum(F.length("text")), F.avg("words"), F.max("words")).first()
+    parts = -(-(chars or 0) // INDEX_CHARS)
+    if not parts:
+        return
+    usable = usable.withColumn("part", F.pmod(F.xxhash64("place"), F.lit(parts)))
+    shared = work.save(usable.select("part", F.explode("pairs").alias("pair")).groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts")).where("n > 1"), "shared")
     for part in range(parts):
-        own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield ItemIndex(sorted((r.item_id, r.text) for r in own.toLocalIterator() if len(WORD.findall(r.text)) > 1))
+        holders = {r.pair: r.n for r in shared.where(F.array_contains("parts", F.lit(part).cast("long"))).toLocalIterator()}
+        own = usable.where(F.col("part") == part).select("item_id", "text").toLocalIterator()
+        yield ItemIndex(sorted((r.item_id, r.text) for r in own), Statistics(n, mean, longest, holders))
 
 
 def matches_in(index: ItemIndex, text: Column) -> Column:
@@ -203,7 +250,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    for index in indexes(items):
-        docs = docs.where(F.size(matches_in(index, F.col("text"))) == 0)
-    return docs
+    """The documents that hold no benchmark item, unchanged; null and empty texts and repeated rows stay."""
+    held = [F.size(matches_in(x, F.col("text"))) > 0 for x in indexes(items)]
+    if len(held) < 2:
+        return docs.where(~held[0]) if held else docs
+    # Several filters in one plan would put all indexes into each worker, so each one lists what it finds.
+    found = reduce(DataFrame.union, [docs.where(h).select(F.sha2("text", 256).alias("leak")) for h in held]).distinct()
+    leaks = Workspace(docs.sparkSession, "benchmark").save(found, "leaks")
+    return docs.join(leaks, F.sha2(docs["text"], 256) == leaks["leak"], "left_anti")

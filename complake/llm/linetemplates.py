@@ -97,16 +97,18 @@ def recurring_lines(docs: DataFrame, work: Workspace, min_docs: int = MIN_DOCS)
     single = parsed.where("open > 0").groupBy("leaf", "line").agg(
         F.count(F.lit(1)).alias("n"), *(F.min(f).alias(f) for f in [*names, "free", "open"]))
     # A leaf with one line needs no template: the line is its own.
-    mixed = single.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("all")).where(
-        (F.col("kinds") > 1) & (F.col("all") >= min_docs)).select("leaf")
+    # Tables by leaf are small and stored, so that Spark broadcasts them or splits a hot leaf between tasks.
+    mixed = work.save(single.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("all")).where(
+        (F.col("kinds") > 1) & (F.col("all") >= min_docs)).select("leaf"), "mixed")
     varied = work.save(single.join(mixed, "leaf"), "varied")
     values = varied.select("leaf", "n", F.posexplode(F.array(*names)).alias("field", "value"))
     common = values.groupBy("leaf", "field", "value").agg(F.sum("n").alias("n")).groupBy("leaf", "field").agg(
         F.max(F.struct("n", "value")).alias("top"))
-    template = common.groupBy("leaf").agg(*(
-        F.max(F.when(F.col("field") == i, F.col("top.value"))).alias(f"t{i}") for i in range(FIELDS)))
+    template = work.save(common.groupBy("leaf").agg(*(
+        F.max(F.when(F.col("field") == i, F.col("top.value"))).alias(f"t{i}") for i in range(FIELDS))), "common")
     differing = sum(((F.col(f"f{i}") != F.col(f"t{i}")).cast("int") for i in range(FIELDS)), F.lit(0))
-    typical = varied.join(template, "leaf").where(differing <= F.col("open")).select("leaf", "line", F.col("leaf").alias("template"))
+    typical = work.save(varied.join(template, "leaf").where(differing <= F.col("open")).select(
+        "leaf", "line", F.col("leaf").alias("template")), "typical")
     opened = varied.select("leaf", "line", "n", F.explode(open_templates()).alias("template"))
     # A template with one line says no more than the line.
     shared = work.save(opened.groupBy("template").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("all")).where(

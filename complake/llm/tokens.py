@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from complake.llm.grammar import Shard, compress, expand
+from complake.llm.storage import Workspace
 
 END = 0
 SHARD_IDS = 1 << 21
@@ -174,6 +175,8 @@ def read_documents(shards: DataFrame) -> DataFrame:
     places = shards.select("part", "number", F.coalesce(F.sum("ids").over(inside), F.lit(0)).alias("own")).join(
         parts.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("earlier")), "part").select(
         "part", "number", (F.col("own") + F.col("earlier")).alias("start"))
+    # Stored, so that Spark knows how small it is and leaves the shards where they are.
+    places = Workspace(shards.sparkSession, "shard-places").save(places, "places")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
