@@ -41,8 +41,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
                    F.xxhash64("text").alias("text")).alias("row_key")
     keyed = docs.select(F.struct(*docs.columns).alias("row"), key)  # whatever other columns are called
     groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "row.text"), width=3, radius=3)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    keys = groups.groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.max(F.expr("doc_id = component_id")).alias("first"), F.count(F.lit(1)).alias("rows"))
+    # Most documents are the only ones of their group and key.  The others are listed by key, so that few whole texts move.
+    others = Workspace(spark, "near-copies").save(keys.where("not first or rows > 1"), "others")
+    repeated = keyed.join(others.where("first"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(others, "row_key", "left_anti").union(repeated).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
