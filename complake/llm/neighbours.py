@@ -5,6 +5,9 @@ of each other, so in each round all neighbours of every vector meet and keep who
 near.  Vectors first meet in small groups that lie on the same side of random planes.  The hosts of
 one such group stay together later on, as they share many neighbours.  A search starts at a vector of the graph, looks at the neighbours of the best vectors
 seen so far, and goes on until it has visited all of these.  Both are joins of short lists.
+
+Scores are cosines less one, taken from the differences of unit vectors.  So they tell neighbours apart
+also where all vectors point almost the same way, or lie in dense clusters.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,8 @@ DEGREE = 32
 OFFERS = 8
 #: Divisions into groups in which vectors first meet, and the size of a group.
 STARTS, START_SIZE = 4, 100
+#: The random planes pass through the middle of so many vectors, chosen by a hash.
+MIDDLE = 1000
 #: The graph has settled when a round changes less than this share of it.
 SETTLED = 0.01
 #: Vectors whose lists of neighbours are merged in one task step.
@@ -50,31 +55,20 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", F.concat(x, F.array_repeat(F.lit(0.0), longest - F.size(x))).alias("embedding"))
 
 
-def _unit(batches: Iterator[pd.Series], kind: str) -> Iterator[pd.Series]:
+@F.pandas_udf(BinaryType())
+def _unit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in batches:
         x = np.stack(batch.to_list())
         x = x / np.abs(x).max(axis=1, keepdims=True)  # keeps very long and very short vectors in range
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        x = np.round(x * 127).astype(np.int8) if kind == "int8" else x.astype(np.float32)
-        yield pd.Series([r.tobytes() for r in x])
-
-
-@F.pandas_udf(BinaryType())
-def _bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Unit vectors in one byte for each part: near enough for building the graph."""
-    return _unit(batches, "int8")
-
-
-@F.pandas_udf(BinaryType())
-def _floats(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    return _unit(batches, "float32")
+        yield pd.Series([r.tobytes() for r in x.astype(np.float32)])
 
 
 def _meet(links: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
     """Let all members of each host meet; each is offered the nearest that beat its worst neighbour."""
     vectors = vectors.sort_values("who")
     ids, worst = vectors["who"].to_numpy(), vectors["worst"].to_numpy()
-    x = np.frombuffer(b"".join(vectors["vec"]), dtype=np.int8).reshape(len(ids), -1)
+    x = np.frombuffer(b"".join(vectors["vec"]), dtype=np.float32).reshape(len(ids), -1)
     links = links.sort_values("host", kind="stable")
     host, fresh = links["host"].to_numpy(), links["fresh"].to_numpy()
     begin = np.flatnonzero(np.diff(host, prepend=host[0] - 1))
@@ -86,10 +80,11 @@ def _meet(links: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
     out, width = [], min(OFFERS, member.shape[1])
     step = max(1, (1 << 21) // member.shape[1] ** 2)
     for m, n in ((member[i:i + step], new[i:i + step]) for i in range(0, len(member), step)):
-        v = x[m].astype(np.float32) / 127
-        score = v @ v.transpose(0, 2, 1)
+        v = x[m] - x[m[:, :1]]  # seen from one member, small distances keep their digits
+        half = (v * v).sum(axis=2) / 2
+        score = v @ v.transpose(0, 2, 1) - half[:, :, None] - half[:, None, :]
         known = ~(n[:, :, None] | n[:, None, :])  # old neighbours have met before
-        score[known | (m[:, :, None] == m[:, None, :]) | (m < 0)[:, None, :] | (m < 0)[:, :, None]] = -2
+        score[known | (m[:, :, None] == m[:, None, :]) | (m < 0)[:, None, :] | (m < 0)[:, :, None]] = -9
         best = np.argpartition(-score, width - 1, axis=2)[:, :, :width]
         value = np.take_along_axis(score, best, axis=2)
         a, b, c = np.nonzero(value > worst[m][:, :, None])
@@ -106,36 +101,37 @@ def _nearest(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[np.arange(len(node)) - np.searchsorted(node, node) < DEGREE]
 
 
-def first_groups(small: DataFrame, size: int) -> DataFrame:
+def first_groups(units: DataFrame, size: int) -> DataFrame:
     """``node, start, group``: ``STARTS`` divisions of all nodes into groups of vectors near each other.
 
     A group holds about ``START_SIZE`` vectors on the same side of random planes.  Where more lie there, they are
-    cut by a hash.
+    cut by a hash, each time in another way, so that the parts get to know each other.
     """
     planes = max(1, (size // START_SIZE).bit_length())
+    some = units.orderBy(F.xxhash64("node"), "node").limit(MIDDLE).collect()
+    middle = np.mean([np.frombuffer(r.vec, dtype=np.float32) for r in some], axis=0) if some else 0
 
     @F.pandas_udf("array<long>")
     def sides(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            x = np.frombuffer(b"".join(batch), dtype=np.int8).reshape(len(batch), -1).astype(np.float32)
+            x = np.frombuffer(b"".join(batch), dtype=np.float32).reshape(len(batch), -1) - middle
             normals = np.random.default_rng(11).normal(size=(x.shape[1] if len(x) else 0, STARTS * planes)).astype(np.float32)
             above = (x @ normals > 0).reshape(len(x), STARTS, planes)
             yield pd.Series(list(above @ (1 << np.arange(planes))))
 
-    at = small.select("node", F.posexplode(sides("vec")).alias("start", "side"))
+    at = units.select("node", F.posexplode(sides("vec")).alias("start", "side"))
     cuts = at.groupBy("start", "side").agg(F.ceil(F.count("*") / START_SIZE).alias("cuts"))
     return at.join(cuts, ["start", "side"]).select(
-        "node", "start", F.xxhash64("start", "side", F.pmod(F.xxhash64("node"), "cuts")).alias("group"))
+        "node", "start", F.xxhash64("start", "side", F.pmod(F.xxhash64("node", "start"), "cuts")).alias("group"))
 
 
-def build_graph(nodes: DataFrame, work: Workspace) -> DataFrame:
-    """``node, other, score`` with up to ``DEGREE`` near neighbours of every node of ``nodes(node, embedding)``."""
-    small = work.save(nodes.select("node", _bytes("embedding").alias("vec")), "small")
-    size = small.count()
+def build_graph(units: DataFrame, work: Workspace) -> DataFrame:
+    """``node, other, score`` with up to ``DEGREE`` near neighbours of every node of ``units(node, vec)``."""
+    size = units.count()
     parts = -(-max(1, size) // TOGETHER)
-    groups = work.save(first_groups(small, size), "groups")
+    groups = work.save(first_groups(units, size), "groups")
     home = groups.where("start = 0").select(F.col("node").alias("host"), F.col("group").alias("home"))
-    graph = nodes.sparkSession.createDataFrame([], FOUND)
+    graph = units.sparkSession.createDataFrame([], FOUND)
     for turn in count():
         if turn == 0:
             links = groups.select(F.col("group").alias("home"), F.col("group").alias("host"), F.col("node").alias("member"),
@@ -150,8 +146,8 @@ def build_graph(nodes: DataFrame, work: Workspace) -> DataFrame:
             awake = links.where("fresh").select("host").distinct()
             links = links.join(home.join(awake, "host", "left_semi"), "host").select("home", "host", "member", "fresh")
         worst = graph.groupBy("node").agg(F.when(F.count("other") >= DEGREE, F.min("score")).alias("worst"))
-        state = small.join(worst, "node", "left").select(
-            F.col("node").alias("who"), "vec", F.coalesce("worst", F.lit(-1.5)).cast("float").alias("worst"))
+        state = units.join(worst, "node", "left").select(
+            F.col("node").alias("who"), "vec", F.coalesce("worst", F.lit(-3.0)).cast("float").alias("worst"))
         vectors = links.select(F.col("home").alias("place"), F.col("member").alias("who")).distinct().join(state, "who")
         offers = links.groupBy("home").cogroup(vectors.groupBy("place")).applyInPandas(_meet, FOUND)
         both = graph.withColumn("fresh", F.lit(False)).union(offers)
@@ -161,10 +157,9 @@ def build_graph(nodes: DataFrame, work: Workspace) -> DataFrame:
     return graph.select("node", "other", "score")
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, work: Workspace) -> DataFrame:
+def search(graph: DataFrame, units: DataFrame, queries: DataFrame, work: Workspace) -> DataFrame:
     """``query, node, score``: the nearest nodes that a greedy search finds from each ``query``, itself a node."""
-    exact = work.save(nodes.select("node", _floats("embedding").alias("vec")), "exact")
-    state = work.save(queries.select("query", F.col("query").alias("node"), F.lit(1.0).cast("float").alias("score"),
+    state = work.save(queries.select("query", F.col("query").alias("node"), F.lit(0.0).cast("float").alias("score"),
                                      F.lit(False).alias("seen"), F.lit(True).alias("next"), F.lit(True).alias("open")), "beam-0")
 
     def advance(beam: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
@@ -172,7 +167,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, work: Workspa
         x = np.frombuffer(b"".join(around["vec"]), dtype=np.float32).reshape(len(around), -1)
         me = np.flatnonzero(around["node"] == around["asker"])[0]
         # Row by row, a pair always has the same score: what was dropped once cannot come back.
-        new = pd.DataFrame({"query": around["asker"], "node": around["node"], "score": (x * x[me]).sum(axis=1),
+        new = pd.DataFrame({"query": around["asker"], "node": around["node"], "score": -((x - x[me]) ** 2).sum(axis=1) / 2,
                             "seen": False, "next": False, "open": False})
         beam["seen"] |= beam["next"]
         rows = pd.concat([beam, new]).drop_duplicates("node").sort_values(["score", "node"], ascending=[False, True])[:KEPT]
@@ -184,7 +179,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, work: Workspa
     for step in count(1):
         around = state.where("next").select("query", "node").join(graph.select("node", "other"), "node").select(
             F.col("query").alias("asker"), F.col("other").alias("node")).union(state.select("query", "query")).distinct()
-        found = around.join(exact, "node").select("asker", "node", "vec")
+        found = around.join(units, "node").select("asker", "node", "vec")
         beams = work.save(state.groupBy("query").cogroup(found.groupBy("asker")).applyInPandas(advance, state.schema), f"beam-{step}")
         ended, state = ended.union(beams.where("not open")), beams.where("open")
         if state.isEmpty():
@@ -215,8 +210,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     few = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     nodes = work.save(few.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids")), "nodes")
     asked = work.save(rows.where(is_query).join(nodes, "embedding").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")), "asked")
-    graph = build_graph(nodes, work)
-    near = search(graph, nodes, asked.select("query").distinct(), work)
+    units = work.save(nodes.select("node", _unit("embedding").alias("vec")), "units")
+    graph = build_graph(units, work)
+    near = search(graph, units, asked.select("query").distinct(), work)
     ends = near.join(nodes, "node").select("query", "ids", F.col("embedding").alias("there")).join(
         nodes.select(F.col("node").alias("query"), F.col("embedding").alias("here")), "query")
     scored = ends.select("query", cosine("here", "there").alias("score"), F.explode("ids").alias("vec_id"))
