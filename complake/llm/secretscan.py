@@ -2,13 +2,14 @@
 
 Three patterns find credentials of known forms.  A small convolutional network then looks
 at every other string that could be one, with the characters around it.  It learns from
-the findings of the patterns and from ordinary strings, and its threshold keeps almost all
+all findings of the patterns and all ordinary strings, and its threshold keeps almost all
 findings of a held-out share.
 """
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,11 +29,15 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9
 DIGIT = re.compile(r"[0-9]")
 #: Characters that the network sees: the context before a string, the string (of a longer one both ends), and the context after it.
 BEFORE, SHOWN, AFTER = 16, 48, 16
-#: Labelled strings to learn from, for each label.
-SAMPLE = 3000
+#: Labelled strings that one task step learns from.
+TOGETHER = 20_000
+#: A label with more strings than this weighs as if it had so many, so the other one is not drowned out.
+BALANCED = 3000
 FILTERS, WIDTH, EMBEDDING = 24, 5, 8
 #: Share of the held-out findings that the threshold must keep.
 RECALL = 0.98
+#: Outputs of the network are counted in steps of this size, up to the largest.
+STEP, LARGEST = 0.001, 30
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -85,50 +90,101 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.raw(x) * self.slope + self.shift, -30, 30)))
 
 
-def train(x: np.ndarray, y: np.ndarray, rounds: int = 12) -> Network:
-    """Fit the network on windows ``x`` with labels ``y``; every fifth row is held out for the threshold."""
+def _held(y: np.ndarray) -> np.ndarray:
+    """Every fifth row is held out for the threshold."""
+    return np.arange(len(y)) % 5 == 0
+
+
+def _improve(net: Network, moments: list[np.ndarray], x: np.ndarray, y: np.ndarray, weight: np.ndarray, turn: int,
+             random: np.random.Generator) -> None:
+    """One pass over the rows that are not held out: filters and output weights follow the gradient (Adam)."""
+    own, labels = x[~_held(y)], y[~_held(y)]
+    values, batches = [net.filters, net.bias, net.weights], max(1, len(labels) // 64)
+    for _ in range(turn + 1):  # each round has the next order
+        order = random.permutation(len(labels))
+    for step, rows in enumerate(np.array_split(order, batches), turn * batches + 1):
+        patches = net.patches(own[rows])
+        signal = patches @ net.filters + net.bias
+        at = signal.argmax(axis=1)
+        top = np.maximum(np.take_along_axis(signal, at[:, None], axis=1)[:, 0], 0)
+        error = 1 / (1 + np.exp(-np.clip(top @ net.weights[:-1] + net.weights[-1], -30, 30))) - labels[rows]
+        error *= weight[labels[rows].astype(int)]
+        back = error[:, None] * net.weights[:-1] * (top > 0)
+        seen = patches[np.arange(len(rows))[:, None], at]  # row x filter x patch
+        slopes = [np.einsum("rf,rfp->pf", back, seen), back.sum(axis=0), np.append(error @ top, error.sum())]
+        for v, m, s, g in zip(values, moments[:3], moments[3:], slopes):
+            g = g / max(1, len(rows))
+            m += 0.1 * (g - m)
+            s += 0.001 * (g * g - s)
+            v -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
+
+
+def learn(total: Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray], rounds: int = 12) -> Network:
+    """Fit the network on rows that lie in any number of parts.
+
+    ``total`` adds up what a function of windows and labels gives for each part.  In each round every part
+    improves the network by itself, and the mean of these networks goes on.
+    """
     random = np.random.default_rng(5)
     net = Network(random.normal(0, 0.5, (256, EMBEDDING)), random.normal(0, 0.2, (WIDTH * EMBEDDING, FILTERS)),
                   np.zeros(FILTERS), np.append(random.normal(0, 0.2, FILTERS), 0.0))
-    held = np.arange(len(y)) % 5 == 0
-    own, labels = x[~held], y[~held]
-    if not (0 < y[held].sum() < held.sum() and 0 < labels.sum() < len(labels)):
+    counts = total(lambda x, y: np.bincount(2 * _held(y) + y.astype(int), minlength=4))
+    if len(counts) < 4 or not counts.all():
         return net  # the threshold of 1 adds nothing
-    # The embedding stays random; filters and output weights follow the gradient (Adam).
-    values = [net.filters, net.bias, net.weights]
-    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    step = 0
-    for _ in range(rounds):
-        for rows in np.array_split(random.permutation(len(labels)), max(1, len(labels) // 64)):
-            step += 1
-            patches = net.patches(own[rows])
-            signal = patches @ net.filters + net.bias
-            at = signal.argmax(axis=1)
-            top = np.maximum(np.take_along_axis(signal, at[:, None], axis=1)[:, 0], 0)
-            error = 1 / (1 + np.exp(-np.clip(top @ net.weights[:-1] + net.weights[-1], -30, 30))) - labels[rows]
-            back = error[:, None] * net.weights[:-1] * (top > 0)
-            seen = patches[np.arange(len(rows))[:, None], at]  # row x filter x patch
-            slopes = [np.einsum("rf,rfp->pf", back, seen), back.sum(axis=0), np.append(error @ top, error.sum())]
-            for v, m, s, g in zip(values, first, second, slopes):
-                g = g / len(rows)
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                v -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
-    raw, truth = net.raw(x[held]), y[held]
+    weight = np.minimum(1, BALANCED / counts[:2])
+    weight /= weight.max()
+    shapes = [v.shape for v in (net.filters, net.bias, net.weights)] * 3
+    cuts = np.cumsum([np.prod(s) for s in shapes])[:-1]
+    # The embedding stays random.
+    state = np.concatenate([net.filters.ravel(), net.bias, net.weights])
+    state = np.append(state, np.zeros(2 * len(state)))
+
+    def parted(flat: np.ndarray) -> tuple[Network, list[np.ndarray]]:
+        values = [v.reshape(s).copy() for v, s in zip(np.split(flat, cuts), shapes)]
+        return Network(net.embedding, *values[:3]), values[3:]
+
+    for turn in range(rounds):
+        def step(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            own, moments = parted(state)
+            _improve(own, moments, x, y, weight, turn, deepcopy(random))
+            return np.concatenate([v.ravel() for v in (own.filters, own.bias, own.weights, *moments, np.ones(1))])
+
+        sums = total(step)
+        state = sums[:-1] / sums[-1]
+    net, _ = parted(state)
+    size = round(2 * LARGEST / STEP) + 1
+
+    def outputs(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How many held-out rows of each label have each output, rounded down."""
+        raw = np.concatenate([net.raw(part) for part in np.array_split(x[_held(y)], len(y) // 5000 + 1)])
+        place = np.floor((np.clip(raw, -LARGEST, LARGEST) + LARGEST) / STEP).astype(int)
+        return np.bincount(place + size * y[_held(y)].astype(int), minlength=2 * size)
+
+    seen = total(outputs).reshape(2, size)
+    raw, share = np.arange(size) * STEP - LARGEST, seen / seen.sum()
     for _ in range(200):  # logistic calibration on the held-out rows
-        off = 1 / (1 + np.exp(-np.clip(raw * net.slope + net.shift, -30, 30))) - truth
-        net.slope -= 0.05 * float((off * raw).mean()) / max(1.0, float((raw ** 2).mean()))
-        net.shift -= 0.05 * float(off.mean())
+        chance = 1 / (1 + np.exp(-np.clip(raw * net.slope + net.shift, -30, 30)))
+        off = share[0] * chance + share[1] * (chance - 1)
+        net.slope -= 0.05 * float((off * raw).sum()) / max(1.0, float((share.sum(axis=0) * raw ** 2).sum()))
+        net.shift -= 0.05 * float(off.sum())
     # The highest threshold that keeps the recall.
-    net.threshold = float(np.quantile(net.chance(x[held][truth == 1]), 1 - RECALL, method="lower"))
+    kept = np.cumsum(seen[1][::-1])[::-1] >= RECALL * seen[1].sum()
+    lowest = raw[np.flatnonzero(kept)[-1]] - STEP / 1000  # below what was rounded down to it
+    net.threshold = float(1 / (1 + np.exp(-np.clip(lowest * net.slope + net.shift, -30, 30))))
     return net
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE) -> Network:
-    """Learn from up to ``sample`` findings of the patterns and as many other strings of ``docs``.
+def train(x: np.ndarray, y: np.ndarray, rounds: int = 12) -> Network:
+    """Fit the network on windows ``x`` with labels ``y``."""
+    return learn(lambda step: step(x, y), rounds)
+
+
+def fit(docs: DataFrame) -> Network:
+    """Learn from all findings of the patterns and all other strings of ``docs``; equal ones count once.
 
     Findings are shown half with and half without what stands before them, so that the form of a
-    credential counts as much as its name.  The strings are chosen by a hash.
+    credential counts as much as its name.  The strings are learned from where they are stored; only
+    sums as large as the network come back.
     """
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,16 +198,30 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Network:
                 rows += [(window(text, a, b), 0) for a, b in candidates(text, known)]
             yield pd.DataFrame(rows, columns=["x", "y"])
 
-    found = Workspace(docs.sparkSession, "secrets").save(
-        docs.select("text").mapInPandas(examples, "x binary, y int").distinct(), "examples")
-    rows = []
-    for label in (0, 1):
-        rows += found.where(F.col("y") == label).orderBy(F.xxhash64("x"), "x").limit(sample).collect()
-    rows.sort(key=lambda r: zlib.crc32(r.x))  # mixes the labels, alike in every run
-    if not rows:
-        return train(np.zeros((0, BEFORE + SHOWN + AFTER), dtype=np.uint8), np.zeros(0))
-    x = np.frombuffer(b"".join(bytes(r.x) for r in rows), dtype=np.uint8).reshape(len(rows), -1)
-    return train(x, np.array([r.y for r in rows], dtype=np.float64))
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        # The order mixes the labels, alike in every run.
+        rows = rows.assign(order=rows["x"].map(zlib.crc32)).sort_values(["order", "x", "y"])
+        return pd.DataFrame({"x": [b"".join(rows["x"])], "y": [rows["y"].to_numpy(np.uint8).tobytes()]})
+
+    work = Workspace(docs.sparkSession, "secrets")
+    found = work.save(docs.select("text").mapInPandas(examples, "x binary, y int").distinct(), "examples")
+    parts = max(1, -(-found.count() // TOGETHER))
+    packed = work.save(found.groupBy(F.pmod(F.xxhash64("x"), F.lit(parts))).applyInPandas(pack, "x binary, y binary"), "parts")
+
+    def total(step: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for x, y in zip(batch["x"], batch["y"]):
+                    labels = np.frombuffer(y, dtype=np.uint8).astype(np.float64)
+                    values = step(np.frombuffer(x, dtype=np.uint8).reshape(len(labels), -1), labels)
+                    yield pd.DataFrame({"place": np.arange(len(values)), "value": values.astype(np.float64)})
+
+        # Decimals have the same sum in any order.
+        sums = packed.mapInPandas(run, "place int, value double").groupBy("place").agg(
+            F.sum(F.col("value").cast("decimal(28,12)")).cast("double").alias("value"))
+        return np.array([r.value for r in sorted(sums.collect())])
+
+    return learn(total)
 
 
 def findings(net: Network, texts: list[str | None]) -> list[list[dict]]:
