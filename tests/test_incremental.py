@@ -175,3 +175,18 @@ def test_a_failed_star_update_is_made_good_by_a_rerun(spark, scratch):
     expected = warehouse.fact_complaints(cleaning.silver_complaints(feed))
     fact = spark.read.schema(warehouse.FACT_COMPLAINTS).parquet(star.table("fact_complaints")).select(*expected.columns)
     assert rows_multiset(fact.collect()) == rows_multiset(expected.collect())
+
+
+def test_stored_rows_stay_in_place_while_a_merge_looks_for_keys(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("key"), "id")
+    wanted = spark.range(4000, 6000).select(F.col("id").cast("string").alias("wanted"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many keys to send around
+    try:
+        perhaps, others = incremental._split_by_keys(rows, F.col("key"), wanted)
+        assert "SortMergeJoin" not in others._jdf.queryExecution().executedPlan().toString()
+        found, left = ({r.id for r in part.collect()} for part in (perhaps, others))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert set(range(4000, 5000)) <= found and len(found) < 1100
+    assert found | left == set(range(5000)) and not found & left
