@@ -83,7 +83,8 @@ def landing_batches(feed: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Ids delivered more than once: deliveries, files, distinct versions and offsets."""
-    record = F.struct(*[F.col(c) for c in COMPLAINT_RECORD_FIELDS])
+    # Versions are told apart by a digest, so that tasks do not hold whole records while they count.
+    record = F.unhex(F.sha2(F.to_json(F.struct(*COMPLAINT_RECORD_FIELDS)), 256))
     offset = page_offset(F.col("batch_file"))
     per_id = feed.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.count(F.lit(1)).alias("deliveries"),
