@@ -6,8 +6,9 @@ from complake.sinks.tables import (
     write_by_date_id,
     write_by_month,
     write_by_state,
+    write_partitions,
     write_single_file,
     write_table,
 )
 
-__all__ = ["append_days", "replace_days", "write_by_date_id", "write_by_month", "write_by_state", "write_single_file", "write_table"]
+__all__ = ["append_days", "replace_days", "write_by_date_id", "write_by_month", "write_by_state", "write_partitions", "write_single_file", "write_table"]

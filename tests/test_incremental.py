@@ -2,6 +2,7 @@
 
 import glob
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +191,26 @@ def test_stored_rows_stay_in_place_while_a_merge_looks_for_keys(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert set(range(4000, 5000)) <= found and len(found) < 1100
     assert found | left == set(range(5000)) and not found & left
+
+
+def test_only_repeated_ids_go_through_the_choice(spark, scratch):
+    """Rows whose id came once are stored without the sort that chooses among copies."""
+    seen = []
+
+    def choose(rows):
+        seen.append(rows.count())
+        return cleaning.dedup_by_key(rows)
+
+    ids = [{"id": str(i), "ticket_created": "2024-03-01T10:00:00.000Z", "issue_type": "Phone", "state": "OR",
+            "batch_file": f"batch_20240303_000000_offset_{i % 2}.json"} for i in [*range(200), 0, 1]]
+    feed, store = fixtures.complaints(spark, ids), incremental.Store(scratch, replace(incremental.COMPLAINTS, choose=choose))
+    incremental.build_store(spark, feed.where("batch_file like '%offset_0.json'"), store)
+    incremental.merge_rows(spark, feed.where("batch_file like '%offset_1.json'"), store)
+    assert seen == [2, 2]
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed)
+
+
+def test_partitions_are_written_again_a_few_at_a_time(spark):
+    groups, frame = [], spark.range(1)
+    incremental._few_at_a_time(lambda group: groups.append(group) or frame, {"CA": 4_000_000, "TX": 3_000_000, None: 1, "VT": 9})
+    assert groups == [["CA"], ["TX", None, "VT"]]
