@@ -1,68 +1,71 @@
 """Alerts for caller numbers that many different complaints name on one day.
 
-Each caller and day has its own state in the stream: the ids seen so far, at most as many as
-raise an alert, and then only the fact that it was raised.
+Every micro-batch stores the first landing of the ids it names for each caller and day, at most as many
+as raise an alert.  Together with those stored before they tell which alerts are due.  Both tables are
+written under the number of the micro-batch and read only earlier ones, so a micro-batch that runs
+again after a failure replaces its own tables.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from complake.functions import landing_time, normalized_caller, parse_iso_timestamp, utc_date
 from complake.functions.callers import normalized_caller_sql
 from complake.functions.landing import landing_time_sql
+from complake.functions.marks import split_by_keys
 from complake.functions.timestamps import parse_iso_timestamp_sql
+from complake.sources.tables import read_optional
 
 LIMIT = 3
 
+_SEEN = "caller string, day date, id string, landed timestamp, epoch long"
+_ALERTS = "caller string, day date, raised_at timestamp, epoch long"
+
+
+def _first_ids(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` ids of each caller and day that landed first, with their ``place`` from 1."""
+    firsts = rows.groupBy("caller", "day", "id").agg(F.min("landed").alias("landed"))
+    place = F.row_number().over(Window.partitionBy("caller", "day").orderBy("landed", "id"))
+    return firsts.withColumn("place", place).where(F.col("place") <= limit)
 
-def caller_alerts(landed: DataFrame, limit: int = LIMIT) -> DataFrame:
-    """``caller, day, raised_at`` once ``limit`` different complaint ids name a caller on a ticket day.
 
-    ``landed`` is a stream whose micro-batches follow the landing times of the records.  Within a micro-batch
-    any order will do: of the ids of a caller and day those that landed first are kept.  State is never
-    dropped, because a record may land months after its day.
+def raise_alerts(spark: SparkSession, batch: DataFrame, epoch: int, path: str, seen: str, limit: int = LIMIT) -> None:
+    """Store the alerts that become due with micro-batch ``epoch``: ``caller, day, raised_at``.
+
+    An alert is due once ``limit`` different complaint ids name a caller on a ticket day.  Micro-batches follow
+    the landing times of the records; within one any order will do.  What was seen is never dropped,
+    because a record may land months after its day.
     """
-    rows = landed.select(
+    rows = batch.select(
         normalized_caller(F.col("caller_id_number")).alias("caller"),
         utc_date(parse_iso_timestamp(F.col("ticket_created"))).alias("day"), "id",
-        F.unix_micros(landing_time(F.col("batch_file"))).alias("landed"),
+        landing_time(F.col("batch_file")).alias("landed"),
     ).dropna()
+    _first_ids(rows, limit).drop("place").write.mode("overwrite").parquet(f"{seen}/epoch={epoch}")
+    stored = spark.read.schema(_SEEN).parquet(seen)
+    own, group = stored.where(F.col("epoch") == epoch), F.struct("caller", "day")
+    before, _ = split_by_keys(stored.where(F.col("epoch") < epoch), group, own.select(group.alias("group")))
+    due = _first_ids(own.unionByName(before), limit).where(F.col("place") == limit)
+    raised = read_optional(spark, path, _ALERTS).where(F.col("epoch") < epoch)
+    alerts = due.join(raised, ["caller", "day"], "left_anti").select("caller", "day", F.col("landed").alias("raised_at"))
+    alerts.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
 
-    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        raised, ids, times = state.get if state.exists else (False, [], [])
-        if raised:
-            return
-        first = dict(zip(ids, times))
-        for frame in frames:
-            for own, time in frame.groupby("id")["landed"].min().items():
-                first[own] = min(time, first.get(own, time))
-            # Ids beyond the limit can only come back with an earlier time, which brings them in again.
-            first = dict(sorted(first.items(), key=lambda item: (item[1], item[0]))[:limit])
-        if len(first) == limit:
-            state.update((True, [], []))
-            yield pd.DataFrame({"caller": [key[0]], "day": [key[1]], "raised": [max(first.values())]})
-        else:
-            state.update((False, list(first), [int(t) for t in first.values()]))
-
-    alerts = rows.groupBy("caller", "day").applyInPandasWithState(
-        watch, "caller string, day date, raised long", "raised boolean, ids array<string>, times array<long>",
-        "append", GroupStateTimeout.NoTimeout)
-    return alerts.select("caller", "day", F.timestamp_micros("raised").alias("raised_at"))
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """All alerts raised so far."""
+    return read_optional(spark, path, _ALERTS).drop("epoch")
 
 
 def start_caller_alerts(landed: DataFrame, path: str, checkpoint: str, limit: int = LIMIT) -> StreamingQuery:
-    """Append the alerts of everything available to the Parquet table at ``path``, then stop.
+    """Add the alerts of everything available to the Parquet table at ``path``, then stop.
 
-    A later start with the same ``checkpoint`` goes on where this one ended.  The table's own log makes a
-    micro-batch that runs again after a failure count once.
+    A later start with the same ``checkpoint``, which also holds the ids seen, goes on where this one ended.
     """
-    return caller_alerts(landed, limit).writeStream.format("parquet").option("path", path).option(
-        "checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    def alert(batch: DataFrame, epoch: int) -> None:
+        raise_alerts(batch.sparkSession, batch, epoch, path, f"{checkpoint}/seen", limit)
+
+    return landed.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 # ---------------------------------------------------------------- result SQL (DuckDB)

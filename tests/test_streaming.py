@@ -123,3 +123,12 @@ def test_caller_alerts_do_not_depend_on_stops(spark, scratch):
         found = spark.read.parquet(f"{root}/alerts").selectExpr("caller", "string(day)", "date_format(raised_at, 'HH:mm')").collect()
         results.append(sorted(map(tuple, found)))
     assert results[0] == results[1] == [("2025550100", "2024-03-01", "12:03"), ("2025550100", "2024-03-02", "12:09")]
+
+
+def test_caller_alerts_need_no_python_for_each_caller(spark, scratch):
+    spark.createDataFrame([], COMPLAINT_FEED).write.parquet(f"{scratch}/landed")
+    stream = complaints.read_landed_stream(spark, f"{scratch}/landed", 100)
+    query = callers.start_caller_alerts(stream, f"{scratch}/alerts", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    assert callers.read_alerts(spark, f"{scratch}/alerts").columns == ["caller", "day", "raised_at"]
