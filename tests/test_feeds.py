@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from complake.sources import feed, search
+from complake.sources.tables import read_bronze_json
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -205,3 +206,15 @@ def test_recorded_pages_are_followed_by_their_tokens(spark):
     assert rows == [("a", 1, None, "2"), ("a", 2, "t1", "3"), ("a", 3, "t2", "4"), ("b", 1, None, "5"),
                     *(("b", i, "u1", None) for i in range(2, 6)), *(("c", i, None, None) for i in range(1, 6))]
     assert search.follow_recorded_pages(terms(spark, ["a"]).where("false"), table).count() == 0
+
+
+def test_lines_stay_in_place_when_a_folder_may_hold_arrays(spark, scratch):
+    spark.createDataFrame([("1",)], "id string").write.json(f"{scratch}/bronze")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many files to send their names around
+    try:
+        read = read_bronze_json(spark, f"{scratch}/bronze", T.StructType([T.StructField("id", T.StringType())]), "any")
+        assert "BroadcastHashJoin" in read._jdf.queryExecution().executedPlan().toString()
+        assert [r.id for r in read.collect()] == ["1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
