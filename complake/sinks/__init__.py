@@ -2,7 +2,9 @@
 
 from complake.sinks.tables import (
     append_days,
+    append_partitions,
     replace_days,
+    replace_partitions,
     write_by_date_id,
     write_by_month,
     write_by_state,
@@ -11,4 +13,15 @@ from complake.sinks.tables import (
     write_table,
 )
 
-__all__ = ["append_days", "replace_days", "write_by_date_id", "write_by_month", "write_by_state", "write_partitions", "write_single_file", "write_table"]
+__all__ = [
+    "append_days",
+    "append_partitions",
+    "replace_days",
+    "replace_partitions",
+    "write_by_date_id",
+    "write_by_month",
+    "write_by_state",
+    "write_partitions",
+    "write_single_file",
+    "write_table",
+]

@@ -214,3 +214,28 @@ def test_partitions_are_written_again_a_few_at_a_time(spark):
     groups, frame = [], spark.range(1)
     incremental._few_at_a_time(lambda group: groups.append(group) or frame, {"CA": 4_000_000, "TX": 3_000_000, None: 1, "VT": 9})
     assert groups == [["CA"], ["TX", None, "VT"]]
+
+
+def test_rows_of_new_ids_are_written_once(spark, scratch):
+    """They go to the table straight from what landed, not by way of a staged copy."""
+    feed, store = paged(spark), incremental.Store(scratch)
+    incremental.init_store(spark, store)
+    offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
+    alone = feed.where((offset < 4000) & F.col("id").isin("6", "7"))
+    assert incremental.merge_rows(spark, alone, store).count() == 2
+    staged = glob.glob(f"{scratch}/_staging/*/*")
+    assert staged and sum(spark.read.parquet(path).count() for path in staged) == 0
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(alone)
+
+
+def test_a_merge_that_stored_only_some_partitions_is_made_good(spark, scratch):
+    """The newer version of id 2 is already stored in its new state, the older one still in the state it leaves."""
+    feed, store = paged(spark), incremental.Store(scratch)
+    offset = F.regexp_extract("batch_file", r"offset_([0-9]+)", 1).cast("int")
+    newer = (offset == 4000) & (F.col("id") == "2")
+    incremental.build_store(spark, feed.where(offset < 4000), store)
+    other = incremental.Store(f"{scratch}/other")
+    incremental.build_store(spark, feed.where(newer), other)
+    incremental._read(spark, other).write.mode("append").partitionBy("state").parquet(store.table)
+    incremental.merge_rows(spark, feed.where(newer), store)
+    assert rows_multiset(incremental.read_cleaned(spark, store).collect()) == full(feed.where((offset < 4000) | newer))
